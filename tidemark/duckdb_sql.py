@@ -2,7 +2,348 @@
 
 Each constant reads the landed tables registered as DuckDB views under
 their own names (``primary_bars``, ``indicator_payloads`` ...) and states
-one job's result independently of Spark.  ``BY_JOB`` maps job names to them.
+one job's result independently of Spark, with the default start date
+2019-01-01.  Where a result leaves a survivor open (ties, duplicate
+dimension rows), the statements pick the same one the jobs pick, so whole
+results compare equal.  ``BY_JOB`` maps job names to statements.
 """
 
-BY_JOB: dict[str, str] = {}
+from __future__ import annotations
+
+# ------------------------------------------------------------------ shared CTEs
+
+_OBS_TYPE = """'[{"data":"VARCHAR","valor":"VARCHAR"}]'"""
+_BARS_TYPE = (
+    """'[{"date":"DOUBLE","open":"DOUBLE","high":"DOUBLE","low":"DOUBLE","close":"DOUBLE","volume":"DOUBLE"}]'"""
+)
+_NUMBER = r"""CASE WHEN regexp_matches(valor, '^-?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(valor AS DOUBLE) END"""
+_DAY = r"""CASE WHEN regexp_matches(data, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN try_strptime(data, '%d/%m/%Y') END"""
+
+# Every indicator fetch judged: obs (parsed array) and reason (NULL = accepted).
+JUDGED_INDICATOR_FETCHES = f"""
+judged_fetches AS (
+  SELECT code, landed_at, payload, obs,
+    CASE WHEN payload IS NULL THEN 'null'
+         WHEN NOT regexp_matches(payload, '^\\s*\\[') OR obs IS NULL THEN 'malformed'
+         WHEN len(obs) = 0 THEN 'empty'
+         WHEN list_bool_or(list_transform(obs, lambda e: e IS NULL OR e.data IS NULL
+              OR NOT regexp_matches(e.data, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
+              OR try_strptime(e.data, '%d/%m/%Y') IS NULL)) THEN 'bad_date'
+    END AS reason
+  FROM (SELECT code, landed_at, payload, try(from_json(payload, {_OBS_TYPE})) AS obs FROM indicator_payloads)
+)"""
+
+PARSED_INDICATOR_FETCHES = f"""
+{JUDGED_INDICATOR_FETCHES},
+parsed_fetches AS (
+  SELECT code, landed_at, {_DAY.replace('data', 'o.data')} AS date,
+         {_NUMBER.replace('valor', 'o.valor')} AS value
+  FROM (SELECT code, landed_at, unnest(obs) AS o FROM judged_fetches WHERE reason IS NULL)
+)"""
+
+BRONZE_MACRO = f"""
+{JUDGED_INDICATOR_FETCHES},
+latest_fetch AS (
+  SELECT * FROM (
+    SELECT j.*, row_number() OVER (PARTITION BY code ORDER BY landed_at DESC, payload DESC NULLS LAST) AS rn
+    FROM judged_fetches j WHERE code IN (SELECT code FROM indicator_catalog)
+  ) WHERE rn = 1
+),
+bronze_macro AS (
+  SELECT {_DAY.replace('data', 'o.data')} AS date, series, {_NUMBER.replace('valor', 'o.valor')} AS value
+  FROM (SELECT c.series, unnest(l.obs) AS o FROM latest_fetch l JOIN indicator_catalog c USING (code)
+        WHERE l.reason IS NULL)
+  WHERE {_DAY.replace('data', 'o.data')} >= TIMESTAMP '2019-01-01'
+)"""
+
+PRIMARY_NORMALIZED = """
+primary_norm AS (
+  SELECT TRY_CAST(substr("Date", 1, 19) AS TIMESTAMP) AS date, ticker,
+    CASE WHEN isnan("Open") THEN NULL ELSE "Open" END AS open,
+    CASE WHEN isnan("High") THEN NULL ELSE "High" END AS high,
+    CASE WHEN isnan("Low") THEN NULL ELSE "Low" END AS low,
+    CASE WHEN isnan("Close") THEN NULL ELSE "Close" END AS close,
+    "Volume" AS volume, landed_at
+  FROM primary_bars
+)"""
+
+BRONZE_PRICES = f"""
+{PRIMARY_NORMALIZED},
+primary_dated AS (SELECT * FROM primary_norm WHERE date >= TIMESTAMP '2019-01-01'),
+primary_kept AS (
+  SELECT date, ticker, open, high, low, close, volume FROM (
+    SELECT *, max(landed_at) OVER (PARTITION BY ticker, date) AS m FROM primary_dated
+  ) WHERE landed_at = m
+),
+fallback_latest AS (
+  SELECT * FROM (
+    SELECT f.*, row_number() OVER (PARTITION BY ticker ORDER BY landed_at DESC, payload DESC NULLS LAST) AS rn
+    FROM fallback_payloads f WHERE ticker NOT IN (SELECT ticker FROM primary_dated)
+  ) WHERE rn = 1
+),
+fallback_rows AS (
+  SELECT make_timestamp(CAST(b.date AS BIGINT) * 1000000) AS date, ticker,
+    CASE WHEN isnan(b.open) THEN NULL ELSE b.open END AS open,
+    CASE WHEN isnan(b.high) THEN NULL ELSE b.high END AS high,
+    CASE WHEN isnan(b.low) THEN NULL ELSE b.low END AS low,
+    CASE WHEN isnan(b.close) THEN NULL ELSE b.close END AS close,
+    CAST(CASE WHEN isnan(b.volume) THEN NULL ELSE b.volume END AS BIGINT) AS volume
+  FROM (SELECT ticker, unnest(try(from_json(try(json_extract(payload, '$.results[0].historicalDataPrice')),
+                                            {_BARS_TYPE}))) AS b
+        FROM fallback_latest)
+),
+bronze_prices AS (
+  SELECT * FROM primary_kept
+  UNION ALL
+  SELECT * FROM fallback_rows WHERE date >= TIMESTAMP '2019-01-01'
+)"""
+
+SILVER_MACRO = f"""
+{BRONZE_MACRO},
+stg_macro AS (
+  SELECT date, series, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, series ORDER BY value ASC NULLS LAST) AS rn
+    FROM bronze_macro WHERE value IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+SILVER_PRICES = f"""
+{BRONZE_PRICES},
+stg_prices AS (
+  SELECT date, ticker, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date
+      ORDER BY close ASC NULLS LAST, volume ASC NULLS LAST, open ASC NULLS LAST,
+               high ASC NULLS LAST, low ASC NULLS LAST) AS rn
+    FROM bronze_prices WHERE close > 0
+  ) WHERE rn = 1
+)"""
+
+MACRO_PIVOT = """
+macro_pivot AS (
+  SELECT date,
+    max(CASE WHEN series = 'selic_daily' THEN value END) AS selic_daily,
+    max(CASE WHEN series = 'usd_brl' THEN value END) AS usd_brl,
+    max(CASE WHEN series = 'ipca_monthly' THEN value END) AS ipca_monthly
+  FROM stg_macro GROUP BY date
+)"""
+
+GOLD_MACRO = f"""
+{SILVER_MACRO},
+{MACRO_PIVOT},
+gold_wide AS (
+  SELECT date, selic_daily, usd_brl,
+    last_value(ipca_monthly IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS ipca_monthly_last_known
+  FROM macro_pivot
+),
+fx AS (
+  SELECT date, selic_daily,
+    CASE WHEN lag(usd_brl) OVER (ORDER BY date) <> 0
+         THEN usd_brl / lag(usd_brl) OVER (ORDER BY date) - 1 END AS usd_brl_change
+  FROM gold_wide
+)"""
+
+DIMENSION = """
+dim AS (
+  SELECT ticker, company_name, sector FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY company_name ASC NULLS FIRST,
+                                 sector ASC NULLS FIRST) AS rn
+    FROM ticker_catalog
+  ) WHERE rn = 1
+)"""
+
+GOLD_MARKET = f"""
+{SILVER_PRICES},
+{DIMENSION},
+gold_market AS (
+  SELECT s.date, s.ticker, d.company_name, d.sector, s.close, s.volume,
+    s.close / lag(s.close) OVER w - 1 AS daily_return,
+    avg(s.close) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS sma_7,
+    avg(s.close) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sma_30
+  FROM stg_prices s LEFT JOIN dim d USING (ticker)
+  WINDOW w AS (PARTITION BY s.ticker ORDER BY s.date)
+)"""
+
+ALL_GOLD = f"""
+{GOLD_MARKET},
+{GOLD_MACRO}"""
+
+
+def _pearson(y: str, x: str) -> str:
+    xs = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN {x} END"
+    ys = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN {y} END"
+    return (
+        f"CASE WHEN count({xs}) >= 2 AND min({xs}) < max({xs}) AND min({ys}) < max({ys}) "
+        f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"
+    )
+
+
+PAIRS = """
+basket AS (SELECT date, avg(daily_return) AS basket_return FROM gold_market GROUP BY date),
+aligned AS (SELECT b.date, b.basket_return, f.selic_daily, f.usd_brl_change FROM basket b JOIN fx f USING (date)),
+pairs AS (SELECT * FROM aligned WHERE basket_return IS NOT NULL AND usd_brl_change IS NOT NULL)"""
+
+# ------------------------------------------------------------------ statements
+
+GOLD_MARKET_DAILY = f"WITH {GOLD_MARKET} SELECT * FROM gold_market"
+GOLD_MACRO_WIDE = f"WITH {GOLD_MACRO} SELECT * FROM gold_wide"
+GOLD_MACRO_MARKET_CORRELATION = f"""WITH {ALL_GOLD}, {PAIRS}
+SELECT {_pearson('basket_return', 'selic_daily')} AS corr_basket_selic,
+       {_pearson('basket_return', 'usd_brl_change')} AS corr_basket_usd_brl,
+       count(*) AS n_observations
+FROM pairs"""
+
+BY_JOB: dict[str, str] = {
+    # bronze
+    "macro_payload_parse": f"WITH {PARSED_INDICATOR_FETCHES} SELECT * FROM parsed_fetches",
+    "primary_prices_normalize": f"WITH {PRIMARY_NORMALIZED} SELECT date, ticker, open, high, low, close, volume FROM primary_norm",
+    "history_window_filter": f"WITH {PRIMARY_NORMALIZED} SELECT date, ticker, open, high, low, close, volume "
+    "FROM primary_norm WHERE date >= TIMESTAMP '2019-01-01'",
+    "macro_series_stack": f"WITH {PARSED_INDICATOR_FETCHES} SELECT c.series, p.landed_at, p.date, p.value "
+    "FROM parsed_fetches p JOIN indicator_catalog c USING (code)",
+    "bronze_macro_load": f"WITH {BRONZE_MACRO} SELECT * FROM bronze_macro",
+    "bronze_prices_load": f"WITH {BRONZE_PRICES} SELECT * FROM bronze_prices",
+    "ticker_stack": f"WITH {BRONZE_PRICES} SELECT * FROM bronze_prices WHERE ticker IN (SELECT ticker FROM ticker_catalog)",
+    "ticker_seed_load": "SELECT ticker, company_name, sector FROM ticker_catalog",
+    "bronze_refresh": f"WITH {BRONZE_MACRO}, {BRONZE_PRICES.lstrip()} "
+    "SELECT 'macro_indicators' AS table_name, (SELECT count(*) FROM bronze_macro) AS row_count "
+    "UNION ALL SELECT 'market_prices', (SELECT count(*) FROM bronze_prices)",
+    # silver
+    "drop_null_observations": f"WITH {BRONZE_MACRO} SELECT * FROM bronze_macro WHERE value IS NOT NULL",
+    "valid_price_filter": f"WITH {BRONZE_PRICES} SELECT * FROM bronze_prices WHERE close > 0",
+    "stg_macro_indicators": f"WITH {SILVER_MACRO} SELECT * FROM stg_macro",
+    "stg_market_prices": f"WITH {SILVER_PRICES} SELECT * FROM stg_prices",
+    "dedup_macro": f"""WITH {BRONZE_MACRO} SELECT date, series, value FROM (
+      SELECT *, row_number() OVER (PARTITION BY date, series ORDER BY value ASC NULLS LAST) AS rn FROM bronze_macro
+    ) WHERE rn = 1""",
+    "dedup_prices": f"""WITH {BRONZE_PRICES} SELECT date, ticker, open, high, low, close, volume FROM (
+      SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY close ASC NULLS LAST, volume ASC NULLS LAST,
+        open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST) AS rn FROM bronze_prices
+    ) WHERE rn = 1""",
+    # gold and its parts
+    "metadata_enrich": f"WITH {SILVER_PRICES}, {DIMENSION.lstrip()} SELECT s.date, s.ticker, d.company_name, d.sector, "
+    "s.open, s.high, s.low, s.close, s.volume FROM stg_prices s LEFT JOIN dim d USING (ticker)",
+    "daily_return": f"WITH {SILVER_PRICES} SELECT date, ticker, close, "
+    "close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS daily_return FROM stg_prices",
+    "sma_7": f"WITH {SILVER_PRICES} SELECT date, ticker, avg(close) OVER (PARTITION BY ticker ORDER BY date "
+    "ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS sma_7 FROM stg_prices",
+    "sma_30": f"WITH {SILVER_PRICES} SELECT date, ticker, avg(close) OVER (PARTITION BY ticker ORDER BY date "
+    "ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sma_30 FROM stg_prices",
+    "gold_market_daily": GOLD_MARKET_DAILY,
+    "ordered_output": GOLD_MARKET_DAILY + " ORDER BY ticker, date",
+    "macro_pivot": f"WITH {SILVER_MACRO}, {MACRO_PIVOT.lstrip()} SELECT * FROM macro_pivot",
+    "running_observation_count": f"WITH {SILVER_MACRO}, {MACRO_PIVOT.lstrip()} SELECT date, ipca_monthly, "
+    "count(ipca_monthly) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ipca_fill_group "
+    "FROM macro_pivot",
+    "forward_fill": f"WITH {SILVER_MACRO}, {MACRO_PIVOT.lstrip()} SELECT date, ipca_monthly, "
+    "last_value(ipca_monthly IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) "
+    "AS ipca_monthly_last_known FROM macro_pivot",
+    "gold_macro_wide": GOLD_MACRO_WIDE,
+    "fx_change": f"WITH {GOLD_MACRO} SELECT * FROM fx",
+    "basket_return": f"WITH {GOLD_MARKET} SELECT date, avg(daily_return) AS daily_return FROM gold_market GROUP BY date",
+    "basket_macro_align": f"WITH {ALL_GOLD}, {PAIRS} SELECT * FROM aligned",
+    "complete_pairs_filter": f"WITH {ALL_GOLD}, {PAIRS} SELECT * FROM pairs",
+    "gold_macro_market_correlation": GOLD_MACRO_MARKET_CORRELATION,
+    "correlation_tiles": f"""WITH c AS ({GOLD_MACRO_MARKET_CORRELATION})
+      SELECT 1 AS position, 'corr_basket_selic' AS label, format('{{:,.2f}}', corr_basket_selic) AS value FROM c
+      UNION ALL SELECT 2, 'corr_basket_usd_brl', format('{{:,.2f}}', corr_basket_usd_brl) FROM c
+      UNION ALL SELECT 3, 'n_observations', format('{{:,d}}', n_observations) FROM c""",
+    "series_relative_change": f"""WITH {SILVER_MACRO} SELECT series, date, value,
+      CASE WHEN lag(value) OVER w <> 0 THEN value / lag(value) OVER w - 1 END AS change
+      FROM stg_macro WINDOW w AS (PARTITION BY series ORDER BY date)""",
+    "sector_basket_return": f"""WITH {GOLD_MARKET} SELECT date, sector, avg(daily_return) AS daily_return,
+      count(*) AS n_tickers, count(daily_return) AS n_returns FROM gold_market GROUP BY date, sector""",
+    "ticker_macro_correlation": f"""WITH {ALL_GOLD},
+      p AS (SELECT g.ticker, g.daily_return, f.usd_brl_change FROM gold_market g LEFT JOIN fx f USING (date))
+      SELECT ticker, count(CASE WHEN daily_return IS NOT NULL AND usd_brl_change IS NOT NULL THEN 1 END) AS n_pairs,
+        {_pearson('daily_return', 'usd_brl_change')} AS corr_usd_brl
+      FROM p GROUP BY ticker""",
+    "ticker_price_series": f"WITH {GOLD_MARKET} SELECT date, close, sma_7, sma_30 FROM gold_market "
+    "WHERE ticker = 'XBOVA11.SA' ORDER BY date",
+    "macro_series_select": f"WITH {GOLD_MACRO} SELECT date, selic_daily FROM gold_wide ORDER BY date",
+    "latest_date_snapshot": f"WITH {GOLD_MARKET} SELECT * FROM gold_market "
+    "WHERE date = (SELECT max(date) FROM gold_market)",
+    "latest_returns_ranked": f"""WITH {GOLD_MARKET} SELECT ticker, company_name, daily_return,
+      daily_return * 100 AS return_pct, CASE WHEN daily_return >= 0 THEN 'gain' ELSE 'loss' END AS direction
+      FROM gold_market WHERE date = (SELECT max(date) FROM gold_market)
+      ORDER BY daily_return DESC NULLS LAST, ticker ASC""",
+    # checks and profiles
+    "check_not_null": f"""WITH {BRONZE_PRICES}
+      SELECT 'date' AS column_name, count(*) FILTER (WHERE date IS NULL) AS failures FROM bronze_prices
+      UNION ALL SELECT 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM bronze_prices
+      UNION ALL SELECT 'open', count(*) FILTER (WHERE open IS NULL) FROM bronze_prices
+      UNION ALL SELECT 'high', count(*) FILTER (WHERE high IS NULL) FROM bronze_prices
+      UNION ALL SELECT 'low', count(*) FILTER (WHERE low IS NULL) FROM bronze_prices
+      UNION ALL SELECT 'close', count(*) FILTER (WHERE close IS NULL) FROM bronze_prices
+      UNION ALL SELECT 'volume', count(*) FILTER (WHERE volume IS NULL) FROM bronze_prices""",
+    "check_unique": "SELECT ticker, count(*) AS row_count FROM ticker_catalog WHERE ticker IS NOT NULL "
+    "GROUP BY ticker HAVING count(*) > 1",
+    "check_unique_combination": f"WITH {BRONZE_PRICES} SELECT date, ticker, count(*) AS row_count FROM bronze_prices "
+    "GROUP BY date, ticker HAVING count(*) > 1",
+    "check_accepted_values": f"WITH {BRONZE_MACRO} SELECT series, count(*) AS row_count FROM bronze_macro "
+    "WHERE series IS NOT NULL AND series NOT IN ('selic_daily', 'ipca_monthly', 'usd_brl') GROUP BY series",
+    "check_between": f"WITH {BRONZE_PRICES} SELECT count(*) FILTER (WHERE close IS NOT NULL AND NOT close > 0) "
+    "AS failures, count(close) AS checked FROM bronze_prices",
+    "series_coverage": f"WITH {BRONZE_MACRO} SELECT series, min(date) AS first_date, max(date) AS last_date, "
+    "count(*) AS n_obs FROM bronze_macro GROUP BY series",
+    "ticker_coverage": f"WITH {BRONZE_PRICES} SELECT ticker, min(date) AS first_date, max(date) AS last_date, "
+    "count(*) AS n_bars FROM bronze_prices GROUP BY ticker",
+    "table_row_counts": f"""WITH {ALL_GOLD}
+      SELECT 'macro_indicators' AS table_name, (SELECT count(*) FROM bronze_macro) AS row_count
+      UNION ALL SELECT 'market_prices', (SELECT count(*) FROM bronze_prices)
+      UNION ALL SELECT 'gold_macro_wide', (SELECT count(*) FROM gold_wide)
+      UNION ALL SELECT 'gold_market_daily', (SELECT count(*) FROM gold_market)""",
+    "run_summary": """SELECT run_id,
+      count(*) FILTER (WHERE starts_with(unique_id, 'test.') AND status = 'pass') AS tests_passed,
+      count(*) FILTER (WHERE starts_with(unique_id, 'test.')) AS tests_total,
+      count(*) FILTER (WHERE starts_with(unique_id, 'model.') AND status = 'success') AS models_succeeded,
+      count(*) FILTER (WHERE starts_with(unique_id, 'model.')) AS models_total
+      FROM (SELECT DISTINCT * FROM run_results) GROUP BY run_id""",
+    "bar_revisions": f"""WITH {PRIMARY_NORMALIZED}
+      SELECT ticker, date, count(DISTINCT landed_at) AS landings,
+        list(close ORDER BY landed_at ASC)[1] AS first_close, list(close ORDER BY landed_at DESC)[1] AS final_close
+      FROM primary_norm GROUP BY ticker, date HAVING count(DISTINCT landed_at) >= 2""",
+    "scalar_strings": """SELECT ticker,
+      CASE WHEN ends_with(ticker, '.SA') THEN ticker[1:length(ticker) - 3] ELSE ticker END AS symbol,
+      ends_with(ticker, '.SA') AS is_listed_suffix
+      FROM (SELECT ticker FROM primary_bars UNION SELECT ticker FROM fallback_payloads)""",
+    "scalar_numbers": f"""WITH {JUDGED_INDICATOR_FETCHES}
+      SELECT valor, {_NUMBER} AS value,
+        CASE WHEN {_NUMBER} IS NOT NULL THEN format('{{:,.2f}}', {_NUMBER}) END AS formatted
+      FROM (SELECT DISTINCT o.valor AS valor FROM (
+              SELECT unnest(obs) AS o FROM judged_fetches WHERE reason IS NULL OR reason = 'bad_date'))
+      WHERE valor IS NOT NULL""",
+}
+
+# Streams, once drained, equal their batch counterparts.
+BY_JOB["stream_primary_bars_bronze"] = f"WITH {BRONZE_PRICES} SELECT * FROM primary_kept"
+BY_JOB["bronze_prices_upsert"] = BY_JOB["stream_primary_bars_bronze"]
+BY_JOB["stream_indicator_payloads_bronze"] = BY_JOB["bronze_macro_load"]
+BY_JOB["stream_gold_market_daily"] = "WITH " + GOLD_MARKET.replace(
+    "FROM bronze_prices WHERE close > 0", "FROM primary_kept WHERE close > 0"
+) + " SELECT * FROM gold_market"
+BY_JOB["stream_latest_close"] = f"""WITH {PRIMARY_NORMALIZED}
+  SELECT ticker, l.date AS date, l.close AS close, l.landed_at AS landed_at FROM (
+    SELECT ticker, max({{'date': date, 'landed_at': landed_at, 'close': "Close"}}) AS l
+    FROM (SELECT ticker, TRY_CAST(substr("Date", 1, 19) AS TIMESTAMP) AS date, landed_at, "Close" FROM primary_bars)
+    GROUP BY ticker)"""
+BY_JOB["stream_invalid_close_counts"] = """SELECT ticker, count(*) AS rows,
+  count(*) FILTER (WHERE "Close" IS NULL OR isnan("Close")) AS missing_close,
+  count(*) FILTER (WHERE NOT isnan("Close") AND "Close" <= 0) AS nonpositive_close
+  FROM primary_bars GROUP BY ticker"""
+BY_JOB["fallback_payload_parse"] = f"""SELECT ticker, landed_at, make_timestamp(CAST(b.date AS BIGINT) * 1000000) AS date,
+    CASE WHEN isnan(b.open) THEN NULL ELSE b.open END AS open,
+    CASE WHEN isnan(b.high) THEN NULL ELSE b.high END AS high,
+    CASE WHEN isnan(b.low) THEN NULL ELSE b.low END AS low,
+    CASE WHEN isnan(b.close) THEN NULL ELSE b.close END AS close,
+    CAST(CASE WHEN isnan(b.volume) THEN NULL ELSE b.volume END AS BIGINT) AS volume
+  FROM (SELECT ticker, landed_at, unnest(try(from_json(try(json_extract(payload, '$.results[0].historicalDataPrice')),
+                                            {_BARS_TYPE}))) AS b FROM fallback_payloads)
+  WHERE make_timestamp(CAST(b.date AS BIGINT) * 1000000) >= TIMESTAMP '2019-01-01'"""
+BY_JOB["source_failover"] = f"""WITH {BRONZE_PRICES},
+  p AS (SELECT ticker, count(*) AS n FROM primary_kept GROUP BY ticker),
+  f AS (SELECT ticker, count(*) AS n FROM fallback_rows WHERE date >= TIMESTAMP '2019-01-01' GROUP BY ticker),
+  t AS (SELECT ticker FROM primary_bars UNION SELECT ticker FROM fallback_payloads UNION SELECT ticker FROM ticker_catalog)
+  SELECT t.ticker, CASE WHEN p.n > 0 THEN 'primary' WHEN f.n > 0 THEN 'fallback' ELSE 'none' END AS source,
+    coalesce(p.n, f.n, 0) AS rows
+  FROM t LEFT JOIN p USING (ticker) LEFT JOIN f USING (ticker) WHERE t.ticker IS NOT NULL"""

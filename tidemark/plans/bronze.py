@@ -77,9 +77,19 @@ def primary_bronze_rows(bars: DataFrame, start_date: str = DEFAULT_START_DATE, k
     return kept if keep_landed_at else kept.drop("landed_at")
 
 
-def fallback_candidates(fallback_fetches: DataFrame, primary_rows: DataFrame) -> DataFrame:
-    """Latest fallback fetch of each ticker that has no kept primary row."""
-    primary_tickers = primary_rows.select("ticker").distinct()
+def primary_tickers(bars: DataFrame, start_date: str = DEFAULT_START_DATE) -> DataFrame:
+    """Tickers with a primary bar dated on or after ``start_date``, whatever its prices.
+
+    Landing selection never removes a ticker, so this is a plain distinct
+    over the dated bars (a partial aggregate), not over bronze.
+    """
+    dated = history_window(normalize_primary_bars(bars), start_date)
+    return dated.select("ticker").distinct()
+
+
+def fallback_candidates(fallback_fetches: DataFrame, primary_keys: DataFrame) -> DataFrame:
+    """Latest fallback fetch of each ticker absent from ``primary_keys``."""
+    primary_tickers = primary_keys.select("ticker").distinct()
     latest = latest_fetch_per_key(fallback_fetches.join(primary_tickers, "ticker", "left_anti"), ["ticker"])
     return latest
 
@@ -91,7 +101,7 @@ def load_bronze_prices(
 ) -> BronzeLoad:
     """Bronze price rows ``date, ticker, open .. volume`` and the skipped tickers."""
     primary = primary_bronze_rows(bars, start_date)
-    candidates = fallback_candidates(fallback_fetches, primary)
+    candidates = fallback_candidates(fallback_fetches, primary_tickers(bars, start_date))
     fallback = parse_fallback_fetches(candidates, start_date, keep=["ticker"])
     rows = primary.select(*PRICE_COLUMNS).unionByName(fallback.select(*PRICE_COLUMNS))
     rejected = (
@@ -115,7 +125,8 @@ def source_decisions(
     start date, whatever its prices.
     """
     primary = primary_bronze_rows(bars, start_date)
-    fallback = parse_fallback_fetches(fallback_candidates(fallback_fetches, primary), start_date, keep=["ticker"])
+    candidates = fallback_candidates(fallback_fetches, primary_tickers(bars, start_date))
+    fallback = parse_fallback_fetches(candidates, start_date, keep=["ticker"])
     primary_counts = primary.groupBy("ticker").agg(F.count(F.lit(1)).alias("p_rows"))
     fallback_counts = fallback.groupBy("ticker").agg(F.count(F.lit(1)).alias("f_rows"))
     tickers = (
