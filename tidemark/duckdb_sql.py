@@ -301,7 +301,7 @@ BY_JOB: dict[str, str] = {
       FROM (SELECT DISTINCT * FROM run_results) GROUP BY run_id""",
     "bar_revisions": f"""WITH {PRIMARY_NORMALIZED}
       SELECT ticker, date, count(DISTINCT landed_at) AS landings,
-        list(close ORDER BY landed_at ASC)[1] AS first_close, list(close ORDER BY landed_at DESC)[1] AS final_close
+        list(close ORDER BY landed_at ASC, close ASC NULLS FIRST)[1] AS first_close, list(close ORDER BY landed_at DESC, close DESC NULLS LAST)[1] AS final_close
       FROM primary_norm GROUP BY ticker, date HAVING count(DISTINCT landed_at) >= 2""",
     "scalar_strings": """SELECT ticker,
       CASE WHEN ends_with(ticker, '.SA') THEN ticker[1:length(ticker) - 3] ELSE ticker END AS symbol,

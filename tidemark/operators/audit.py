@@ -65,11 +65,14 @@ def bar_revisions(normalized: DataFrame) -> DataFrame:
 
     ``normalized`` carries ``landed_at``.  Partial aggregation reduces each
     key on the map side, so a heavily re-landed ticker is not a hot task.
+    Null closes are kept as values; rows sharing the first (final) landing
+    time are settled by the smallest (largest) close, null counting lowest.
     """
+    order = F.struct("landed_at", "close")
     per_key = normalized.groupBy("ticker", "date").agg(
         F.count_distinct("landed_at").alias("landings"),
-        F.min_by("close", "landed_at").alias("first_close"),
-        F.max_by("close", "landed_at").alias("final_close"),
+        F.min_by("close", order).alias("first_close"),
+        F.max_by("close", order).alias("final_close"),
     )
     return per_key.where(F.col("landings") >= 2).select("ticker", "date", "landings", "first_close", "final_close")
 
