@@ -157,7 +157,8 @@ def bronze_prices_upsert(
     instant = _utc_instant(cutoff)
     table = ("bronze", "primary_prices")
     incremental.merge_primary_bars(wh, bars.where(F.col("landed_at") <= instant), start_date, table, replace=True)
-    incremental.merge_primary_bars(wh, bars.where(F.col("landed_at") > instant), start_date, table)
+    later = bars.where(F.col("landed_at") > instant)
+    incremental.merge_primary_bars(wh, later, start_date, table, batch_id=f"landed-after-{cutoff}")
     return incremental.read_primary_bronze(wh, table)
 
 

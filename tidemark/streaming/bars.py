@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +41,18 @@ def run_primary_bars_bronze(
     watermark drops anything.
     """
 
-    def batch(rows: DataFrame, _epoch: int) -> None:
-        merge_primary_bars(warehouse, rows, start_date, table)
+    def batch(rows: DataFrame, epoch: int) -> None:
+        merge_primary_bars(warehouse, rows, start_date, table, batch_id=_batch_id(checkpoint, epoch))
 
     drain(landing.stream("primary_bars", max_files_per_trigger), checkpoint, batch)
     return read_primary_bronze(warehouse, table)
 
 
+def _batch_id(checkpoint: str, epoch: int) -> str:
+    """Stable id of one micro-batch: the same after a restart from the same checkpoint."""
+    return f"{zlib.crc32(checkpoint.encode()):08x}:{epoch}"
+
+
 def _bucket(ticker: str = "ticker"):
     return F.pmod(F.xxhash64(ticker), F.lit(GOLD_BUCKETS))
 
@@ -67,8 +74,8 @@ def run_gold_market_daily(
     """
     dimension = landing.ticker_catalog
 
-    def batch(rows: DataFrame, _epoch: int) -> None:
-        merge_primary_bars(warehouse, rows, start_date, bronze_table)
+    def batch(rows: DataFrame, epoch: int) -> None:
+        merge_primary_bars(warehouse, rows, start_date, bronze_table, batch_id=_batch_id(checkpoint, epoch))
         touched = rows.select(_bucket().alias("bucket")).distinct()
         bronze = read_primary_bronze(warehouse, bronze_table).withColumn("bucket", _bucket())
         bronze = bronze.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")  # <= GOLD_BUCKETS rows
