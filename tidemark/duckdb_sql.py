@@ -347,3 +347,62 @@ BY_JOB["source_failover"] = f"""WITH {BRONZE_PRICES},
   SELECT t.ticker, CASE WHEN p.n > 0 THEN 'primary' WHEN f.n > 0 THEN 'fallback' ELSE 'none' END AS source,
     coalesce(p.n, f.n, 0) AS rows
   FROM t LEFT JOIN p USING (ticker) LEFT JOIN f USING (ticker) WHERE t.ticker IS NOT NULL"""
+
+# The 21 declared rules over the relations as the jobs build them.
+_RELATION_CTE = {
+    "macro_indicators": "bronze_macro",
+    "market_prices": "bronze_prices",
+    "stg_macro_indicators": "stg_macro",
+    "stg_market_prices": "stg_prices",
+    "gold_macro_wide": "gold_wide",
+    "gold_market_daily": "gold_market",
+}
+
+
+def _rule_sql(check: str, relation: str, cols: tuple[str, ...], extra: str = "") -> str:
+    src = _RELATION_CTE[relation]
+    rule_id = f"{check}:{relation}:{','.join(cols)}"
+    if check == "not_null":
+        failures = f"(SELECT count(*) FROM {src} WHERE {cols[0]} IS NULL)"
+    elif check == "between":
+        failures = f"(SELECT count(*) FROM {src} WHERE {cols[0]} IS NOT NULL AND NOT {cols[0]} > 0)"
+    elif check == "accepted_values":
+        failures = f"(SELECT count(DISTINCT {cols[0]}) FROM {src} WHERE {cols[0]} IS NOT NULL AND {cols[0]} NOT IN ({extra}))"
+    elif check == "unique":
+        failures = f"(SELECT count(*) FROM (SELECT {cols[0]} FROM {src} WHERE {cols[0]} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+    else:
+        keys = ", ".join(cols)
+        failures = f"(SELECT count(*) FROM (SELECT {keys} FROM {src} GROUP BY {keys} HAVING count(*) > 1))"
+    return f"SELECT '{rule_id}' AS rule_id, '{relation}' AS relation, {failures} AS failures"
+
+
+_SERIES_LIST = "'selic_daily', 'ipca_monthly', 'usd_brl'"
+_RULE_ROWS = [
+    _rule_sql("not_null", "macro_indicators", ("date",)),
+    _rule_sql("not_null", "macro_indicators", ("series",)),
+    _rule_sql("not_null", "macro_indicators", ("value",)),
+    _rule_sql("not_null", "market_prices", ("date",)),
+    _rule_sql("not_null", "market_prices", ("ticker",)),
+    _rule_sql("not_null", "market_prices", ("close",)),
+    _rule_sql("not_null", "stg_macro_indicators", ("date",)),
+    _rule_sql("not_null", "stg_macro_indicators", ("series",)),
+    _rule_sql("not_null", "stg_macro_indicators", ("value",)),
+    _rule_sql("accepted_values", "stg_macro_indicators", ("series",), _SERIES_LIST),
+    _rule_sql("unique_combination", "stg_macro_indicators", ("date", "series")),
+    _rule_sql("not_null", "stg_market_prices", ("date",)),
+    _rule_sql("not_null", "stg_market_prices", ("ticker",)),
+    _rule_sql("not_null", "stg_market_prices", ("close",)),
+    _rule_sql("between", "stg_market_prices", ("close",)),
+    _rule_sql("unique_combination", "stg_market_prices", ("date", "ticker")),
+    _rule_sql("not_null", "gold_macro_wide", ("date",)),
+    _rule_sql("unique", "gold_macro_wide", ("date",)),
+    _rule_sql("not_null", "gold_market_daily", ("date",)),
+    _rule_sql("not_null", "gold_market_daily", ("ticker",)),
+    _rule_sql("unique_combination", "gold_market_daily", ("date", "ticker")),
+]
+
+QUALITY_SUITE = f"""WITH {ALL_GOLD}
+SELECT rule_id, relation, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status, failures
+FROM ({' UNION ALL '.join(_RULE_ROWS)})"""
+
+BY_JOB["quality_suite"] = QUALITY_SUITE

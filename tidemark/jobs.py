@@ -419,8 +419,13 @@ def _checked_relations(p: Pipeline) -> dict[str, DataFrame]:
 
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and failure count of the 21 declared rules over bronze, silver and gold."""
-    return quality.evaluate_rules(_checked_relations(_pipeline(spark, tables_dir)), RULES)
+    """Status and failure count of the 21 declared rules over bronze, silver and gold.
+
+    Bronze is computed once (checkpointed) because all six checked relations
+    derive from it.
+    """
+    p = _pipeline(spark, tables_dir).materialize_bronze(Warehouse(spark))
+    return quality.evaluate_rules(_checked_relations(p), RULES)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

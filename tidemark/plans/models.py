@@ -165,6 +165,18 @@ class Pipeline:
         self.landing = Landing(spark, landing_dir)
         self.start_date = start_date
 
+    def materialize_bronze(self, warehouse) -> "Pipeline":
+        """Compute both bronze tables once into the checkpoint folder.
+
+        For jobs that read bronze many times (the quality suite checks every
+        layer): silver and gold then derive from the checkpointed rows
+        instead of re-parsing the landing zone in every branch.
+        """
+        for name in ("bronze_macro_load", "bronze_prices_load"):
+            load = getattr(self, name)
+            self.__dict__[name] = BronzeLoad(warehouse.materialize(load.rows), load.rejected)
+        return self
+
     # bronze
     @cached_property
     def bronze_macro_load(self) -> BronzeLoad:

@@ -136,12 +136,16 @@ class Warehouse:
     def materialize(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-        Used before validating a result and before writing back over a table
-        the result was read from.  Executors lost later re-read the
-        checkpoint instead of recomputing from the landing zone.
+        Used before validating a result, before writing back over a table the
+        result was read from, and where many branches read one result.  The
+        rows are written once as Parquet to a new folder of this run and read
+        back, so executors lost later re-read those files instead of
+        recomputing from the landing zone.  (An eager RDD checkpoint would
+        compute the plan twice and store rows in a row format.)
         """
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        path = self.scratch_location("materialized")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def scratch_location(self, purpose: str) -> str:
         """A new folder under the checkpoint root for one run's working files."""
