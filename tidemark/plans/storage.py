@@ -70,6 +70,9 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{self.location(layer, name)}'"
         )
+        if partition_by:
+            # Partition folders are only visible to catalog readers once registered.
+            self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
 
     # ------------------------------------------------------------- writing
     def write_table(
