@@ -406,3 +406,70 @@ SELECT rule_id, relation, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS
 FROM ({' UNION ALL '.join(_RULE_ROWS)})"""
 
 BY_JOB["quality_suite"] = QUALITY_SUITE
+
+# Rolling correlation over the latest 60 complete pairs.
+_W60 = "OVER (ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"
+BY_JOB["rolling_basket_fx_correlation"] = f"""WITH {ALL_GOLD}, {PAIRS}
+SELECT date, count(*) {_W60} AS n_window,
+  CASE WHEN count(*) {_W60} >= 2
+        AND min(usd_brl_change) {_W60} < max(usd_brl_change) {_W60}
+        AND min(basket_return) {_W60} < max(basket_return) {_W60}
+       THEN regr_sxy(basket_return, usd_brl_change) {_W60}
+            / sqrt(regr_sxx(basket_return, usd_brl_change) {_W60} * regr_syy(basket_return, usd_brl_change) {_W60})
+  END AS corr
+FROM pairs"""
+
+_FALLBACK_REASON = """CASE WHEN payload IS NULL THEN 'null'
+       WHEN NOT json_valid(payload) THEN 'malformed'
+       WHEN coalesce(json_array_length(try(json_extract(payload, '$.results[0].historicalDataPrice'))), 0) = 0
+         THEN 'no_results' END"""
+
+BY_JOB["quarantine_report"] = f"""WITH {BRONZE_MACRO}, {BRONZE_PRICES.lstrip()}
+SELECT 'indicator' AS feed, c.series AS source_key, l.landed_at, l.reason
+FROM latest_fetch l JOIN indicator_catalog c USING (code) WHERE l.reason IS NOT NULL
+UNION ALL
+SELECT 'fallback', ticker, landed_at, reason FROM (SELECT ticker, landed_at, {_FALLBACK_REASON} AS reason FROM fallback_latest)
+WHERE reason IS NOT NULL"""
+
+BY_JOB["fetch_inventory"] = f"""WITH {JUDGED_INDICATOR_FETCHES},
+ind_latest AS (
+  SELECT code, reason IS NULL AS ok FROM (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY landed_at DESC, payload DESC NULLS LAST) AS rn
+    FROM judged_fetches) WHERE rn = 1),
+fb_latest AS (
+  SELECT ticker, {_FALLBACK_REASON} IS NULL AS ok FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY landed_at DESC, payload DESC NULLS LAST) AS rn
+    FROM fallback_payloads) WHERE rn = 1)
+SELECT 'indicator' AS feed, CAST(s.code AS VARCHAR) AS source_key, s.fetches, s.first_landed_at, s.last_landed_at,
+       l.ok AS latest_ok
+FROM (SELECT code, count(*) AS fetches, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+      FROM indicator_payloads GROUP BY code) s LEFT JOIN ind_latest l USING (code)
+UNION ALL
+SELECT 'fallback', s.ticker, s.fetches, s.first_landed_at, s.last_landed_at, l.ok
+FROM (SELECT ticker, count(*) AS fetches, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+      FROM fallback_payloads GROUP BY ticker) s LEFT JOIN fb_latest l USING (ticker)"""
+
+BY_JOB["macro_revisions"] = f"""WITH {JUDGED_INDICATOR_FETCHES},
+usable AS (
+  SELECT j.*, row_number() OVER (PARTITION BY code ORDER BY landed_at DESC, payload DESC NULLS LAST) AS rk
+  FROM judged_fetches j WHERE reason IS NULL AND code IN (SELECT code FROM indicator_catalog)),
+two AS (SELECT * FROM usable WHERE rk <= 2 AND code IN (SELECT code FROM usable GROUP BY code HAVING count(*) >= 2)),
+obs AS (
+  SELECT code, landed_at, rk, {_DAY.replace('data', 'o.data')} AS date, {_NUMBER.replace('valor', 'o.valor')} AS value
+  FROM (SELECT code, landed_at, rk, unnest(obs) AS o FROM two)),
+per AS (
+  SELECT code, date,
+    count(*) FILTER (WHERE rk = 1) AS n_latest, count(*) FILTER (WHERE rk = 2) AS n_previous,
+    max(value) FILTER (WHERE rk = 1) AS latest_value, max(value) FILTER (WHERE rk = 2) AS previous_value,
+    max(landed_at) FILTER (WHERE rk = 1) AS latest_landed_at, max(landed_at) FILTER (WHERE rk = 2) AS previous_landed_at
+  FROM obs GROUP BY code, date)
+SELECT c.series, p.date, p.previous_value, p.latest_value, p.previous_landed_at, p.latest_landed_at
+FROM per p JOIN indicator_catalog c USING (code)
+WHERE n_latest = 1 AND n_previous = 1 AND previous_value IS DISTINCT FROM latest_value"""
+
+BY_JOB["layer_publish"] = f"""WITH {ALL_GOLD}
+SELECT 'silver' AS layer, 'stg_macro_indicators' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_macro) AS row_count
+UNION ALL SELECT 'silver', 'stg_market_prices', 'view', (SELECT count(*) FROM stg_prices)
+UNION ALL SELECT 'gold', 'gold_macro_wide', 'table', (SELECT count(*) FROM gold_wide)
+UNION ALL SELECT 'gold', 'gold_market_daily', 'table', (SELECT count(*) FROM gold_market)
+UNION ALL SELECT 'gold', 'gold_macro_market_correlation', 'table', 1"""
