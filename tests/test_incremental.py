@@ -98,3 +98,39 @@ def test_invalid_close_counts_do_not_double_count(spark, sf0001, warehouse):
     )
     cols = ["ticker", "rows", "missing_close", "nonpositive_close"]
     assert rows(got, cols) == rows(expected, cols)
+
+
+def test_indicator_stream_survives_restart(spark, odd, warehouse):
+    from tidemark.plans.bronze import load_bronze_macro
+
+    root, folders = _split_landing(odd, "indicator_payloads", 2)
+    hidden = os.path.join(tempfile.mkdtemp(prefix="tidemark-pending-"), "part1")
+    os.rename(folders[1], hidden)
+    ckpt = os.path.join(warehouse.root, "_ckpt_macro")
+    landing = Landing(spark, root)
+    streaming.run_indicator_payloads_bronze(landing, warehouse, ckpt)
+    os.rename(hidden, folders[1])
+    got = streaming.run_indicator_payloads_bronze(landing, warehouse, ckpt)
+    source = Landing(spark, odd)
+    expected = load_bronze_macro(source.indicator_payloads, source.indicator_catalog).rows
+    cols = ["date", "series", "value"]
+    assert rows(got, cols) == rows(expected, cols)
+
+
+def test_gold_stream_matches_batch_gold(spark, sf0001, warehouse):
+    from tidemark.plans import models
+
+    root, folders = _split_landing(sf0001, "primary_bars", 2)
+    hidden = os.path.join(tempfile.mkdtemp(prefix="tidemark-pending-"), "part1")
+    os.rename(folders[1], hidden)
+    ckpt = os.path.join(warehouse.root, "_ckpt_gold")
+    landing = Landing(spark, root)
+    streaming.run_gold_market_daily(landing, warehouse, ckpt)
+    os.rename(hidden, folders[1])
+    got = streaming.run_gold_market_daily(landing, warehouse, ckpt)
+    source = Landing(spark, sf0001)
+    expected = models.gold_market_daily(
+        models.stg_market_prices(primary_bronze_rows(source.primary_bars)), source.ticker_catalog
+    )
+    cols = ["date", "ticker", "company_name", "sector", "close", "volume", "daily_return", "sma_7", "sma_30"]
+    assert rows(got, cols) == rows(expected, cols)

@@ -473,3 +473,4 @@ UNION ALL SELECT 'silver', 'stg_market_prices', 'view', (SELECT count(*) FROM st
 UNION ALL SELECT 'gold', 'gold_macro_wide', 'table', (SELECT count(*) FROM gold_wide)
 UNION ALL SELECT 'gold', 'gold_market_daily', 'table', (SELECT count(*) FROM gold_market)
 UNION ALL SELECT 'gold', 'gold_macro_market_correlation', 'table', 1"""
+BY_JOB["layer_table_scan"] = GOLD_MARKET_DAILY

@@ -531,6 +531,15 @@ def layer_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.layer_publish(_pipeline(spark, tables_dir), Warehouse(spark))
 
 
+def layer_table_scan(
+    spark: SparkSession, tables_dir: str, layer: str = "gold", name: str = "gold_market_daily"
+) -> DataFrame:
+    """Publish the layers, then read one relation back from the catalog by layer and name."""
+    wh = Warehouse(spark)
+    refresh.layer_publish(_pipeline(spark, tables_dir), wh).collect()
+    return spark.table(f"`{layer}`.`{name}`").drop("year")
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, on_failure: str = "stop") -> DataFrame:
     """Rebuild every layer in order with checks between layers."""
     return refresh.full_refresh(_pipeline(spark, tables_dir), Warehouse(spark), on_failure)
