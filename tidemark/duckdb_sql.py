@@ -474,3 +474,23 @@ UNION ALL SELECT 'gold', 'gold_macro_wide', 'table', (SELECT count(*) FROM gold_
 UNION ALL SELECT 'gold', 'gold_market_daily', 'table', (SELECT count(*) FROM gold_market)
 UNION ALL SELECT 'gold', 'gold_macro_market_correlation', 'table', 1"""
 BY_JOB["layer_table_scan"] = GOLD_MARKET_DAILY
+BY_JOB["ticker_drawdown"] = f"""WITH {GOLD_MARKET}
+SELECT date, ticker, close, max(close) OVER w AS peak_close, close / max(close) OVER w - 1 AS drawdown
+FROM gold_market WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+BY_JOB["feed_agreement"] = f"""WITH {BRONZE_PRICES},
+fb_any AS (
+  SELECT * FROM (
+    SELECT f.*, row_number() OVER (PARTITION BY ticker ORDER BY landed_at DESC, payload DESC NULLS LAST) AS rn
+    FROM fallback_payloads f) WHERE rn = 1),
+fb_bars AS (
+  SELECT ticker, make_timestamp(CAST(b.date AS BIGINT) * 1000000) AS date,
+    CASE WHEN isnan(b.close) THEN NULL ELSE b.close END AS close
+  FROM (SELECT ticker, unnest(try(from_json(try(json_extract(payload, '$.results[0].historicalDataPrice')),
+                                           {_BARS_TYPE}))) AS b FROM fb_any)),
+p AS (SELECT ticker, CAST(date AS DATE) AS day, min(close) AS primary_close FROM primary_kept
+      WHERE close > 0 GROUP BY ticker, day),
+f AS (SELECT ticker, CAST(date AS DATE) AS day, min(close) AS fallback_close FROM fb_bars
+      WHERE close > 0 AND date >= TIMESTAMP '2019-01-01' GROUP BY ticker, day)
+SELECT ticker, day, primary_close, fallback_close, fallback_close / primary_close - 1 AS relative_difference
+FROM p JOIN f USING (ticker, day)"""

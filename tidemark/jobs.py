@@ -29,14 +29,16 @@ from tidemark.operators.filters import history_window
 from tidemark.operators.filters import valid_prices
 from tidemark.operators.joins import enrich_with_dimension, measured_broadcast
 from tidemark.operators.timeseries import forward_fill as _fill
-from tidemark.operators.timeseries import moving_average, pivot_series, previous_ratio, running_count
+from tidemark.operators.dedup import keep_one_per_key
+from tidemark.operators.timeseries import moving_average, pivot_series, previous_ratio, running_count, running_peak
 from tidemark.plans import incremental, models, refresh
-from tidemark.plans.bronze import DEFAULT_START_DATE, source_decisions
+from tidemark.plans.bronze import DEFAULT_START_DATE, primary_bronze_rows, source_decisions
 from tidemark.plans.models import Pipeline
 from tidemark.plans.rules import ACCEPTED_SERIES, RULES
 from tidemark.plans.storage import Warehouse
 from tidemark.schemas import PRICE_COLUMNS
 from tidemark.sources.indicator_feed import indicator_observation_texts, parse_indicator_fetches
+from tidemark.sources.fetches import latest_fetch_per_key
 from tidemark.sources.landing import Landing
 from tidemark.sources.price_feeds import normalize_primary_bars, parse_fallback_fetches
 from tidemark import streaming
@@ -392,6 +394,43 @@ def rolling_basket_fx_correlation(
     return aggregates.rolling_correlation(models.complete_basket_pairs(p.gold_market_daily, p.gold_macro_wide), window)
 
 
+def ticker_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and date: the running peak close and the drawdown from it (close / peak - 1)."""
+    daily = _pipeline(spark, tables_dir).gold_market_daily
+    peak = running_peak("close", partition_by=["ticker"])
+    return daily.select("date", "ticker", "close", peak.alias("peak_close")).select(
+        "date", "ticker", "close", "peak_close", (F.col("close") / F.col("peak_close") - 1).alias("drawdown")
+    )
+
+
+def feed_agreement(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
+    """Primary and fallback closes of the same ticker and calendar day, with their relative difference.
+
+    The fallback side is each ticker's latest fallback fetch, whether or not
+    the primary feed covers the ticker, so the two feeds can be compared
+    where both exist.  Days are the primary wall-clock day and the fallback
+    UTC day; each side keeps one valid bar per ticker and day.
+    """
+    landing = Landing(spark, tables_dir)
+    primary = _valid_primary_bars(landing, start_date)
+    fallback = parse_fallback_fetches(latest_fetch_per_key(landing.fallback_payloads, ["ticker"]), start_date)
+    fallback = models.stg_market_prices(fallback.select(*PRICE_COLUMNS))
+    p = primary.select("ticker", F.to_date("date").alias("day"), F.col("close").alias("primary_close"))
+    f = fallback.select("ticker", F.to_date("date").alias("day"), F.col("close").alias("fallback_close"))
+    p = keep_one_per_key(p, ["ticker", "day"], ["primary_close"])
+    f = keep_one_per_key(f, ["ticker", "day"], ["fallback_close"])
+    joined = p.join(f, ["ticker", "day"], "inner")
+    return joined.select(
+        "ticker", "day", "primary_close", "fallback_close",
+        (F.col("fallback_close") / F.col("primary_close") - 1).alias("relative_difference"),
+    )
+
+
+def _valid_primary_bars(landing: Landing, start_date: str) -> DataFrame:
+    """Valid primary bars (final landing, positive close), one per ticker and timestamp."""
+    return models.stg_market_prices(primary_bronze_rows(landing.primary_bars, start_date))
+
+
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, approximate 5th, 50th and 95th percentile of daily return."""
     daily = _pipeline(spark, tables_dir).gold_market_daily

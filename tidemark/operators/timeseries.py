@@ -89,3 +89,9 @@ def forward_fill(value: str, order_by: str = "date", partition_by: Sequence[str]
     """
     w = _ordered(partition_by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.last(value, ignorenulls=True).over(w)
+
+
+def running_peak(value: str, order_by: str = "date", partition_by: Sequence[str] | None = None) -> Column:
+    """Greatest ``value`` on or before this row."""
+    w = _ordered(partition_by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.max(value).over(w)
