@@ -460,11 +460,12 @@ def _checked_relations(p: Pipeline) -> dict[str, DataFrame]:
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and failure count of the 21 declared rules over bronze, silver and gold.
 
-    Bronze is computed once (checkpointed) because all six checked relations
-    derive from it.
+    All six relations come from one pipeline, so the rule aggregates form one
+    plan in which Spark reuses the shared bronze exchanges.  For a pipeline
+    whose bronze is read by several separate jobs, see
+    :meth:`Pipeline.materialize_bronze`.
     """
-    p = _pipeline(spark, tables_dir).materialize_bronze(Warehouse(spark))
-    return quality.evaluate_rules(_checked_relations(p), RULES)
+    return quality.evaluate_rules(_checked_relations(_pipeline(spark, tables_dir)), RULES)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

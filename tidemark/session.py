@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution re-plans joins from measured sizes, splits skewed join
-# partitions and coalesces small shuffle partitions; 128 MB targets keep
-# shuffle partitions and scan splits well inside executor memory.
+# Adaptive execution re-plans joins from measured sizes (the size check behind
+# every unhinted broadcast), splits skewed join partitions and coalesces small
+# shuffle partitions.  Partition sizes are left to the cluster's defaults.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
-    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
-    "spark.sql.parquet.filterPushdown": "true",
 }
 
 
