@@ -35,7 +35,7 @@ from tidemark.plans import incremental, models, refresh
 from tidemark.plans.bronze import DEFAULT_START_DATE, primary_bronze_rows, source_decisions
 from tidemark.plans.models import Pipeline
 from tidemark.plans.rules import ACCEPTED_SERIES, RULES
-from tidemark.plans.storage import Warehouse
+from tidemark.plans.storage import Warehouse, is_empty
 from tidemark.schemas import PRICE_COLUMNS
 from tidemark.sources.indicator_feed import indicator_observation_texts, parse_indicator_fetches
 from tidemark.sources.fetches import latest_fetch_per_key
@@ -121,9 +121,9 @@ def bronze_macro_load(spark: SparkSession, tables_dir: str, start_date: str = DE
     rejected = wh.write_table(load.rejected, "ops", "macro_quarantine")
     catalogued = p.landing.indicator_catalog.select("series").distinct()
     accepted = catalogued.join(rejected.select(F.col("source_key").alias("series")), "series", "left_anti")
-    if accepted.limit(1).count() == 0:
+    if is_empty(accepted):
         raise refresh.EmptyBronzeError("refusing to replace bronze macro: no series accepted")
-    return refresh.write_bronze_macro(wh, wh.materialize(load.rows))
+    return refresh.write_bronze_macro(wh, load.rows)
 
 
 def bronze_prices_load(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
@@ -135,8 +135,8 @@ def bronze_prices_load(spark: SparkSession, tables_dir: str, start_date: str = D
     p = _pipeline(spark, tables_dir, start_date)
     wh = Warehouse(spark)
     wh.write_table(p.bronze_prices_load.rejected, "ops", "prices_quarantine")
-    rows = wh.materialize(p.bronze_prices)
-    if rows.limit(1).count() == 0:
+    rows = p.bronze_prices
+    if is_empty(rows):
         raise refresh.EmptyBronzeError("refusing to replace bronze prices: no rows")
     return refresh.write_bronze_prices(wh, rows)
 

@@ -52,12 +52,13 @@ def write_bronze_macro(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def bronze_refresh(pipeline: Pipeline, warehouse: Warehouse) -> DataFrame:
     """Rebuild both bronze tables, validating both inputs before replacing either.
 
-    Both results are computed once into the checkpoint folder, checked for
-    emptiness, then written; an empty input raises and leaves both tables as
-    they were.  Returns ``table_name, row_count`` of what was written.
+    Emptiness needs only one row, so each result is probed with a one-row
+    limit (Spark stops as soon as a row appears) before anything is written;
+    an empty input raises and leaves both tables as they were.  Each table
+    is then written once.  Returns ``table_name, row_count`` of what was
+    written, read back.
     """
-    macro = warehouse.materialize(pipeline.bronze_macro)
-    prices = warehouse.materialize(pipeline.bronze_prices)
+    macro, prices = pipeline.bronze_macro, pipeline.bronze_prices
     empty = [name for name, df in (("macro_indicators", macro), ("market_prices", prices)) if is_empty(df)]
     if empty:
         raise EmptyBronzeError(f"refusing to replace bronze: no rows for {', '.join(empty)}")

@@ -7,10 +7,9 @@ catalog database; each table is an external Parquet table at
 
 Replacing a table is an overwrite of its folder.  A stopped run can leave a
 partial folder behind; rerunning the job overwrites it, so the final state
-never depends on the stopped run.  Jobs that must check a result before
-replacing anything (see :meth:`Warehouse.materialize`) first checkpoint it
-to the session's checkpoint folder, which cuts lineage and lets the check
-and the write share one computation.
+never depends on the stopped run.  Jobs that write back over a table they
+read from first cut lineage with :meth:`Warehouse.materialize`, which
+writes the result once as Parquet under the session's checkpoint folder.
 """
 
 from __future__ import annotations
