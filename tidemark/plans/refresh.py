@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -206,7 +207,9 @@ def full_refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str = "st
     record("macro_indicators", macro)
     record("market_prices", prices)
     record("ticker_metadata", ticker_seed_load(pipeline, warehouse))
-    silver = publish_silver(warehouse)
+    # Silver is a view; its count, its rules and gold all read it, so it is
+    # kept in memory (spilling to disk) only while they share it.
+    silver = {name: view.persist(StorageLevel.MEMORY_AND_DISK) for name, view in publish_silver(warehouse).items()}
     for rel in ("stg_macro_indicators", "stg_market_prices"):
         record(rel, None if blocked(rel) else silver[rel])
     record(
@@ -219,6 +222,8 @@ def full_refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str = "st
         if blocked("gold_market_daily")
         else build_gold_market_daily(warehouse, _clustered(silver["stg_market_prices"]), built["ticker_metadata"]),
     )
+    for view in silver.values():
+        view.unpersist()
     corr_ok = not blocked("gold_macro_market_correlation") and {"gold_macro_wide", "gold_market_daily"} <= set(built)
     record(
         "gold_macro_market_correlation",
