@@ -7,7 +7,6 @@ import datetime as dt
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators.quality import evaluate_rules
 from tidemark.operators.reporting import latest_date_snapshot

@@ -90,3 +90,23 @@ def test_landing_reads_declared_schema(spark, sf0001):
     bars = Landing(spark, sf0001).primary_bars
     assert [f.name for f in bars.schema.fields][:2] == ["ticker", "Date"]
     assert bars.where(F.col("ticker").isNull()).count() == 0
+
+
+def test_bronze_does_not_depend_on_session_zone(spark, sf0001):
+    from tidemark.plans.models import Pipeline
+
+    def snapshot():
+        p = Pipeline(spark, sf0001)
+        prices = sorted(tuple(r) for r in p.bronze_prices.collect())
+        macro = sorted(tuple(r) for r in p.bronze_macro.collect())
+        return prices, macro
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        east = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert east == west

@@ -19,7 +19,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.aggregates import basket_return, correlation_summary
 from tidemark.operators.dedup import keep_one_per_key
