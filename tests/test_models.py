@@ -163,3 +163,20 @@ def test_plans_are_jvm_only_and_broadcast_the_dimension(example):
     plan = plan_text(example["daily"])
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_gold_market_costs_one_shuffle_over_bronze(example, tmp_path):
+    spark = example["prices"].sparkSession
+    path = str(tmp_path / "bronze_prices")
+    example["prices"].write.parquet(path)
+    bronze = spark.read.parquet(path)
+    meta = spark.createDataFrame([("AAA.SA", "Alpha", "Energy")], "ticker string, company_name string, sector string")
+    daily = models.gold_market_daily(models.stg_market_prices(bronze, cluster_by_ticker=True), meta)
+    plan = plan_text(daily)
+    physical = plan[plan.index("== Physical Plan =="):]
+    # The broadcast branch (the small dimension, reduced to one row per
+    # ticker) is printed after the fact side; count the fact side's shuffles.
+    fact_side = physical[: physical.index("BroadcastExchange")]
+    shuffles = [line for line in fact_side.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "ticker" in shuffles[0]
+    assert "BroadcastHashJoin" in physical
