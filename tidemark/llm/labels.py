@@ -1,10 +1,16 @@
-"""Labels for training classifiers: which rows may teach, and bounded samples of them."""
+"""Labels for training classifiers, bounded samples of them, and tables of scores."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import map_batches
+
 FOLDS = 5
 
 
@@ -22,3 +28,24 @@ def training_labels(labels: DataFrame, column: str, size: int) -> DataFrame:
     """Up to ``size`` labelled ids (``doc_id``, ``label``) outside the held-out fold; the greater of two labels counts."""
     usable = labels.where(F.col(column).isin(0, 1) & ~held_out())
     return sample_ids(usable.groupBy("doc_id").agg(F.max(column).cast("int").alias("label")), size)
+
+
+def with_scores(
+    docs: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], np.ndarray]], threshold: float, keep: Sequence[str]
+) -> DataFrame:
+    """The columns ``keep`` with ``held_out``, ``score`` and ``predicted``; ``make`` gives the scoring function of a task.
+
+    A column of ``docs`` with one of these three names is left out.
+    """
+    kept = [c for c in keep if c not in ("held_out", "score", "predicted")]
+    kinds = dict(docs.dtypes)
+
+    def score():
+        of_texts = make()
+        return lambda batch: {c: batch.column(c) for c in kept} | {"score": of_texts(batch)}
+
+    columns = list(dict.fromkeys([*kept, "doc_id", "text"]))
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in kept), "score double"])
+    return map_batches(docs.select(*(f"`{c}`" for c in columns)), schema, score).select(
+        *(f"`{c}`" for c in kept), held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )

@@ -13,13 +13,14 @@ each interval has a weight.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches, texts
-from tidemark.llm.labels import held_out, sample_ids, training_labels
+from tidemark.llm.labels import sample_ids, training_labels, with_scores
 from tidemark.llm.quality_rules import Document, duplicate_lines, repeated_words, symbol_count
 
 SAMPLE_ROWS = 20_000
@@ -116,9 +117,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     return minimise_risk(measures[is_trusted], measures[~is_trusted], share)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = 0.3, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (1 from the threshold) of every row.
 
+    ``keep`` names the columns of ``docs`` that the result has too.
+
     A null text counts as empty and is scored like any other.  Rows with the
     same ``doc_id`` are scored one by one.
     """
@@ -126,11 +131,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     def score():
         def of_batch(batch):
             measures = np.array([measure_text(t) for t in texts(batch.column("text"))])
-            return {"doc_id": batch.column("doc_id"), "score": model.score(measures.reshape(-1, model.cuts.shape[0]))}
+            return model.score(measures.reshape(-1, model.cuts.shape[0]))
 
         return of_batch
 
-    scores = map_batches(docs.select("doc_id", "text"), "doc_id long, score double", score)
-    return scores.select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+    return with_scores(docs, score, threshold, keep)

@@ -18,13 +18,14 @@ labelled documents that each leave their own counts out, gives the score.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches, texts
-from tidemark.llm.labels import held_out, training_labels
+from tidemark.llm.labels import training_labels, with_scores
 
 LABELLED_ROWS = 40_000
 DISCOUNT = 0.9
@@ -196,9 +197,11 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarr
     return w
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (1 from a score of 0.5) of every row.
 
+    ``keep`` names the columns of ``docs`` that the result has too.
+
     A null or empty text has no evidence and gets the score of such texts,
     near 0.  Rows with the same ``doc_id`` are scored one by one.
     """
@@ -210,9 +213,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         def of_batch(batch):
             found = np.array([_evidence(words_of(t), ratios) for t in texts(batch.column("text"))])
             margin = np.clip(found.reshape(-1, len(weights) - 1) @ weights[:-1] + weights[-1], -30, 30)
-            return {"doc_id": batch.column("doc_id"), "score": 1 / (1 + np.exp(-margin))}
+            return 1 / (1 + np.exp(-margin))
 
         return of_batch
 
-    scores = map_batches(docs.select("doc_id", "text"), "doc_id long, score double", score)
-    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return with_scores(docs, score, 0.5, keep)
