@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-CACHE_SIZE = 400_000
+CACHE_SIZE = 200_000
 _UNSAFE = re.compile(r"\s\s|\0")
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 

@@ -30,6 +30,7 @@ from tidemark.llm.batches import map_batches, utf8
 WINDOW = 13
 BLOCK_BYTES = 16_000_000  # text bytes for each reference block
 LEAST_BLOCKS = 64
+PART_BYTES = 12_000_000
 _WORD = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,8 +82,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def index():
         def of_batch(batch):
-            each = [np.unique(window_hashes(text.split(), window)) for text in utf8(batch.column("text"))]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(h) for h in each])
+            # Batches of long texts are indexed in parts, to bound the memory for windows.
+            ids, texts = batch.column("doc_id").to_numpy(), utf8(batch.column("text"))
+            part = np.cumsum([len(text) for text in texts]) // PART_BYTES
+            for p in np.unique(part):
+                rows = np.flatnonzero(part == p)
+                yield of_part(ids[rows], texts[rows[0] : rows[-1] + 1])
+
+        def of_part(doc_ids, texts):
+            each = [np.unique(window_hashes(text.split(), window)) for text in texts]
+            ids = np.repeat(doc_ids, [len(h) for h in each])
             hashes = np.concatenate([np.zeros(0, np.uint64), *each])
             order, known = _split_repeats(hashes, ids)
             hashes, ids = hashes[order], ids[order]
