@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import packing
 from tidemark.llm.batches import materialize
+from tidemark.llm.byte_pairs import read_ranks
 from tidemark.llm.jobs import read_table, tokenizer_file
 from tidemark.llm.quality_model import fit_quality, score_quality
 from tidemark.llm.simhash import near_duplicates
@@ -52,8 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' tokens in sequences of 1024."""
-    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        return packing.pack_documents(docs, file.read(), capacity=1024, end_id=2)
+    return packing.pack_documents(docs, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")), capacity=1024, end_id=2)
 
 
 STAGES = [

@@ -128,7 +128,7 @@ def _frequent_words(docs: DataFrame, ranks: dict[bytes, int], table_size: int) -
     return {row.word: np.array(row.ids, "<u4").tobytes() for row in found.toLocalIterator()}
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int = 300_000) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int = 500_000) -> DataFrame:
     """The ids of every text: ``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit integers).
 
     A null text counts as empty and has no ids.  Rows with the same

@@ -81,5 +81,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents' tokens in as few sequences of 1024 as possible."""
-    with open(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as file:
-        return packing.pack_documents(read_table(spark, tables_dir, "documents"), file.read(), capacity=1024, end_id=2)
+    ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), ranks, capacity=1024, end_id=2)

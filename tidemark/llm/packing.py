@@ -15,14 +15,16 @@ sequence and which place in it the plan has for it.
 from __future__ import annotations
 
 import zlib
+from array import array
 from typing import NamedTuple
 
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidemark.llm.batches import map_batches, materialize, texts
+from tidemark.llm.byte_pairs import SPLIT
 from tidemark.llm.chunks import ChunkCache
 
 CAPACITY = 1024
@@ -31,19 +33,19 @@ ROUNDS = 300
 GROUP_ROWS = 2_000
 
 
-def split_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
-    """Tokenise documents, end each with ``end_id`` and cut those longer than ``capacity``.
+def split_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
+    """Tokenise documents by the ranks of a byte-level vocabulary, end each with ``end_id`` and cut those longer than ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
     Of a cut document only the first piece is shorter than ``capacity``.
     """
     end = np.array([end_id], "<u4").tobytes()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut():
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        cache = ChunkCache(lambda chunk: np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+        # Special tokens have no ranks: their strings in a text are ordinary text.
+        merges = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        cache = ChunkCache(lambda chunk: array("I", merges.encode_ordinary(chunk)).tobytes())
 
         def of_batch(batch):
             rows = []
@@ -184,7 +186,7 @@ def number_by_length(pieces: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
     Returns one row for each piece: ``doc_id``, ``piece``, ``start``,
@@ -192,7 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACIT
     empty text is the end token alone.  Rows that share an id are packed one
     by one.
     """
-    pieces = materialize(split_pieces(docs, tokenizer_json, capacity, end_id))
+    pieces = materialize(split_pieces(docs, ranks, capacity, end_id))
     demand = np.zeros(capacity + 1, int)
     for row in pieces.groupBy("length").count().collect():
         demand[row.length] = row["count"]
