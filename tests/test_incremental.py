@@ -55,36 +55,34 @@ def test_macro_upsert_keeps_latest_accepted_fetch(spark, odd, warehouse):
 
 
 def _split_landing(src: str, table: str, parts: int) -> tuple[str, list[str]]:
-    """Copy one landed table into ``parts`` files in sub-folders of a new landing folder."""
+    """Copy one landed table into a folder of ``parts`` part files in a new landing folder."""
     root = tempfile.mkdtemp(prefix="tidemark-landing-")
     data = pq.read_table(os.path.join(src, f"{table}.parquet"))
     step = -(-data.num_rows // parts)
-    folders = []
-    for i in range(parts):
-        folder = os.path.join(root, f"part{i}")
-        folders.append(folder)
-        os.makedirs(folder)
-        pq.write_table(data.slice(i * step, step), os.path.join(folder, f"{table}.parquet"))
+    os.makedirs(os.path.join(root, f"{table}.parquet"))
+    files = [os.path.join(root, f"{table}.parquet", f"part-{i}.parquet") for i in range(parts)]
+    for i, file in enumerate(files):
+        pq.write_table(data.slice(i * step, step), file)
     for name in ("ticker_catalog", "indicator_catalog"):
         pq.write_table(pq.read_table(os.path.join(src, f"{name}.parquet")), os.path.join(root, f"{name}.parquet"))
-    return root, folders
+    return root, files
 
 
 def test_price_stream_survives_restart(spark, sf0001, warehouse):
-    root, folders = _split_landing(sf0001, "primary_bars", 2)
+    root, files = _split_landing(sf0001, "primary_bars", 2)
     hidden = os.path.join(tempfile.mkdtemp(prefix="tidemark-pending-"), "part1")
-    os.rename(folders[1], hidden)  # the second half has not landed yet
+    os.rename(files[1], hidden)  # the second half has not landed yet
     ckpt = os.path.join(warehouse.root, "_ckpt")
     landing = Landing(spark, root)
     streaming.run_primary_bars_bronze(landing, warehouse, ckpt)
-    os.rename(hidden, folders[1])  # it lands; the stream restarts from its checkpoint
+    os.rename(hidden, files[1])  # it lands; the stream restarts from its checkpoint
     got = streaming.run_primary_bars_bronze(landing, warehouse, ckpt)
     expected = primary_bronze_rows(Landing(spark, sf0001).primary_bars)
     assert rows(got, PRICE_KEY) == rows(expected, PRICE_KEY)
 
 
 def test_invalid_close_counts_do_not_double_count(spark, sf0001, warehouse):
-    root, folders = _split_landing(sf0001, "primary_bars", 3)
+    root, files = _split_landing(sf0001, "primary_bars", 3)
     ckpt = os.path.join(warehouse.root, "_ckpt_counts")
     landing = Landing(spark, root)
     streaming.run_invalid_close_counts(landing, warehouse, ckpt, max_files_per_trigger=1)
@@ -103,13 +101,13 @@ def test_invalid_close_counts_do_not_double_count(spark, sf0001, warehouse):
 def test_indicator_stream_survives_restart(spark, odd, warehouse):
     from tidemark.plans.bronze import load_bronze_macro
 
-    root, folders = _split_landing(odd, "indicator_payloads", 2)
+    root, files = _split_landing(odd, "indicator_payloads", 2)
     hidden = os.path.join(tempfile.mkdtemp(prefix="tidemark-pending-"), "part1")
-    os.rename(folders[1], hidden)
+    os.rename(files[1], hidden)
     ckpt = os.path.join(warehouse.root, "_ckpt_macro")
     landing = Landing(spark, root)
     streaming.run_indicator_payloads_bronze(landing, warehouse, ckpt)
-    os.rename(hidden, folders[1])
+    os.rename(hidden, files[1])
     got = streaming.run_indicator_payloads_bronze(landing, warehouse, ckpt)
     source = Landing(spark, odd)
     expected = load_bronze_macro(source.indicator_payloads, source.indicator_catalog).rows
@@ -120,13 +118,13 @@ def test_indicator_stream_survives_restart(spark, odd, warehouse):
 def test_gold_stream_matches_batch_gold(spark, sf0001, warehouse):
     from tidemark.plans import models
 
-    root, folders = _split_landing(sf0001, "primary_bars", 2)
+    root, files = _split_landing(sf0001, "primary_bars", 2)
     hidden = os.path.join(tempfile.mkdtemp(prefix="tidemark-pending-"), "part1")
-    os.rename(folders[1], hidden)
+    os.rename(files[1], hidden)
     ckpt = os.path.join(warehouse.root, "_ckpt_gold")
     landing = Landing(spark, root)
     streaming.run_gold_market_daily(landing, warehouse, ckpt)
-    os.rename(hidden, folders[1])
+    os.rename(hidden, files[1])
     got = streaming.run_gold_market_daily(landing, warehouse, ckpt)
     source = Landing(spark, sf0001)
     expected = models.gold_market_daily(

@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day/month/year with one or two digits for day and month and four for the year.
-DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Trailing UTC offset of a primary-feed bar time, e.g. "-03:00".
-OFFSET_PATTERN = r"([+-])([0-9]{2}):([0-9]{2})$"
+OFFSET_PATTERN = r"([+-])([0-9]{2}):([0-9]{2})\z"
 
 
 def _epoch() -> Column:
@@ -35,11 +35,9 @@ def wall_clock_from_offset_text(text: Column) -> Column:
     """``'2020-01-02 00:00:00-03:00'`` -> ``2020-01-02 00:00:00`` (zone dropped).
 
     A direct cast to ``TIMESTAMP_NTZ`` ignores the offset and keeps the wall
-    clock; unparsable text gives null.  The ``yyyy-MM-dd HH:mm:ss`` prefix is
-    parsed first because it skips offset handling (about twice as fast);
-    the full cast covers any other layout.
+    clock, fractions of a second included; unparsable text gives null.
     """
-    return F.coalesce(F.substring(text, 1, 19).try_cast("timestamp_ntz"), text.try_cast("timestamp_ntz"))
+    return text.try_cast("timestamp_ntz")
 
 
 def offset_minutes(text: Column) -> Column:

@@ -11,6 +11,7 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import zlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from tidemark.operators import aggregates, audit, quality, reporting
 from tidemark.operators.filters import drop_null_observations as _drop_nulls
 from tidemark.operators.filters import history_window
 from tidemark.operators.filters import valid_prices
-from tidemark.operators.joins import enrich_with_dimension, measured_broadcast
+from tidemark.operators.joins import enrich_with_dimension
 from tidemark.operators.timeseries import forward_fill as _fill
 from tidemark.operators.dedup import keep_one_per_key
 from tidemark.operators.timeseries import moving_average, pivot_series, previous_ratio, running_count, running_peak
@@ -35,7 +36,8 @@ from tidemark.plans import incremental, models, refresh
 from tidemark.plans.bronze import DEFAULT_START_DATE, primary_bronze_rows, source_decisions
 from tidemark.plans.models import Pipeline
 from tidemark.plans.rules import ACCEPTED_SERIES, RULES
-from tidemark.plans.storage import Warehouse, is_empty
+from tidemark.plans.silver_views import STG_MACRO_INDICATORS, STG_MARKET_PRICES
+from tidemark.plans.storage import Warehouse, is_empty, stream_root
 from tidemark.schemas import PRICE_COLUMNS
 from tidemark.sources.indicator_feed import indicator_observation_texts, parse_indicator_fetches
 from tidemark.sources.fetches import latest_fetch_per_key
@@ -106,7 +108,7 @@ def ticker_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze price rows of tickers listed in the company dimension."""
     p = _pipeline(spark, tables_dir)
     listed = p.landing.ticker_catalog.select("ticker").distinct()
-    return p.bronze_prices.join(measured_broadcast(listed), "ticker", "left_semi").select(*PRICE_COLUMNS)
+    return p.bronze_prices.join(listed, "ticker", "left_semi").select(*PRICE_COLUMNS)
 
 
 def bronze_macro_load(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
@@ -118,11 +120,9 @@ def bronze_macro_load(spark: SparkSession, tables_dir: str, start_date: str = DE
     p = _pipeline(spark, tables_dir, start_date)
     wh = Warehouse(spark)
     load = p.bronze_macro_load
-    rejected = wh.write_table(load.rejected, "ops", "macro_quarantine")
-    catalogued = p.landing.indicator_catalog.select("series").distinct()
-    accepted = catalogued.join(rejected.select(F.col("source_key").alias("series")), "series", "left_anti")
-    if is_empty(accepted):
+    if is_empty(load.accepted):
         raise refresh.EmptyBronzeError("refusing to replace bronze macro: no series accepted")
+    wh.write_table(load.rejected, "ops", "macro_quarantine")
     return refresh.write_bronze_macro(wh, load.rows)
 
 
@@ -233,17 +233,15 @@ def dedup_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stg_macro_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver macro, registered as the session view ``stg_macro_indicators``."""
-    df = _pipeline(spark, tables_dir).stg_macro_indicators
-    df.createOrReplaceTempView("stg_macro_indicators")
-    return df
+    """Silver macro, published as the view ``silver.stg_macro_indicators`` over bronze written for it."""
+    bronze_macro_load(spark, tables_dir)
+    return Warehouse(spark).publish_view("silver", "stg_macro_indicators", STG_MACRO_INDICATORS)
 
 
 def stg_market_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver prices, registered as the session view ``stg_market_prices``."""
-    df = _pipeline(spark, tables_dir).stg_market_prices
-    df.createOrReplaceTempView("stg_market_prices")
-    return df
+    """Silver prices, published as the view ``silver.stg_market_prices`` over bronze written for it."""
+    bronze_prices_load(spark, tables_dir)
+    return Warehouse(spark).publish_view("silver", "stg_market_prices", STG_MARKET_PRICES)
 
 
 # ================================================================== gold
@@ -356,10 +354,8 @@ def macro_wide_all_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = [r["series"] for r in entries]
     monthly = {r["series"] for r in entries if r["frequency"] == "monthly"}
     pivoted = pivot_series(p.stg_macro_indicators, names)
-    cols = [
-        _fill(s).alias(f"{s}_last_known") if s in monthly else F.col(s)
-        for s in names
-    ]
+    quoted = {s: "`" + s.replace("`", "``") + "`" for s in names}
+    cols = [_fill(quoted[s]).alias(f"{s}_last_known") if s in monthly else F.col(quoted[s]) for s in names]
     return pivoted.select("date", *cols)
 
 
@@ -381,8 +377,7 @@ def ticker_macro_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, correlation of daily return with the FX change on shared dates."""
     p = _pipeline(spark, tables_dir)
     fx = models.fx_change(p.gold_macro_wide).select("date", "usd_brl_change")
-    # One row per macro date: bounded by the calendar, measured before broadcasting.
-    paired = p.gold_market_daily.select("ticker", "date", "daily_return").join(measured_broadcast(fx), "date", "left")
+    paired = p.gold_market_daily.select("ticker", "date", "daily_return").join(fx, "date", "left")
     return aggregates.keyed_correlation(paired, "ticker", "daily_return", "usd_brl_change", "n_pairs", "corr_usd_brl")
 
 
@@ -460,12 +455,11 @@ def _checked_relations(p: Pipeline) -> dict[str, DataFrame]:
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and failure count of the 21 declared rules over bronze, silver and gold.
 
-    All six relations come from one pipeline, so the rule aggregates form one
-    plan in which Spark reuses the shared bronze exchanges.  For a pipeline
-    whose bronze is read by several separate jobs, see
-    :meth:`Pipeline.materialize_bronze`.
+    Bronze is written once to the checkpoint folder and every rule reads that,
+    so the landing tables are scanned no more often than by a bronze load.
     """
-    return quality.evaluate_rules(_checked_relations(_pipeline(spark, tables_dir)), RULES)
+    pipeline = _pipeline(spark, tables_dir).materialize_bronze(Warehouse(spark))
+    return quality.evaluate_rules(_checked_relations(pipeline), RULES)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -626,15 +620,19 @@ def scalar_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ============================================================== streaming
 
 
-def _stream_space(spark: SparkSession, purpose: str) -> tuple[Warehouse, str]:
-    """A fresh warehouse root and checkpoint location for one streaming run."""
-    root = Warehouse(spark).scratch_location(purpose)
+def _stream_space(spark: SparkSession, purpose: str, tables_dir: str, start_date: str = "") -> tuple[Warehouse, str]:
+    """The tables and progress of a stream: one lasting place for each job, landing folder and start date.
+
+    A job that is called again goes on where it stopped.
+    """
+    place = zlib.crc32(f"{tables_dir.rstrip('/')}|{start_date}".encode())
+    root = f"{stream_root(spark)}/{purpose}-{place:08x}"
     return Warehouse(spark, root), f"{root}/_checkpoint"
 
 
 def stream_primary_bars_bronze(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
     """Drain the primary-bar stream into bronze and return the maintained table."""
-    wh, ckpt = _stream_space(spark, "stream-primary-bronze")
+    wh, ckpt = _stream_space(spark, "stream-primary-bronze", tables_dir, start_date)
     return streaming.run_primary_bars_bronze(Landing(spark, tables_dir), wh, ckpt, start_date)
 
 
@@ -642,23 +640,23 @@ def stream_indicator_payloads_bronze(
     spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE
 ) -> DataFrame:
     """Drain the indicator-fetch stream into bronze macro and return it."""
-    wh, ckpt = _stream_space(spark, "stream-macro-bronze")
+    wh, ckpt = _stream_space(spark, "stream-macro-bronze", tables_dir, start_date)
     return streaming.run_indicator_payloads_bronze(Landing(spark, tables_dir), wh, ckpt, start_date)
 
 
 def stream_gold_market_daily(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
     """Drain the primary-bar stream into gold market rows and return them."""
-    wh, ckpt = _stream_space(spark, "stream-gold-market")
+    wh, ckpt = _stream_space(spark, "stream-gold-market", tables_dir, start_date)
     return streaming.run_gold_market_daily(Landing(spark, tables_dir), wh, ckpt, start_date)
 
 
 def stream_latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the primary-bar stream into the per-ticker latest bar and return it."""
-    wh, ckpt = _stream_space(spark, "stream-latest-close")
+    wh, ckpt = _stream_space(spark, "stream-latest-close", tables_dir)
     return streaming.run_latest_close(Landing(spark, tables_dir), wh, ckpt)
 
 
 def stream_invalid_close_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the primary-bar stream into per-ticker invalid-close counts and return them."""
-    wh, ckpt = _stream_space(spark, "stream-invalid-close")
+    wh, ckpt = _stream_space(spark, "stream-invalid-close", tables_dir)
     return streaming.run_invalid_close_counts(Landing(spark, tables_dir), wh, ckpt)

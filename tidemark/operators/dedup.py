@@ -8,10 +8,9 @@ Two flavours:
   is not used because its survivor is not reproducible.
 * :func:`keep_latest_rows` keeps *every* row carrying the greatest value of
   an ordering column within its key (repeats included), as landing-time
-  selection needs.  It is built as a partial aggregate plus a semi join on
-  ``(key, order)``, so a key with a very large number of rows (intraday
-  snapshots of one index fund, say) is spread across tasks by the order
-  value instead of landing in one task.
+  selection needs.  It is a rank limited to 1, which Spark applies to each
+  task's rows before the shuffle: a key with very many rows (intraday
+  snapshots of one index fund, say) sends only its newest on.
 """
 
 from __future__ import annotations
@@ -45,7 +44,7 @@ def keep_one_per_key(
 
 
 def keep_latest_rows(df: DataFrame, keys: Sequence[str], order: str = "landed_at") -> DataFrame:
-    """All rows whose ``order`` equals the greatest ``order`` of their key."""
-    keys = list(keys)
-    latest = df.groupBy(*keys).agg(F.max(order).alias(order))
-    return df.join(latest, [*keys, order], "left_semi")
+    """All rows whose ``order`` equals the greatest ``order`` of their key; rows without one are left out."""
+    newest = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    ranked = df.where(F.col(order).isNotNull()).withColumn("_rank", F.rank().over(newest))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")

@@ -1,4 +1,4 @@
-"""Joins: dimension enrichment, date alignment, source failover, latest-date rows."""
+"""Joins: dimension enrichment, date alignment, latest-date rows."""
 
 from __future__ import annotations
 
@@ -70,12 +70,3 @@ def rows_at_latest(df: DataFrame, order: str = "date") -> DataFrame:
     latest = df.agg(F.max(order).alias(order))
     return df.join(F.broadcast(latest), order, "left_semi")
 
-
-def failover_union(primary: DataFrame, fallback: DataFrame, key: str = "ticker") -> DataFrame:
-    """Primary rows, plus fallback rows for keys the primary does not have.
-
-    Sources never mix within a key.  The anti join runs against the distinct
-    primary keys, a partial aggregate that is small next to the rows.
-    """
-    primary_keys = primary.select(key).distinct()
-    return primary.unionByName(fallback.join(primary_keys, key, "left_anti"))

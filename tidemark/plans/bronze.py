@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.dedup import keep_latest_rows
 from tidemark.operators.filters import history_window
 from tidemark.schemas import MACRO_COLUMNS, PRICE_COLUMNS
 from tidemark.sources.fetches import latest_fetch_per_key
@@ -31,10 +32,11 @@ REJECTED_COLUMNS = ["feed", "source_key", "landed_at", "reason"]
 
 @dataclass
 class BronzeLoad:
-    """Rows to publish and the fetches that were consulted and rejected."""
+    """Rows to publish and the fetches that were consulted: rejected and (macro only) accepted."""
 
     rows: DataFrame
     rejected: DataFrame
+    accepted: DataFrame | None = None
 
 
 # ------------------------------------------------------------------ macro
@@ -58,44 +60,33 @@ def load_bronze_macro(fetches: DataFrame, catalog: DataFrame, start_date: str =
     latest = latest_catalogued_fetches(fetches, catalog)
     rows = parse_indicator_fetches(latest, keep=["series"])
     rows = history_window(rows, start_date).select(*MACRO_COLUMNS)
-    rejected = (
-        judge_indicator_fetches(latest)
-        .where(F.col("reason").isNotNull())
-        .select(F.lit("indicator").alias("feed"), F.col("series").alias("source_key"), "landed_at", "reason")
+    judged = judge_indicator_fetches(latest)
+    rejected = judged.where(F.col("reason").isNotNull()).select(
+        F.lit("indicator").alias("feed"), F.col("series").alias("source_key"), "landed_at", "reason"
     )
-    return BronzeLoad(rows, rejected)
+    return BronzeLoad(rows, rejected, judged.where(F.col("reason").isNull()).select("series", "landed_at"))
 
 
 # ----------------------------------------------------------------- prices
 
 
-def _latest_landings(bars: DataFrame, start_date: str) -> tuple[DataFrame, DataFrame]:
-    normalized = history_window(normalize_primary_bars(bars, keep_landed_at=True), start_date)
-    latest = normalized.groupBy("ticker", "date").agg(F.max("landed_at").alias("landed_at"))
-    return normalized, latest
-
-
 def primary_bronze_rows(bars: DataFrame, start_date: str = DEFAULT_START_DATE, keep_landed_at: bool = False) -> DataFrame:
     """Primary part of bronze prices: newest landing per ``(ticker, date)``, repeats kept.
 
-    A partial aggregate finds each bar's newest landing time and a semi join
-    on ``(ticker, date, landed_at)`` keeps its rows (see
-    :func:`tidemark.operators.dedup.keep_latest_rows`).
+    The bars are scanned once; see :func:`tidemark.operators.dedup.keep_latest_rows`.
     """
-    normalized, latest = _latest_landings(bars, start_date)
-    kept = normalized.join(latest, ["ticker", "date", "landed_at"], "left_semi")
+    normalized = history_window(normalize_primary_bars(bars, keep_landed_at=True), start_date)
+    kept = keep_latest_rows(normalized, ["ticker", "date"])
     return kept if keep_landed_at else kept.drop("landed_at")
 
 
 def primary_tickers(bars: DataFrame, start_date: str = DEFAULT_START_DATE) -> DataFrame:
     """Tickers with a primary bar dated on or after ``start_date``, whatever its prices.
 
-    Landing selection never removes a ticker, so the tickers are read off the
-    per-bar newest-landing aggregate, which the bronze rows compute anyway
-    (Spark reuses that exchange instead of scanning the bars again).
+    Landing selection never removes a ticker, so only the ticker and date
+    columns are read.
     """
-    _, latest = _latest_landings(bars, start_date)
-    return latest.select("ticker").distinct()
+    return history_window(normalize_primary_bars(bars), start_date).select("ticker").distinct()
 
 
 def fallback_candidates(fallback_fetches: DataFrame, primary_keys: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ steer the run; data never is.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -31,8 +33,11 @@ from tidemark.schemas import (
     GOLD_MARKET_COLUMNS,
     MACRO_COLUMNS,
     PRICE_COLUMNS,
+    RUN_RESULTS,
 )
 
+BRONZE = ("macro_indicators", "market_prices")
+
 
 class EmptyBronzeError(RuntimeError):
     """Raised when a bronze input would replace a table with nothing."""
@@ -171,70 +176,74 @@ REFRESH_SCHEMA = T.StructType(
 def full_refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str = "stop") -> DataFrame:
     """Rebuild bronze, the dimension, silver and gold in order, checking each relation.
 
-    Rule outcomes of the run are written to ``ops.node_results``.  Rerunning
+    The outcome of every seed, model and rule is written to
+    ``ops.node_results`` in the layout that run summaries read.  Rerunning
     after a stop rebuilds every relation from the landing zone, so the final
     state never depends on the stopped run.
     """
     if on_failure not in ("stop", "continue"):
         raise ValueError("on_failure must be 'stop' or 'continue'")
     spark = warehouse.spark
+    run_id = int(time.time() * 1000)
     failed: set[str] = set()
     outcome: list[tuple[str, str, int | None]] = []
-    checks: list[DataFrame] = []
+    nodes: list[tuple] = []
     built: dict[str, DataFrame] = {}
 
-    def blocked(relation: str) -> bool:
-        return on_failure == "stop" and any(dep in failed for dep in DEPENDS_ON[relation])
+    def node(kind: str, name: str, status: str, seconds: float, failures: int | None = None) -> None:
+        nodes.append((run_id, f"{kind}.{name}", status, seconds, datetime.now(timezone.utc), failures, None))
 
-    def record(relation: str, df: DataFrame | None) -> None:
-        if df is None:
+    def record(relation: str, build: Callable[[], DataFrame]) -> None:
+        """Build a relation unless a rule failed on one that it needs, then check it."""
+        kind = {"ticker_metadata": "seed"}.get(relation, "operation" if relation in BRONZE else "model")
+        began = time.monotonic()
+        missing = any(dep in DEPENDS_ON and dep not in built for dep in DEPENDS_ON[relation])
+        if missing or on_failure == "stop" and any(dep in failed for dep in DEPENDS_ON[relation]):
             outcome.append((relation, "skipped", None))
+            node(kind, relation, "skipped", 0.0)
+            for rule in rules_for(relation):
+                node("test", rule.rule_id, "skipped", 0.0)
             return
-        built[relation] = df
-        outcome.append((relation, "built", df.count()))
+        built[relation] = build()
+        outcome.append((relation, "built", built[relation].count()))
+        node(kind, relation, "success", time.monotonic() - began)
         rules = rules_for(relation)
         if rules:
-            result = evaluate_rules({relation: df}, rules)
+            began = time.monotonic()
             # Tiny: one row per rule, used to steer the run.
-            rows = result.collect()
-            checks.append(spark.createDataFrame(rows, schema=result.schema))
-            if any(r["status"] == "fail" for r in rows):
+            rows = evaluate_rules({relation: built[relation]}, rules).collect()
+            for row in rows:
+                node("test", row["rule_id"], row["status"], (time.monotonic() - began) / len(rows), row["failures"])
+            if any(row["status"] == "fail" for row in rows):
                 failed.add(relation)
 
+    def silver(name: str, statement: str) -> DataFrame:
+        # A view's count, its rules and gold all read it, so it is kept while they share it.
+        return warehouse.publish_view("silver", name, statement).persist(StorageLevel.MEMORY_AND_DISK)
+
     bronze_refresh(pipeline, warehouse)
-    macro = warehouse.read("bronze", "macro_indicators").select(*MACRO_COLUMNS)
-    prices = warehouse.read("bronze", "market_prices", drop=["year"]).select(*PRICE_COLUMNS)
-    record("macro_indicators", macro)
-    record("market_prices", prices)
-    record("ticker_metadata", ticker_seed_load(pipeline, warehouse))
-    # Silver is a view; its count, its rules and gold all read it, so it is
-    # kept in memory (spilling to disk) only while they share it.
-    silver = {name: view.persist(StorageLevel.MEMORY_AND_DISK) for name, view in publish_silver(warehouse).items()}
-    for rel in ("stg_macro_indicators", "stg_market_prices"):
-        record(rel, None if blocked(rel) else silver[rel])
-    record(
-        "gold_macro_wide",
-        None if blocked("gold_macro_wide") else build_gold_macro_wide(warehouse, silver["stg_macro_indicators"]),
-    )
-    record(
-        "gold_market_daily",
-        None
-        if blocked("gold_market_daily")
-        else build_gold_market_daily(warehouse, _clustered(silver["stg_market_prices"]), built["ticker_metadata"]),
-    )
-    for view in silver.values():
-        view.unpersist()
-    corr_ok = not blocked("gold_macro_market_correlation") and {"gold_macro_wide", "gold_market_daily"} <= set(built)
+    record("macro_indicators", lambda: warehouse.read("bronze", "macro_indicators").select(*MACRO_COLUMNS))
+    record("market_prices", lambda: warehouse.read("bronze", "market_prices", drop=["year"]).select(*PRICE_COLUMNS))
+    record("ticker_metadata", lambda: ticker_seed_load(pipeline, warehouse))
+    try:
+        record("stg_macro_indicators", lambda: silver("stg_macro_indicators", STG_MACRO_INDICATORS))
+        record("stg_market_prices", lambda: silver("stg_market_prices", STG_MARKET_PRICES))
+        record("gold_macro_wide", lambda: build_gold_macro_wide(warehouse, built["stg_macro_indicators"]))
+        record(
+            "gold_market_daily",
+            lambda: build_gold_market_daily(
+                warehouse, _clustered(built["stg_market_prices"]), built["ticker_metadata"]
+            ),
+        )
+    finally:
+        for name in ("stg_macro_indicators", "stg_market_prices"):
+            if name in built:
+                built[name].unpersist()
     record(
         "gold_macro_market_correlation",
-        build_correlation(warehouse, built["gold_market_daily"], built["gold_macro_wide"]) if corr_ok else None,
+        lambda: build_correlation(warehouse, built["gold_market_daily"], built["gold_macro_wide"]),
     )
-    if checks:
-        results = checks[0]
-        for c in checks[1:]:
-            results = results.unionByName(c)
-        completed = datetime.now(timezone.utc).replace(tzinfo=None)
-        warehouse.write_table(results.withColumn("completed_at", F.lit(completed)), "ops", "node_results")
+    warehouse.write_table(spark.createDataFrame(nodes, schema=RUN_RESULTS), "ops", "node_results")
     return spark.createDataFrame(outcome, schema=REFRESH_SCHEMA)
 
 
@@ -262,7 +271,7 @@ def report_build(pipeline: Pipeline, warehouse: Warehouse, ticker: str | None =
     }
     rows = []
     for name, df in datasets.items():
-        written = warehouse.write_table(df.coalesce(1), "report", name)
+        written = warehouse.write_table(df, "report", name)
         rows.append((name, written.count(), warehouse.location("report", name)))
     schema = "dataset string, row_count bigint, location string"
     return warehouse.spark.createDataFrame(rows, schema=schema)
@@ -274,10 +283,6 @@ def _largest_ticker(daily: DataFrame) -> str:
     return best[0]["ticker"] if best else ""
 
 
-def run_time_now() -> datetime:
-    return datetime.now(timezone.utc)
-
-
 __all__ = [
     "EmptyBronzeError",
     "bronze_refresh",

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "ops", "report")
 
@@ -36,11 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     root = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
 
+def stream_root(spark: SparkSession) -> str:
+    """The lasting folder for streams' tables and progress, the same in every session."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{shared.rstrip('/')}/streams"
+
+
 class Warehouse:
     """Named, layered tables under one root folder."""
 
@@ -63,11 +72,15 @@ class Warehouse:
         kind = self.spark.catalog.getTable(f"{layer}.{name}").tableType
         self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} `{layer}`.`{name}`")
 
-    def _register(self, layer: str, name: str, partition_by: Sequence[str] | None) -> None:
+    def _register(self, layer: str, name: str, partition_by: Sequence[str] | None, schema: StructType) -> None:
+        """The schema is declared, as an empty partitioned table has no file to read it from."""
         self.ensure_layer(layer)
         self._unregister(layer, name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{self.location(layer, name)}'"
+            f"CREATE TABLE `{layer}`.`{name}` ({columns}) USING parquet {partitions}"
+            f" LOCATION '{self.location(layer, name)}'"
         )
         if partition_by:
             # Partition folders are only visible to catalog readers once registered.
@@ -91,7 +104,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self.spark.catalog.refreshByPath(path)
-        self._register(layer, name, partition_by)
+        self._register(layer, name, partition_by, df.schema)
         return self.read(layer, name, drop=partition_by)
 
     def merge_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
@@ -109,7 +122,7 @@ class Warehouse:
             .save(path)
         )
         self.spark.catalog.refreshByPath(path)
-        self._register(layer, name, partition_by)
+        self._register(layer, name, partition_by, df.schema)
 
     def publish_view(self, layer: str, name: str, select_sql: str) -> DataFrame:
         """Create or replace a catalog view ``layer.name`` defined by SQL."""
@@ -131,7 +144,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
     def read(self, layer: str, name: str, drop: Sequence[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.location(layer, name))
+        if self.exists(layer, name) or not self._catalogued(layer, name):
+            df = self.spark.read.parquet(self.location(layer, name))
+        else:  # written without any row
+            df = self.spark.table(f"`{layer}`.`{name}`")
         return df.drop(*drop) if drop else df
 
     # ----------------------------------------------------- materialization

@@ -28,17 +28,14 @@ class Landing:
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The same feed read as a file stream of newly landed Parquet files.
 
-        The landing folder holds several feeds side by side, so the stream
-        watches the folder and keeps only this feed's files.
+        As for :meth:`table`, the feed is one file or a folder of part files;
+        parts that arrive later are read by the next run.
         """
-        reader = (
-            self.spark.readStream.schema(schemas.LANDED[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "true")
-        )
+        reader = self.spark.readStream.schema(schemas.LANDED[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.root)
+        # A stream takes a plain path for a folder; as a pattern it may be a file too.
+        return reader.parquet(f"{self.root}/{{{name}.parquet}}")
 
     @property
     def indicator_catalog(self) -> DataFrame:

@@ -40,8 +40,9 @@ def normalize_primary_bars(bars: DataFrame, keep_landed_at: bool = False) -> Dat
 
 def _price_history(payload: Column) -> Column:
     document = F.from_json(payload, schemas.FALLBACK_DOCUMENT)
-    # get(..., 0) is null-safe on an empty or missing results array.
-    return F.get(document["results"], 0)["historicalDataPrice"]
+    # get(..., 0) is null-safe on an empty or missing results array.  The parser
+    # would ignore text after the closing brace, so the end is tested here.
+    return F.when(payload.rlike(r"\}\s*\z"), F.get(document["results"], 0)["historicalDataPrice"])
 
 
 def fallback_rejection(payload: Column, history: Column) -> Column:
@@ -50,10 +51,11 @@ def fallback_rejection(payload: Column, history: Column) -> Column:
     ``null`` (payload missing), ``malformed`` (not valid JSON) or
     ``no_results`` (``results[0].historicalDataPrice`` missing or empty).
     """
-    return (
-        F.when(payload.isNull(), F.lit("null"))
-        .when(F.try_parse_json(payload).isNull(), F.lit("malformed"))
-        .when(F.coalesce(F.size(history), F.lit(0)) <= 0, F.lit("no_results"))
+    # A NaN price is not strict JSON, yet such a payload loads: bars are looked for first.
+    well_formed = payload.rlike(r"\}\s*\z") & F.try_parse_json(payload).isNotNull()
+    return F.when(payload.isNull(), F.lit("null")).when(
+        F.coalesce(F.size(history), F.lit(0)) <= 0,
+        F.when(well_formed, F.lit("no_results")).otherwise(F.lit("malformed")),
     )
 
 

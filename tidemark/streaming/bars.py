@@ -81,10 +81,12 @@ def run_gold_market_daily(
         bronze = bronze.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")  # <= GOLD_BUCKETS rows
         silver = models.stg_market_prices(bronze, cluster_by_ticker=True)
         gold = models.gold_market_daily(silver, dimension).withColumn("bucket", _bucket())
+        # A row without a date for each bucket, so that one left empty is overwritten too.
+        gold = gold.unionByName(touched, allowMissingColumns=True)
         warehouse.merge_partitions(gold, *gold_table, partition_by=["bucket"])
 
     drain(landing.stream("primary_bars", max_files_per_trigger), checkpoint, batch)
-    return warehouse.read(*gold_table).select(*GOLD_MARKET_COLUMNS)
+    return warehouse.read(*gold_table).where(F.col("date").isNotNull()).select(*GOLD_MARKET_COLUMNS)
 
 
 def run_latest_close(
