@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark import jobs
 from tidemark.functions.dates import wall_clock_from_offset_text
 from tidemark.functions.numbers import lenient_number
-from tidemark.operators.reporting import run_summary
+from tidemark.operators.reporting import latest_run_id, run_summary
 from tidemark.plans.refresh import EmptyBronzeError
 from tidemark.sources.indicator_feed import judge_indicator_fetches
 from tidemark.sources.price_feeds import judge_fallback_fetches
@@ -83,7 +83,8 @@ def test_price_upsert_works_for_any_cutoff(spark, sf0001, cutoff):
 
 def test_full_refresh_records_nodes_for_the_run_summary(spark, odd):
     jobs.full_refresh(spark, odd, on_failure="continue")
-    nodes = spark.table("ops.node_results")
+    every_run = spark.table("ops.node_results")
+    nodes = every_run.join(latest_run_id(every_run), "run_id", "left_semi")
     assert nodes.where("unique_id LIKE 'seed.%'").count() == 1
     summary = run_summary(nodes).first()
     assert (summary["models_total"], summary["models_succeeded"], summary["tests_total"]) == (5, 5, 21)

@@ -494,3 +494,72 @@ f AS (SELECT ticker, CAST(date AS DATE) AS day, min(close) AS fallback_close FRO
       WHERE close > 0 AND date >= TIMESTAMP '2019-01-01' GROUP BY ticker, day)
 SELECT ticker, day, primary_close, fallback_close, fallback_close / primary_close - 1 AS relative_difference
 FROM p JOIN f USING (ticker, day)"""
+
+BY_JOB["build_incidents"] = """WITH outcomes AS (
+  SELECT unique_id, run_id, run_time, bool_and(status IN ('pass', 'success')) AS good
+  FROM run_results JOIN (SELECT run_id, max(completed_at) AS run_time FROM run_results GROUP BY run_id) USING (run_id)
+  WHERE run_time IS NOT NULL AND status <> 'skipped' GROUP BY ALL)
+SELECT unique_id, arg_min(run_id, (run_time, run_id)), arg_max(run_id, (run_time, run_id)), count(*), min(run_time), next_good
+FROM (SELECT f.*, (SELECT min(g.run_time) FROM outcomes g WHERE g.good AND g.unique_id = f.unique_id
+                   AND (g.run_time, g.run_id) > (f.run_time, f.run_id)) AS next_good FROM outcomes f WHERE NOT good)
+GROUP BY unique_id, next_good"""
+
+BY_JOB["monthly_real_returns"] = f"""WITH {ALL_GOLD},
+closes AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(close, date) AS last_close
+           FROM gold_market GROUP BY ALL),
+rates AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+  product(1 + value / 100) FILTER (WHERE series = 'selic_daily') - 1 AS selic_return,
+  product(1 + value / 100) FILTER (WHERE series = 'ipca_monthly') - 1 AS inflation FROM stg_macro GROUP BY ALL)
+SELECT c.ticker, c.month, c.last_close, c.last_close / b.last_close - 1 AS nominal_return, selic_return, inflation,
+  c.last_close / b.last_close / nullif(1 + selic_return, 0) - 1, c.last_close / b.last_close / nullif(1 + inflation, 0) - 1
+FROM closes c LEFT JOIN closes b ON b.ticker = c.ticker AND b.month = c.month - INTERVAL 1 MONTH
+LEFT JOIN rates r ON r.month = c.month"""
+
+BY_JOB["sma_crossover_trades"] = f"""WITH {GOLD_MARKET},
+full_rows AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n FROM gold_market)
+              WHERE n >= 30),
+marked AS (SELECT *, sma_7 > sma_30 * (1 + 1e-9) AS above FROM full_rows),
+entries AS (SELECT e.* FROM marked e JOIN marked p ON p.ticker = e.ticker AND p.n = e.n - 1 WHERE e.above AND NOT p.above),
+ends AS (SELECT e.ticker, e.n, min(x.n) AS exit_n FROM entries e JOIN marked x ON x.ticker = e.ticker AND x.n > e.n
+         AND NOT x.above GROUP BY ALL)
+SELECT e.ticker, e.date, e.close, x.date, x.close, x.n - e.n, x.close / e.close - 1
+FROM entries e LEFT JOIN ends USING (ticker, n) LEFT JOIN marked x ON x.ticker = e.ticker AND x.n = exit_n"""
+
+BY_JOB["macro_vintage_history"] = f"""WITH {PARSED_INDICATOR_FETCHES},
+f AS (SELECT series, landed_at, row_number() OVER w AS n, lead(landed_at) OVER w AS replaced_at
+      FROM (SELECT DISTINCT series, landed_at FROM parsed_fetches JOIN indicator_catalog USING (code))
+      WINDOW w AS (PARTITION BY series ORDER BY landed_at)),
+v AS (SELECT series, date, landed_at, n, replaced_at, max(value) AS value
+      FROM parsed_fetches JOIN indicator_catalog USING (code) JOIN f USING (series, landed_at)
+      WHERE value IS NOT NULL AND date >= TIMESTAMP '2019-01-01' GROUP BY ALL),
+s AS (SELECT *, coalesce(lag(n) OVER w = n - 1 AND lag(value) OVER w = value, false) AS goes_on
+      FROM v WINDOW w AS (PARTITION BY series, date ORDER BY n)),
+r AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY series, date ORDER BY n) AS run FROM s)
+SELECT series, date, any_value(value), min(landed_at), arg_max_null(replaced_at, n) FROM r GROUP BY series, date, run"""
+
+_KNOWN = "landed_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+_EARLIER_GOLD_MARKET = GOLD_MARKET.replace("  FROM primary_bars\n", f"  FROM primary_bars WHERE {_KNOWN}\n").replace(
+    "FROM fallback_payloads f WHERE", f"FROM fallback_payloads f WHERE {_KNOWN} AND"
+)
+BY_JOB["gold_restatements"] = f"""WITH a AS (WITH {GOLD_MARKET} SELECT * FROM gold_market),
+b AS (WITH {_EARLIER_GOLD_MARKET} SELECT * FROM gold_market)
+SELECT date, ticker, CASE WHEN b.close IS NULL THEN 'added' WHEN a.close IS NULL THEN 'removed' ELSE 'changed' END,
+  b.close, a.close, b.daily_return, a.daily_return
+FROM b FULL JOIN a USING (date, ticker)
+WHERE b.close IS DISTINCT FROM a.close OR b.daily_return IS DISTINCT FROM a.daily_return"""
+
+BY_JOB["missing_bars"] = f"""WITH {SILVER_PRICES},
+fb AS (SELECT ticker, CAST(make_timestamp(CAST(b.date AS BIGINT) * 1000000) AS DATE) AS day
+  FROM (SELECT ticker, unnest(try(from_json(try(json_extract(payload, '$.results[0].historicalDataPrice')),
+                                            {_BARS_TYPE}))) AS b
+        FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY landed_at DESC, payload DESC NULLS LAST) AS rn
+              FROM fallback_payloads) WHERE rn = 1)
+  WHERE b.close > 0 AND NOT isnan(b.close) AND make_timestamp(CAST(b.date AS BIGINT) * 1000000) >= TIMESTAMP '2019-01-01'),
+have AS (SELECT DISTINCT ticker, CAST(date AS DATE) AS day FROM stg_prices),
+span AS (SELECT ticker, min(day) AS a, max(day) AS z FROM have WHERE ticker IN (SELECT ticker FROM ticker_catalog) GROUP BY 1),
+gone AS (SELECT ticker, day FROM span JOIN (SELECT DISTINCT day FROM have) ON day > a AND day < z
+         EXCEPT SELECT ticker, day FROM have)
+SELECT ticker, day,
+  (ticker, day) IN (SELECT (ticker, CAST(date AS DATE)) FROM bronze_prices),
+  (lower(trim(ticker)), day) IN (SELECT (lower(trim(ticker)), day) FROM have),
+  (ticker, day) IN (SELECT (ticker, day) FROM fb) FROM gone"""

@@ -24,7 +24,7 @@ from tidemark.functions.dates import (
 )
 from tidemark.functions.numbers import lenient_number, two_decimals
 from tidemark.functions.strings import has_listed_suffix, listed_symbol
-from tidemark.operators import aggregates, audit, quality, reporting
+from tidemark.operators import aggregates, audit, history, quality, reporting, returns
 from tidemark.operators.filters import drop_null_observations as _drop_nulls
 from tidemark.operators.filters import history_window
 from tidemark.operators.filters import valid_prices
@@ -33,7 +33,13 @@ from tidemark.operators.timeseries import forward_fill as _fill
 from tidemark.operators.dedup import keep_one_per_key
 from tidemark.operators.timeseries import moving_average, pivot_series, previous_ratio, running_count, running_peak
 from tidemark.plans import incremental, models, refresh
-from tidemark.plans.bronze import DEFAULT_START_DATE, primary_bronze_rows, source_decisions
+from tidemark.plans.bronze import (
+    DEFAULT_START_DATE,
+    catalogued_fetches,
+    load_bronze_prices,
+    primary_bronze_rows,
+    source_decisions,
+)
 from tidemark.plans.models import Pipeline
 from tidemark.plans.rules import ACCEPTED_SERIES, RULES
 from tidemark.plans.silver_views import STG_MACRO_INDICATORS, STG_MARKET_PRICES
@@ -574,9 +580,77 @@ def layer_table_scan(
     return spark.table(f"`{layer}`.`{name}`").drop("year")
 
 
-def full_refresh(spark: SparkSession, tables_dir: str, on_failure: str = "stop") -> DataFrame:
+def full_refresh(
+    spark: SparkSession, tables_dir: str, on_failure: str = "stop", seed_csv: str | None = None
+) -> DataFrame:
     """Rebuild every layer in order with checks between layers."""
-    return refresh.full_refresh(_pipeline(spark, tables_dir), Warehouse(spark), on_failure)
+    return refresh.full_refresh(Pipeline(spark, tables_dir, seed_csv=seed_csv), Warehouse(spark), on_failure)
+
+
+def build_run_results(
+    spark: SparkSession, tables_dir: str, on_failure: str = "continue", seed_csv: str | None = None
+) -> DataFrame:
+    """Rebuild every layer and return the outcome of each seed, model and test.
+
+    ``seed_csv`` names the company dimension as a CSV seed with a header row.
+    The rows stay in ``ops.node_results``, which run summaries can read.
+    """
+    return refresh.build_run_results(Pipeline(spark, tables_dir, seed_csv=seed_csv), Warehouse(spark), on_failure)
+
+
+# ================================================================ history
+
+
+def gold_restatements(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Published closes and returns that data landed after ``cutoff`` added, removed or changed."""
+    p = _pipeline(spark, tables_dir)
+    known = F.col("landed_at") <= _utc_instant(cutoff)
+    landing = p.landing
+    earlier = load_bronze_prices(landing.primary_bars.where(known), landing.fallback_payloads.where(known)).rows
+    before = models.gold_market_daily(models.stg_market_prices(earlier, cluster_by_ticker=True), p.ticker_metadata)
+    return history.restatements(before, p.gold_market_daily)
+
+
+def macro_vintage_history(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
+    """Every value of each macro observation and when it was known, written to ``gold``.
+
+    The parsed fetches are written to the checkpoint folder first, so the long
+    payloads are parsed once.
+    """
+    landing, wh = Landing(spark, tables_dir), Warehouse(spark)
+    fetches = catalogued_fetches(landing.indicator_payloads, landing.indicator_catalog)
+    fetches = fetches.withColumn("fetch", F.xxhash64("payload"))
+    observations = wh.materialize(parse_indicator_fetches(fetches, keep=["series", "landed_at", "fetch"]))
+    # The start date bounds the dates shown, not which fetches count.
+    vintages = history_window(history.value_vintages(observations), start_date)
+    return wh.write_table(
+        vintages.select("series", "date", "value", "known_from", "known_to"), "gold", "macro_vintage_history"
+    )
+
+
+def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days missing inside each listed ticker's history, and whether landed data has them."""
+    p = _pipeline(spark, tables_dir)
+    bronze = Warehouse(spark).materialize(p.bronze_prices)
+    latest = latest_fetch_per_key(p.landing.fallback_payloads, ["ticker"])
+    fallback = parse_fallback_fetches(latest, p.start_date, keep=["ticker"])
+    return history.missing_bars(models.stg_market_prices(bronze), bronze, fallback, p.ticker_metadata)
+
+
+def build_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when each node of the builds has been failing, for how many runs, and when it recovered."""
+    return history.build_incidents(Landing(spark, tables_dir).run_results)
+
+
+def monthly_real_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's monthly return, in excess of the policy rate and after inflation."""
+    p = _pipeline(spark, tables_dir)
+    return returns.monthly_real_returns(p.gold_market_daily, p.stg_macro_indicators)
+
+
+def sma_crossover_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades of a rule that holds a ticker while its 7-row average is above the 30-row one."""
+    return returns.crossover_trades(_pipeline(spark, tables_dir).gold_market_daily)
 
 
 def report_build(spark: SparkSession, tables_dir: str) -> DataFrame:

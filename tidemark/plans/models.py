@@ -37,6 +37,7 @@ from tidemark.schemas import (
     PRICE_COLUMNS,
 )
 from tidemark.sources.landing import Landing
+from tidemark.sources.seed import load_seed_csv
 
 # Survivor order among rows sharing a key (ascending, nulls last).
 MACRO_TIE_BREAK = ["value"]
@@ -159,8 +160,16 @@ class Pipeline:
     Nothing is computed until an action or a write.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, start_date: str = DEFAULT_START_DATE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        start_date: str = DEFAULT_START_DATE,
+        seed_csv: str | None = None,
+    ):
+        """``seed_csv`` names a CSV seed to take the company dimension from, instead of the landing folder."""
         self.spark = spark
+        self.seed_csv = seed_csv
         self.landing = Landing(spark, landing_dir)
         self.start_date = start_date
 
@@ -195,7 +204,8 @@ class Pipeline:
 
     @cached_property
     def ticker_metadata(self) -> DataFrame:
-        return ticker_dimension(self.landing.ticker_catalog)
+        seed = load_seed_csv(self.spark, self.seed_csv) if self.seed_csv else self.landing.ticker_catalog
+        return ticker_dimension(seed)
 
     # silver
     @cached_property

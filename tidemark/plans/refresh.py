@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -173,13 +174,38 @@ REFRESH_SCHEMA = T.StructType(
 )
 
 
+@dataclass
+class RefreshRun:
+    """What one full refresh did: its id, the relations and the first error of a build."""
+
+    run_id: int
+    relations: DataFrame
+    error: Exception | None
+
+
 def full_refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str = "stop") -> DataFrame:
     """Rebuild bronze, the dimension, silver and gold in order, checking each relation.
 
-    The outcome of every seed, model and rule is written to
-    ``ops.node_results`` in the layout that run summaries read.  Rerunning
-    after a stop rebuilds every relation from the landing zone, so the final
-    state never depends on the stopped run.
+    Rerunning after a stop rebuilds every relation from the landing zone, so
+    the final state never depends on the stopped run.  A build that fails
+    raises once the run is recorded.
+    """
+    run = _refresh(pipeline, warehouse, on_failure)
+    if run.error is not None:
+        raise run.error
+    return run.relations
+
+
+def build_run_results(pipeline: Pipeline, warehouse: Warehouse, on_failure: str = "continue") -> DataFrame:
+    """Run a full refresh and return the recorded outcome of its seed, models and tests."""
+    run = _refresh(pipeline, warehouse, on_failure)
+    return warehouse.read("ops", "node_results").where(F.col("run_id") == run.run_id)
+
+
+def _refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str) -> RefreshRun:
+    """Build and check every relation, and add the outcomes to ``ops.node_results``.
+
+    That table has the layout that run summaries read, and keeps all runs.
     """
     if on_failure not in ("stop", "continue"):
         raise ValueError("on_failure must be 'stop' or 'continue'")
@@ -189,23 +215,37 @@ def full_refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str = "st
     outcome: list[tuple[str, str, int | None]] = []
     nodes: list[tuple] = []
     built: dict[str, DataFrame] = {}
+    errors: list[Exception] = []
 
-    def node(kind: str, name: str, status: str, seconds: float, failures: int | None = None) -> None:
-        nodes.append((run_id, f"{kind}.{name}", status, seconds, datetime.now(timezone.utc), failures, None))
+    def node(
+        kind: str, name: str, status: str, seconds: float, failures: int | None = None, message: str | None = None
+    ) -> None:
+        if name not in BRONZE:  # the loads that the models start from are no nodes
+            nodes.append((run_id, f"{kind}.{name}", status, seconds, datetime.now(timezone.utc), failures, message))
+
+    def leave_out(kind: str, relation: str, status: str, seconds: float = 0.0, message: str | None = None) -> None:
+        outcome.append((relation, status, None))
+        node(kind, relation, status, seconds, message=message)
+        for rule in rules_for(relation):
+            node("test", rule.rule_id, "skipped", 0.0)
 
     def record(relation: str, build: Callable[[], DataFrame]) -> None:
         """Build a relation unless a rule failed on one that it needs, then check it."""
-        kind = {"ticker_metadata": "seed"}.get(relation, "operation" if relation in BRONZE else "model")
+        kind = "seed" if relation == "ticker_metadata" else "model"
         began = time.monotonic()
         missing = any(dep in DEPENDS_ON and dep not in built for dep in DEPENDS_ON[relation])
         if missing or on_failure == "stop" and any(dep in failed for dep in DEPENDS_ON[relation]):
-            outcome.append((relation, "skipped", None))
-            node(kind, relation, "skipped", 0.0)
-            for rule in rules_for(relation):
-                node("test", rule.rule_id, "skipped", 0.0)
+            leave_out(kind, relation, "skipped")
+            return
+        try:
+            table = build()
+            rows_built = table.count()
+        except Exception as error:  # recorded here, raised by full_refresh at the end of the run
+            errors.append(error)
+            leave_out(kind, relation, "error", time.monotonic() - began, str(error))
             return
-        built[relation] = build()
-        outcome.append((relation, "built", built[relation].count()))
+        built[relation] = table
+        outcome.append((relation, "built", rows_built))
         node(kind, relation, "success", time.monotonic() - began)
         rules = rules_for(relation)
         if rules:
@@ -243,8 +283,8 @@ def full_refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str = "st
         "gold_macro_market_correlation",
         lambda: build_correlation(warehouse, built["gold_market_daily"], built["gold_macro_wide"]),
     )
-    warehouse.write_table(spark.createDataFrame(nodes, schema=RUN_RESULTS), "ops", "node_results")
-    return spark.createDataFrame(outcome, schema=REFRESH_SCHEMA)
+    warehouse.append_table(spark.createDataFrame(nodes, schema=RUN_RESULTS).coalesce(1), "ops", "node_results")
+    return RefreshRun(run_id, spark.createDataFrame(outcome, schema=REFRESH_SCHEMA), errors[0] if errors else None)
 
 
 # ------------------------------------------------------------------ report

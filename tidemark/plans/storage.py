@@ -107,6 +107,14 @@ class Warehouse:
         self._register(layer, name, partition_by, df.schema)
         return self.read(layer, name, drop=partition_by)
 
+    def append_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Add rows to an unpartitioned table, made if missing, and return the table as read back."""
+        path = self.location(layer, name)
+        df.write.mode("append").parquet(path)
+        self.spark.catalog.refreshByPath(path)
+        self._register(layer, name, None, df.schema)
+        return self.read(layer, name)
+
     def merge_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> None:
         """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
 
