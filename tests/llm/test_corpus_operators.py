@@ -61,7 +61,7 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(docs, ranks):
         expected.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), digest))
     short = docs.where("length(text) < 5000 OR text IS NULL")
     kept = [e for e, row in zip(expected, odd_rows()) if len(row[1] or "") < 5000]
-    same(map(tuple, byte_pairs.decode_digests(byte_pairs.encode_documents(short, ranks, table_size=20), ranks).collect()), kept)
+    same(map(tuple, byte_pairs.digest_documents(short, ranks, table_size=20).collect()), kept)
 
 
 def test_nearest_vectors_match_brute_force(spark):

@@ -23,6 +23,7 @@ import json
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 import xxhash
@@ -128,12 +129,8 @@ def _frequent_words(docs: DataFrame, ranks: dict[bytes, int], table_size: int) -
     return {row.word: np.array(row.ids, "<u4").tobytes() for row in found.toLocalIterator()}
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int = 500_000) -> DataFrame:
-    """The ids of every text: ``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit integers).
-
-    A null text counts as empty and has no ids.  Rows with the same
-    ``doc_id`` are encoded one by one; other columns are left out.
-    """
+def _encode_parts(docs: DataFrame, ranks: dict[bytes, int], table_size: int) -> DataFrame:
+    """Each text's ids with gaps for chunks that the table lacks (``known``), and those chunks' ids (``codes``)."""
     table = docs.sparkSession.sparkContext.broadcast(_frequent_words(docs, ranks, table_size))
 
     def look_up():
@@ -159,24 +156,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int =
 
         return of_batch
 
-    def fill():
-        def of_batch(batch):
-            out = []
-            for known, codes in zip(batch.column("known").to_pylist(), batch.column("codes").to_pylist()):
-                ids = np.frombuffer(known, "<u4")
-                gaps = np.flatnonzero(ids == 0xFFFFFFFF)
-                parts = np.split(ids, gaps)
-                for i, code in enumerate(codes):
-                    parts[i + 1] = np.concatenate([np.array(code, "<u4"), parts[i + 1][1:]])
-                out.append(np.concatenate(parts).astype("<u4").tobytes())
-            return {"doc_id": batch.column("doc_id"), "ids": out}
-
-        return of_batch
-
     looked_up = map_batches(
         docs.select("doc_id", "text"), "doc_id long, known binary, pending array<string>", look_up
     )
-    encoded = looked_up.select(
+    return looked_up.select(
         "doc_id",
         "known",
         _let(
@@ -191,19 +174,48 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int =
             ),
         ).alias("codes"),
     )
-    return map_batches(encoded, "doc_id long, ids binary", fill)
 
 
-def decode_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Digests of the ids and of the bytes they decode to, by putting their binary pieces together."""
+def _whole_ids(batch: pa.RecordBatch) -> list[bytes]:
+    """The ids of every text of a batch, gaps filled."""
+    out = []
+    for known, codes in zip(batch.column("known").to_pylist(), batch.column("codes").to_pylist()):
+        ids = np.frombuffer(known, "<u4")
+        parts = np.split(ids, np.flatnonzero(ids == 0xFFFFFFFF))
+        for i, code in enumerate(codes):
+            parts[i + 1] = np.concatenate([np.array(code, "<u4"), parts[i + 1][1:]])
+        out.append(np.concatenate(parts).astype("<u4").tobytes())
+    return out
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int = 500_000) -> DataFrame:
+    """The ids of every text: ``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit integers).
+
+    A null text counts as empty and has no ids.  Rows with the same
+    ``doc_id`` are encoded one by one; other columns are left out.
+    """
+
+    def fill():
+        return lambda batch: {"doc_id": batch.column("doc_id"), "ids": _whole_ids(batch)}
+
+    return map_batches(_encode_parts(docs, ranks, table_size), "doc_id long, ids binary", fill)
+
+
+def digest_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int = 500_000) -> DataFrame:
+    """Encode every text, decode its ids by putting their binary pieces together, and digest both.
+
+    The ids are as :func:`encode_documents` gives them.  They are filled in,
+    decoded and digested in one Python step, so a task holds two Python
+    processes and not three.
+    """
     pieces = [b""] * (max(ranks.values(), default=-1) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
 
-    def decode():
+    def digest():
         def of_batch(batch):
-            ids = batch.column("ids").to_pylist()
-            texts = [b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids]
+            ids = _whole_ids(batch)
+            texts = (b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids)
             return {
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": [len(x) // 4 for x in ids],
@@ -213,4 +225,5 @@ def decode_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
         return of_batch
 
-    return map_batches(encoded, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", decode)
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_batches(_encode_parts(docs, ranks, table_size), schema, digest)

@@ -47,7 +47,7 @@ def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return byte_pairs.decode_digests(byte_pairs.encode_documents(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return byte_pairs.digest_documents(read_table(spark, tables_dir, "documents"), ranks)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
