@@ -104,3 +104,17 @@ def test_texts_are_read_whole(spark):
     bars = '{"results":[{"historicalDataPrice":[{"date":1577966400,"close":NaN}]}]}'
     prices = spark.createDataFrame([(bars,), (bars + "x",), ('{"results":[]}',)], "payload string")
     assert [r.reason for r in judge_fallback_fetches(prices).collect()] == [None, "malformed", "no_results"]
+
+
+def test_a_build_that_fails_is_recorded_and_then_raised(spark, odd, monkeypatch):
+    def broken(*_args):
+        raise RuntimeError("no gold")
+
+    monkeypatch.setattr("tidemark.plans.refresh.build_gold_market_daily", broken)
+    nodes = {r.unique_id: r for r in jobs.build_run_results(spark, odd).collect()}
+    assert len(nodes) == 27
+    assert (nodes["model.gold_market_daily"].status, nodes["model.gold_market_daily"].message) == ("error", "no gold")
+    assert nodes["model.gold_macro_market_correlation"].status == "skipped"
+    assert nodes["test.not_null:gold_market_daily:date"].status == "skipped"
+    with pytest.raises(RuntimeError, match="no gold"):
+        jobs.full_refresh(spark, odd, on_failure="continue")
