@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -92,6 +93,16 @@ def test_license_signatures_and_suppression(spark):
     assert tuple(row[1]) == (2, 0, 0, None, None, "", "", 0.0)
 
 
+def test_license_names_are_found_by_a_keyword_they_contain(spark):
+    for keyword, signatures in license_scan.build_signatures().items():
+        for s in signatures:
+            fixed = re.sub(rb"\(\?:[^()]*\)\??", b"", s.pattern.pattern.removeprefix(b"(?<= )(?:").removesuffix(b")(?= )"))
+            assert all(keyword in b" " + choice for choice in fixed.split(b"|")), (keyword, s)
+    text = "Licensed under a Creative Commons Attribution 4.0 International License"
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.labels, row.score) == ("cc-by-4.0", 1.0)
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(2).sample(range(200), 200)
     edges = spark.createDataFrame(list(zip(order, order[1:])) + [(900, 901), (5, 5)], "x long, y long")

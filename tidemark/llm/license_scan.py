@@ -29,7 +29,8 @@ FAMILIES = [
     ("eupl", "european", ("european union public licence", "european union public license"), ("1 0", "1 1", "1 2")),
     ("artistic", "artistic", ("artistic license", "perl artistic license"), ("1 0", "2 0")),
     ("osl", "open", ("open software license",), ("1 0", "2 0", "2 1", "3 0")),
-    ("cc-by", "by", ("cc by", "creative commons attribution"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    ("cc-by", "by", ("cc by",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    ("cc-by", "attribution", ("creative commons attribution",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-sa", "sa", ("cc by sa",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-sa", "sharealike", ("creative commons attribution sharealike",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc", "nc", ("cc by nc",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
