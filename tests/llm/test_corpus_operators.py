@@ -188,6 +188,20 @@ def test_scores_on_held_out_labels(spark):
         assert min(shares.values()) > 0.88, (column, shares)
 
 
+def test_a_rare_insult_is_learnt(spark):
+    # Invented texts: each made-up insult stands in two labelled documents, and in one without a label.
+    rng = random.Random(1)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    insults = ["".join(rng.choices("rstuvwxyz", k=8)) for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(common, k=30)), 0) for i in range(2000)]
+    rows += [(5000 + i, " ".join([*rng.choices(common, k=30), insults[i % 200]]), 1) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.where("doc_id < 5400").select("doc_id", "toxic")
+    new = score_toxicity(docs, fit_toxicity(docs, labels)).where("doc_id >= 5400 OR doc_id < 2000 AND held_out")
+    found = {r.toxic: r.share for r in new.selectExpr("int(doc_id >= 5400) toxic", "predicted").groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert found[1] > 0.8 and found[0] < 0.05, found
+
+
 @pytest.mark.parametrize("rows", [0, 40])
 def test_scores_without_labels_or_documents(spark, docs, rows):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")

@@ -24,10 +24,18 @@ def sample_ids(rows: DataFrame, size: int) -> DataFrame:
     return rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
 
 
-def training_labels(labels: DataFrame, column: str, size: int) -> DataFrame:
-    """Up to ``size`` labelled ids (``doc_id``, ``label``) outside the held-out fold; the greater of two labels counts."""
+def training_labels(labels: DataFrame, column: str, size: int | None = None) -> DataFrame:
+    """All or up to ``size`` labelled ids (``doc_id``, ``label``) outside the held-out fold; the greater of two labels counts."""
     usable = labels.where(F.col(column).isin(0, 1) & ~held_out())
-    return sample_ids(usable.groupBy("doc_id").agg(F.max(column).cast("int").alias("label")), size)
+    found = usable.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    return found if size is None else sample_ids(found, size)
+
+
+def score_columns(rows: DataFrame, threshold: float, kept: Sequence[str]) -> DataFrame:
+    """The columns ``kept`` with ``held_out``, ``score`` and ``predicted``."""
+    return rows.select(
+        *(f"`{c}`" for c in kept), held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
 
 
 def with_scores(
@@ -46,6 +54,4 @@ def with_scores(
 
     columns = list(dict.fromkeys([*kept, "doc_id", "text"]))
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in kept), "score double"])
-    return map_batches(docs.select(*(f"`{c}`" for c in columns)), schema, score).select(
-        *(f"`{c}`" for c in kept), held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+    return score_columns(map_batches(docs.select(*(f"`{c}`" for c in columns)), schema, score), threshold, kept)

@@ -13,23 +13,32 @@ The evidence is the difference of the two log-likelihoods, divided by the
 length: of the whole text, and of its most toxic window of words, since one
 insult in a long text is enough.  A logistic function of both, fitted on
 labelled documents that each leave their own counts out, gives the score.
+
+The counts of all words are a table that grows with the corpus.  It is dealt
+into blocks by the first letters, so that a block holds all beginnings of its
+words.  Documents are dealt into bundles; each bundle asks every block for the
+ratios of its words, and is scored when the answers have come.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_batches, texts
-from tidemark.llm.labels import training_labels, with_scores
+from tidemark.llm.batches import map_batches, materialize, texts
+from tidemark.llm.labels import sample_ids, score_columns, training_labels
 
 LABELLED_ROWS = 40_000
 DISCOUNT = 0.9
-LEAST_COUNT = 4  # expressions in fewer labelled documents are left to the back-off counts
+BLOCK_BYTES = 16_000_000  # text bytes for each block of words and each bundle of documents
+LEAST_BLOCKS = 64
 WINDOWS = (8, 32, 128)
 STEMS = range(3, 11)  # lengths of a word's beginnings, in bytes
 
@@ -46,7 +55,7 @@ def expressions(word: bytes) -> list[bytes]:
     return [word[:n] for n in STEMS if n < len(word)] + [word + b"."]
 
 
-def _evidence(words: list[bytes], ratios: Ratios) -> list[float]:
+def _evidence(words: list[bytes], ratios: dict[bytes, float]) -> list[float]:
     """Length-normalised log-likelihood ratios: of the strongest windows, the whole text and its strong words.
 
     A word counts where it first occurs, so that repetition proves nothing.
@@ -61,33 +70,31 @@ def _evidence(words: list[bytes], ratios: Ratios) -> list[float]:
     return [*found, float(sums[-1] / len(each)), strong / np.sqrt(len(each) + 20), np.log(len(each))]
 
 
-class Ratios(dict):
-    """Log-likelihood ratios of words, toxic to ordinary, worked out when first asked for."""
+@dataclass
+class Root:
+    """Of all words: ordinary, toxic and total counts, and what the discounts free in the first two."""
 
-    def __init__(self, model: ToxicityModel, left_out: int | None = None, size: int = 300_000):
-        super().__init__()
-        self.model, self.left_out, self.size = model, left_out, size
+    counts: tuple[int, int, int]
+    freed: tuple[float, float]
 
-    def __missing__(self, word: bytes) -> float:
-        ratio = self.model.log_ratio(word, self.left_out)
-        if len(self) < self.size:
-            self[word] = ratio
-        return ratio
 
+class WordBlock:
+    """Counts of the expressions of all words that begin alike: ordinary, toxic, and in the whole corpus."""
 
-class ToxicityModel:
-    """Document counts of expressions: ordinary, toxic, and in the whole corpus; b"" has the totals."""
-
-    def __init__(self, counts: dict[bytes, tuple[int, int, int]]):
-        self.counts = {b"": (0, 0, 0)} | counts
-        self.weights = np.zeros(7)
-        taken: dict[bytes, list[float]] = defaultdict(lambda: [0.0, 0.0])
-        for expression, seen in counts.items():
-            if expression:
-                for label in (0, 1):
-                    taken[self._context(expression)][label] += max(seen[label] - DISCOUNT, 0.0)
-        # What the discounts and the rare expressions leave to the back-off counts.
-        self.freed = {c: [max(self.counts.get(c, (0, 0))[y] - n, DISCOUNT) for y, n in enumerate(t)] for c, t in taken.items()}
+    def __init__(self, words: list[tuple[bytes, int, int, int]], root: Root):
+        self.counts: dict[bytes, list[int]] = {}
+        for word, *seen in words:
+            for expression in expressions(word):
+                n = self.counts.setdefault(expression, [0, 0, 0])
+                for i in range(3):
+                    n[i] += seen[i]
+        # What the discounts leave to the back-off counts.
+        self.freed: dict[bytes, list[float]] = defaultdict(lambda: [0.0, 0.0])
+        for expression, seen in self.counts.items():
+            freed = self.freed[self._context(expression)]
+            for label in (0, 1):
+                freed[label] += min(seen[label], DISCOUNT)
+        self.counts[b""], self.freed[b""] = list(root.counts), list(root.freed)
 
     @staticmethod
     def _context(expression: bytes) -> bytes:
@@ -99,14 +106,14 @@ class ToxicityModel:
         total, context = 0.0, b""
         for expression in expressions(word):
             seen, around = self.counts.get(expression), self.counts[context]
-            if seen is None:  # both models back off to the same counts
+            if seen is None or seen[0] + seen[1] <= (left_out is not None):  # both models back off to the same counts
                 break
             share, chance = (seen[2] + 1) / (around[2] + 1), [0.0, 0.0]
             for label in (0, 1):
                 less = left_out == label
                 there = around[label] - less
                 own = max(seen[label] - less - DISCOUNT, 0.0)
-                chance[label] = (own + self.freed[context][label] * share) / there if there > 0 else share
+                chance[label] = (own + max(self.freed[context][label], DISCOUNT) * share) / there if there > 0 else share
             total += float(np.log(max(chance[1], 1e-12) / max(chance[0], 1e-12)))
             context = expression
         return total
@@ -126,74 +133,127 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
         return of_batch
 
-    sums = [F.sum(c).alias(c) for c in ("ordinary", "toxic", "other")]
+    sums = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.sum(F.expr("ordinary + toxic + other")).alias("total")]
     rows = map_batches(docs.select("text", "label"), "word binary, ordinary long, toxic long, other long", count)
     return rows.groupBy("word").agg(*sums)
 
 
-def _count_expressions(docs: DataFrame) -> dict[bytes, tuple[int, int, int]]:
-    """Counts of the expressions that enough labelled documents hold, and the totals."""
+def _root(words: DataFrame) -> Root:
+    """Sums over the first expressions of all words."""
+    n = STEMS[0]
+    first = F.expr(f"CASE WHEN length(word) > {n} THEN substring(word, 1, {n}) ELSE concat(word, CAST('.' AS BINARY)) END")
+    columns = ("ordinary", "toxic", "total")
+    seen = words.groupBy(first.alias("first")).agg(*(F.sum(c).alias(c) for c in columns))
+    row = seen.agg(*(F.sum(c) for c in columns), *(F.sum(F.least(F.col(c), F.lit(DISCOUNT))) for c in columns[:2])).first()
+    sums = [n or 0 for n in row]
+    return Root(tuple(sums[:3]), tuple(sums[3:]))
 
-    def expand():
-        def of_batch(batch):
-            seen: dict[bytes, list[int]] = defaultdict(lambda: [0, 0, 0])
-            columns = [batch.column(c).to_pylist() for c in ("word", "ordinary", "toxic", "other")]
-            for word, ordinary, toxic, other in zip(*columns):
-                for expression in (b"", *expressions(word)):
-                    n = seen[expression]
-                    n[0] += ordinary
-                    n[1] += toxic
-                    n[2] += ordinary + toxic + other
-            n = list(zip(*seen.values())) or [[], [], []]
-            return {"expression": list(seen), "ordinary": n[0], "toxic": n[1], "total": n[2]}
 
-        return of_batch
+@dataclass
+class ToxicityModel:
+    """The table of word counts, its sums, and the weights of the evidence (constant last)."""
 
-    sums = [F.sum(c).alias(c) for c in ("ordinary", "toxic", "total")]
-    rows = (
-        map_batches(_word_counts(docs), "expression binary, ordinary long, toxic long, total long", expand)
-        .groupBy("expression")
-        .agg(*sums)
-        .where(F.col("ordinary") + F.col("toxic") >= LEAST_COUNT)
-    )
-    return {bytes(r.expression): (r.ordinary, r.toxic, r.total) for r in rows.toLocalIterator()}
+    words: DataFrame
+    root: Root
+    weights: np.ndarray
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> ToxicityModel:
-    """Fit the models on up to ``labelled_rows`` labelled documents and the counts of all documents.
+def _block_count(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_BLOCKS, -(-size // BLOCK_BYTES))
 
-    ``labels`` has ``doc_id`` and ``toxic``; held-out labels, nulls and
-    values other than 0 and 1 are not read.
-    """
-    chosen = F.broadcast(training_labels(labels, "toxic", labelled_rows))
-    texts_and_labels = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-    model = ToxicityModel(_count_expressions(texts_and_labels))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def measure():
-        ratios = [Ratios(shared.value, 0), Ratios(shared.value, 1)]
+def _with_ratios(
+    docs: DataFrame, model: ToxicityModel, schema: str, finish: Callable[[pa.Table, list[dict[bytes, float]]], dict], leave_out: bool = False
+) -> DataFrame:
+    """Apply ``finish`` to bundles of documents and the log-likelihood ratios of their words.
 
+    With ``leave_out`` there are two sets of ratios: for an ordinary and for
+    a toxic document that leaves its own counts out.
+    """
+    blocks, root, variants = _block_count(docs), model.root, (0, 1) if leave_out else (None,)
+    fields = docs.sparkSession.createDataFrame([], schema).schema
+    bundled = docs.withColumn("_bundle", F.expr(f"CAST(pmod(xxhash64(doc_id, text), {blocks}) AS INT)"))
+
+    def ask():
         def of_batch(batch):
-            marks = batch.column("label").to_pylist()
-            found = [_evidence(words_of(t), ratios[y]) for t, y in zip(texts(batch.column("text")), marks)]
-            return {"evidence": found, "label": marks}
+            wanted: dict[int, set[bytes]] = defaultdict(set)
+            for bundle, text in zip(batch.column("_bundle").to_pylist(), texts(batch.column("text"))):
+                wanted[bundle].update(words_of(text))
+            asked: dict[tuple[int, int], list[bytes]] = defaultdict(list)
+            for bundle, words in wanted.items():
+                for word in words:
+                    asked[zlib.crc32(word[: STEMS[0]]) % blocks, bundle].append(word)
+            keys = list(zip(*asked)) or [[], []]
+            return {"block": keys[0], "bundle": keys[1], "words": list(map(b" ".join, asked.values()))}
 
         return of_batch
 
-    rows = map_batches(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label"), "evidence array<double>, label int", measure).collect()
+    def answer(counts: pa.Table, asked: pa.Table) -> pa.Table:
+        block = WordBlock(list(zip(*(counts.column(c).to_pylist() for c in ("word", "ordinary", "toxic", "total")))), root)
+        wanted: dict[int, set[bytes]] = defaultdict(set)
+        for bundle, words in zip(asked.column("bundle").to_pylist(), asked.column("words").to_pylist()):
+            wanted[bundle].update(words.split(b" "))
+        ratios = {w: [block.log_ratio(w, v) for v in variants] for w in set().union(*wanted.values())}
+        found = [np.array([ratios[w] for w in words], np.float32).T.tobytes() for words in wanted.values()]
+        words = [b" ".join(words) for words in wanted.values()]
+        return pa.table([pa.array(list(wanted), pa.int32()), pa.array(words, pa.binary()), pa.array(found, pa.binary())], ["bundle", "words", "ratios"])
+
+    def complete(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        ratios: list[dict[bytes, float]] = [{} for _ in variants]
+        for words, found in zip(answers.column("words").to_pylist(), answers.column("ratios").to_pylist()):
+            each = words.split(b" ")
+            for known, values in zip(ratios, np.frombuffer(found, np.float32).reshape(len(variants), -1).tolist()):
+                known.update(zip(each, values))
+        columns, target = finish(bundle, ratios), to_arrow_schema(fields)
+        return pa.table([c if isinstance(c := columns[f.name], pa.ChunkedArray) else pa.array(c, f.type) for f in target], schema=target)
+
+    asked = map_batches(bundled.select("_bundle", "text"), "block int, bundle int, words binary", ask)
+    counts = model.words.withColumn("block", F.expr(f"CAST(crc32(substring(word, 1, {STEMS[0]})) % {blocks} AS INT)"))
+    answers = counts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(answer, "bundle int, words binary, ratios binary")
+    return bundled.groupBy("_bundle").cogroup(answers.groupBy("bundle")).applyInArrow(complete, fields)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """Count the words of all documents, by label, and weigh the evidence on up to ``labelled_rows`` labelled ones.
+
+    ``labels`` has ``doc_id`` and ``toxic``; held-out labels, nulls and
+    values other than 0 and 1 are not read.
+    """
+    # Written first, so that their size is known and texts are only shuffled to them if they are many.
+    marks = materialize(training_labels(labels, "toxic"))
+    words = materialize(_word_counts(docs.select("doc_id", "text").join(marks, "doc_id", "left")))
+    model = ToxicityModel(words, _root(words), np.zeros(7))
+
+    def measure(bundle: pa.Table, ratios: list[dict[bytes, float]]) -> dict:
+        marks = bundle.column("label").to_pylist()
+        found = [_evidence(words_of(t), ratios[y]) for t, y in zip(texts(bundle.column("text")), marks)]
+        return {"evidence": found, "label": marks}
+
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample_ids(marks, labelled_rows)), "doc_id")
+    rows = _with_ratios(chosen, model, "evidence array<double>, label int", measure, leave_out=True).collect()
     if rows:
         model.weights = _fit_logistic(np.array([r.evidence for r in rows]), np.array([r.label for r in rows]))
     return model
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic regression (constant last), by Newton steps."""
+    """Weights of a logistic regression (constant last), by Newton steps, halved while they overshoot."""
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, x @ w).sum() - y @ (x @ w) + ridge / 2 * w @ w
+
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         curvature = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w = w - np.clip(np.linalg.solve(curvature, x.T @ (p - y) + ridge * w), -20, 20)
+        step = np.linalg.solve(curvature, x.T @ (p - y) + ridge * w)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
     return w
 
 
@@ -205,16 +265,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     A null or empty text has no evidence and gets the score of such texts,
     near 0.  Rows with the same ``doc_id`` are scored one by one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score():
-        ratios, weights = Ratios(shared.value), shared.value.weights
+    kept, kinds, weights = [c for c in keep if c not in ("held_out", "score", "predicted")], dict(docs.dtypes), model.weights
 
-        def of_batch(batch):
-            found = np.array([_evidence(words_of(t), ratios) for t in texts(batch.column("text"))])
-            margin = np.clip(found.reshape(-1, len(weights) - 1) @ weights[:-1] + weights[-1], -30, 30)
-            return 1 / (1 + np.exp(-margin))
-
-        return of_batch
+    def score(bundle: pa.Table, ratios: list[dict[bytes, float]]) -> dict:
+        found = np.array([_evidence(words_of(t), ratios[0]) for t in texts(bundle.column("text"))])
+        margin = np.clip(found.reshape(-1, len(weights) - 1) @ weights[:-1] + weights[-1], -30, 30)
+        return {c: bundle.column(c) for c in kept} | {"score": 1 / (1 + np.exp(-margin))}
 
-    return with_scores(docs, score, 0.5, keep)
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in kept), "score double"])
+    rows = docs.select(*(f"`{c}`" for c in dict.fromkeys([*kept, "doc_id", "text"])))
+    return score_columns(_with_ratios(rows, model, schema, score), 0.5, kept)
