@@ -15,7 +15,7 @@ from tidemark.llm.batches import materialize
 from tidemark.llm.byte_pairs import read_ranks
 from tidemark.llm.jobs import read_table, tokenizer_file
 from tidemark.llm.quality_model import fit_quality, score_quality
-from tidemark.llm.simhash import near_duplicates
+from tidemark.llm.simhash import one_of_each_group
 from tidemark.llm.substring_dedup import remove_repeats
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -36,12 +36,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """The document with the smallest id of each group of near-duplicates.
 
     Documents without an id are in no group and stay; of rows that share the
-    smallest id one stays.
+    smallest id of one group one stays.
     """
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(first, "doc_id").dropDuplicates(["doc_id"])
-    return chosen.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    chosen = one_of_each_group(docs.where("doc_id IS NOT NULL"), shingle_words=3, max_bits=2)
+    return chosen.union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

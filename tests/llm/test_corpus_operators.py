@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import byte_pairs, components, html_extraction, license_scan, packing, quality_rules
 from tidemark.llm.quality_model import fit_quality, score_quality
 from tidemark.llm.simhash import near_duplicates
@@ -126,6 +127,14 @@ def test_near_duplicates_match_all_pairs(docs):
     same(map(tuple, near_duplicates(docs).collect()), [(i, f"{c:016x}", least[group[c]]) for i, c in codes])
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    # Invented texts: two unrelated ones share an id, and one of them has copies.
+    a, b = "the first text is about rivers and the sea", "nothing here has words in common with it"
+    rows = [(1, a), (1, b), (1, b), (2, b), (3, a), (None, a)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    same(map(tuple, kept.collect()), [(1, a), (1, b), (None, a)])
+
+
 def test_repeated_passages_match_brute_force(docs):
     rows = [(row[0], (row[1] or "").encode().split()) for row in odd_rows()]
     first = {}

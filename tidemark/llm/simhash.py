@@ -13,6 +13,7 @@ returns links to one fingerprint of each of its groups, not all pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import repeat
 
 import numpy as np
@@ -44,17 +45,19 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a long); a text without words has all bits 0."""
+def fingerprints(docs: DataFrame, shingle_words: int, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``fingerprint`` (the 64 bits as a long); a text without words has all bits 0."""
 
     def compute():
         def of_batch(batch):
             found = [fingerprint(text, shingle_words) for text in utf8(batch.column("text"))]
-            return {"doc_id": batch.column("doc_id"), "fingerprint": np.array(found, np.uint64).view(np.int64)}
+            return {c: batch.column(c) for c in keep} | {"fingerprint": np.array(found, np.uint64).view(np.int64)}
 
         return of_batch
 
-    return map_batches(docs.select("doc_id", "text"), "doc_id long, fingerprint long", compute)
+    kinds = dict(docs.dtypes)
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "fingerprint long"])
+    return map_batches(docs.select(*(f"`{c}`" for c in dict.fromkeys([*keep, "text"]))), schema, compute)
 
 
 class VantageTree:
@@ -154,6 +157,16 @@ def near_links(codes: DataFrame, reach: int) -> DataFrame:
     return dealt.groupBy("shard").applyInPandas(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``fingerprint``, ``component`` (a fingerprint) and ``component_id`` of every row."""
+    coded = materialize(fingerprints(docs, shingle_words))
+    codes = materialize(coded.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    groups = connected_components(near_links(codes, max_bits)).withColumnRenamed("node", "fingerprint")
+    placed = codes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    return coded.join(placed.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -163,12 +176,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     texts have the fingerprint zero.  Rows with equal ids are all returned.  A
     null id is never the smallest.
     """
-    coded = materialize(fingerprints(docs, shingle_words))
-    codes = materialize(coded.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(near_links(codes, max_bits)).withColumnRenamed("node", "fingerprint")
-    placed = codes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = placed.join(smallest, "component").select("fingerprint", "component_id")
-    return coded.join(ids, "fingerprint").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of each group of near-duplicates, with the group's smallest ``doc_id``.
+
+    Unrelated texts that share an id are in different groups, so a row is
+    chosen by its id and its fingerprint.
+    """
+    rows = _grouped(docs, shingle_words, max_bits)
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*")
+    first = materialize(first)
+    candidates = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = fingerprints(candidates, shingle_words, docs.columns).join(first, ["doc_id", "fingerprint"], "left_semi")
+    return chosen.dropDuplicates(["doc_id", "fingerprint"]).select(docs.columns)
