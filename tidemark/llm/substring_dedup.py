@@ -1,13 +1,11 @@
-"""Removal of passages that an earlier document holds, by relative Lempel-Ziv factors.
+"""Removal of passages that an earlier document holds, by hashes of word windows.
 
 The reference of a document is all documents with a smaller id.  It is indexed
 in blocks: every run of ``window`` words that begins anywhere in the corpus
 goes, as a hash, to the block of its hash range, where the smallest document
-id with that hash is found.  A document is then factored greedily: a factor
-begins where the reference has the next window, and goes on for as long as it
-has the following ones; at a factor's end the search begins anew with the next
-window, so matches that change from one earlier document to another are not
-missed.  Shorter matches are literals and stay.
+id with that hash is found.  A factor is a run of windows that the
+reference has, each in any earlier document, so matches that change from one
+earlier document to another are not missed.  Shorter matches stay.
 
 Windows travel packed by batch and block.  Repeats within a batch are settled
 there, so a passage in a third of all documents adds one entry for each batch.
