@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import byte_pairs, packing, quality_model, toxicity
+from tidemark.llm.dataset_manifest import digest_of, fold, prove, record_digest
 from tidemark.llm.html_extraction import extract_text, fit_elements
 from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.quality_rules import apply_rules
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.substring_dedup import remove_repeats
+from tidemark.llm.vector_dedup import near_duplicate_vectors
 from tidemark.llm.vector_search import scaled_components, top_k
+from tidemark.llm.whitening import whiten, whole_components
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +86,32 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """All documents' tokens in as few sequences of 1024 as possible."""
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), ranks, capacity=1024, end_id=2)
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inclusion proofs of all documents, and whether a copy that lost its line breaks still passes.
+
+    Every second document, by the checksum of its id, is checked as a copy
+    without line breaks; those that had any must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    copy = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    records = docs.select(
+        "doc_id", "source", record_digest(*fields, F.col("text")).alias("digest"), record_digest(*fields, copy).alias("claimed")
+    )
+    proved = prove(records, "digest", group="source", order_by=["doc_id"], keep=["doc_id", "claimed"])
+    siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", digest_of(siblings).alias("proof_sha256"), fold(F.col("claimed"), F.col("proof")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 16 leading principal components, each with variance one."""
+    return whiten(whole_components(read_table(spark, tables_dir, "embeddings"), "embedding", factor=64, offset=1_000_000), components=16)
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of at least 0.93."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), "embedding", "label", least=0.93)
