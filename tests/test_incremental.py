@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,32 @@ def test_gold_stream_matches_batch_gold(spark, sf0001, warehouse):
     )
     cols = ["date", "ticker", "company_name", "sector", "close", "volume", "daily_return", "sma_7", "sma_30"]
     assert rows(got, cols) == rows(expected, cols)
+
+
+def stored_files(warehouse, layer, name) -> dict[str, set[str]]:
+    """The data files of each partition folder of a table."""
+    root = warehouse.location(layer, name).removeprefix("file:")
+    return {folder: {f for f in files if f.endswith(".parquet")} for folder, _, files in os.walk(root) if "bucket=" in folder}
+
+
+def test_a_late_bar_rewrites_one_bucket_of_one_year(spark, sf0001, warehouse):
+    from tidemark.plans import models
+
+    root, _ = _split_landing(sf0001, "primary_bars", 1)
+    landing, ckpt = Landing(spark, root), os.path.join(warehouse.root, "_ckpt_late")
+    streaming.run_gold_market_daily(landing, warehouse, ckpt)
+    tables = [("bronze", "primary_prices_stream"), ("gold", "gold_market_daily_stream")]
+    before = [stored_files(warehouse, *table) for table in tables]
+    bars = pq.read_table(os.path.join(sf0001, "primary_bars.parquet")).to_pylist()
+    # A revision made up for the test: the close of one bar early in a year, landed much later.
+    old = min((b for b in bars if b["Date"].startswith("2022-02") and (b["Close"] or 0) > 0), key=lambda b: (b["ticker"], b["Date"]))
+    late = old | {"Close": old["Close"] * 1.5, "landed_at": dt.datetime(2027, 1, 9)}
+    part = os.path.join(root, "primary_bars.parquet", "late.parquet")
+    pq.write_table(pa.Table.from_pylist([late], pq.read_schema(os.path.join(sf0001, "primary_bars.parquet"))), part)
+    got = streaming.run_gold_market_daily(landing, warehouse, ckpt)
+    for table, files in zip(tables, before):
+        now = stored_files(warehouse, *table)
+        assert len([folder for folder in now if now[folder] != files.get(folder)]) == 1
+    expected = models.gold_market_daily(models.stg_market_prices(primary_bronze_rows(landing.primary_bars)), landing.ticker_catalog)
+    cols = ["date", "ticker", "company_name", "sector", "close", "volume", "daily_return", "sma_7", "sma_30"]
+    assert rows(got, cols) == rows(expected, cols)

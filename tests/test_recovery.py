@@ -26,7 +26,7 @@ def landing_copy(source: str) -> str:
     root = tempfile.mkdtemp(prefix="tidemark-landing-")
     for name in os.listdir(source):
         if name.split(".")[0] in ("indicator_catalog", "indicator_payloads", "primary_bars", "fallback_payloads", "ticker_catalog"):
-            shutil.copy(os.path.join(source, name), root)
+            shutil.copyfile(os.path.join(source, name), os.path.join(root, name))
     return root
 
 
@@ -41,6 +41,7 @@ def test_macro_load_refuses_an_empty_feed_and_keeps_the_table(spark, sf0001):
     pq.write_table(fetches.set_column(2, "payload", pa.array(["no json"] * len(fetches))), path)
     with pytest.raises(EmptyBronzeError):
         jobs.bronze_macro_load(spark, root)
+    assert {r.reason for r in spark.table("ops.macro_quarantine").collect()} == {"malformed"}
     assert before > 0
     assert spark.table("bronze.macro_indicators").count() == before
 
@@ -59,6 +60,17 @@ def test_stream_reads_parts_and_goes_on_after_a_stop(spark, sf0001):
     assert (first, second) == (half, len(bars))
 
 
+def test_stream_starts_over_when_a_single_file_feed_is_replaced(spark, sf0001):
+    root = landing_copy(sf0001)
+    path = os.path.join(root, "primary_bars.parquet")
+    bars = pq.read_table(path)
+    pq.write_table(bars.slice(0, 100), path)
+    assert jobs.stream_invalid_close_counts(spark, root).agg(F.sum("rows")).first()[0] == 100
+    pq.write_table(bars, path)
+    assert jobs.stream_invalid_close_counts(spark, root).agg(F.sum("rows")).first()[0] == len(bars)
+    assert jobs.stream_invalid_close_counts(spark, root).agg(F.sum("rows")).first()[0] == len(bars)
+
+
 def test_gold_stream_drops_a_bar_revised_to_an_invalid_close(spark, sf0001):
     root = landing_copy(sf0001)
     path = os.path.join(root, "primary_bars.parquet")
@@ -99,11 +111,11 @@ def test_texts_are_read_whole(spark):
     assert [r[0] for r in found] == [dt.datetime(2020, 1, 2, 10, 0, 0, 500000), None]
     numbers = spark.createDataFrame([("1.5\n",), ("1.5",)], "t string").select(lenient_number(F.col("t"))).collect()
     assert [r[0] for r in numbers] == [None, 1.5]
-    macro = spark.createDataFrame([('[{"data":"01/02/2020","valor":"1"}]' + end,) for end in ("", " \n", " x")], "payload string")
-    assert [r.reason for r in judge_indicator_fetches(macro).collect()] == [None, None, "malformed"]
+    macro = spark.createDataFrame([('[{"data":"01/02/2020","valor":"1"}]' + end,) for end in ("", " \n", " x", " x]", "[]", ',"b":[]', ",[]")], "payload string")
+    assert [r.reason for r in judge_indicator_fetches(macro).collect()] == [None, None] + ["malformed"] * 5
     bars = '{"results":[{"historicalDataPrice":[{"date":1577966400,"close":NaN}]}]}'
-    prices = spark.createDataFrame([(bars,), (bars + "x",), ('{"results":[]}',)], "payload string")
-    assert [r.reason for r in judge_fallback_fetches(prices).collect()] == [None, "malformed", "no_results"]
+    prices = spark.createDataFrame([(bars,), (bars + "x",), (bars + " junk}",), (bars + "{}",), ('{"results":[]}',)], "payload string")
+    assert [r.reason for r in judge_fallback_fetches(prices).collect()] == [None, "malformed", "malformed", "malformed", "no_results"]
 
 
 def test_a_build_that_fails_is_recorded_and_then_raised(spark, odd, monkeypatch):

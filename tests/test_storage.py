@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -42,3 +43,20 @@ def test_views_and_tables_swap_names(spark, warehouse):
     assert spark.catalog.getTable("silver.swap_me").tableType == "VIEW"
     warehouse.write_table(spark.range(2), "silver", "swap_me")
     assert spark.catalog.getTable("silver.swap_me").tableType != "VIEW"
+
+
+def test_a_write_that_fails_half_way_leaves_the_old_rows(spark, warehouse):
+    warehouse.write_table(spark.range(5), "ops", "kept_numbers")
+    before = warehouse.location("ops", "kept_numbers")
+    broken = spark.range(0, 400, 1, 8).select(F.when(F.col("id") < 399, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.write_table(broken, "ops", "kept_numbers")
+    assert warehouse.location("ops", "kept_numbers") == before
+    assert warehouse.read("ops", "kept_numbers").count() == spark.table("ops.kept_numbers").count() == 5
+
+
+def test_a_reader_keeps_the_version_it_began_with(spark, warehouse):
+    old = warehouse.write_table(spark.range(5), "ops", "versions")
+    warehouse.write_table(spark.range(7), "ops", "versions")
+    assert (old.count(), warehouse.read("ops", "versions").count(), spark.table("ops.versions").count()) == (5, 7, 7)
+    assert len(warehouse.superseded("ops", "versions")) == 1

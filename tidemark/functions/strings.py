@@ -23,3 +23,14 @@ def listed_symbol(ticker: Column) -> Column:
     """
     stripped = ticker.substr(F.lit(1), F.length(ticker) - F.lit(len(LISTED_SUFFIX)))
     return F.when(has_listed_suffix(ticker), stripped).otherwise(ticker)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing more.
+
+    The parsers ignore what follows a value.  Inside an array and inside an
+    object, text after it breaks one or the other.
+    """
+    items = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    keys = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))))
+    return F.coalesce((items == 1) & (keys == 1), F.lit(False))

@@ -126,9 +126,9 @@ def bronze_macro_load(spark: SparkSession, tables_dir: str, start_date: str = DE
     p = _pipeline(spark, tables_dir, start_date)
     wh = Warehouse(spark)
     load = p.bronze_macro_load
+    wh.write_table(load.rejected, "ops", "macro_quarantine")
     if is_empty(load.accepted):
         raise refresh.EmptyBronzeError("refusing to replace bronze macro: no series accepted")
-    wh.write_table(load.rejected, "ops", "macro_quarantine")
     return refresh.write_bronze_macro(wh, load.rows)
 
 
@@ -141,10 +141,9 @@ def bronze_prices_load(spark: SparkSession, tables_dir: str, start_date: str = D
     p = _pipeline(spark, tables_dir, start_date)
     wh = Warehouse(spark)
     wh.write_table(p.bronze_prices_load.rejected, "ops", "prices_quarantine")
-    rows = p.bronze_prices
-    if is_empty(rows):
+    if p.bronze_prices_load.is_empty():
         raise refresh.EmptyBronzeError("refusing to replace bronze prices: no rows")
-    return refresh.write_bronze_prices(wh, rows)
+    return refresh.write_bronze_prices(wh, p.bronze_prices)
 
 
 def bronze_refresh(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
@@ -513,7 +512,7 @@ def run_health(spark: SparkSession, tables_dir: str, run_time: str | None = None
     instant = F.current_timestamp() if run_time is None else _utc_instant(run_time)
     health = reporting.run_health(p.landing.run_results, p.gold_market_daily, p.gold_macro_wide, instant)
     wh = Warehouse(spark)
-    path = wh.location("ops", "run_health_json")
+    path = f"{wh.root}/ops/run_health_json"
     health.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(health.schema).json(path)
 
@@ -697,9 +696,13 @@ def scalar_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stream_space(spark: SparkSession, purpose: str, tables_dir: str, start_date: str = "") -> tuple[Warehouse, str]:
     """The tables and progress of a stream: one lasting place for each job, landing folder and start date.
 
-    A job that is called again goes on where it stopped.
+    A job that is called again goes on where it stopped.  A stream never reads
+    a file name twice, so a feed that is one file starts over once the file has
+    been replaced.
     """
-    place = zlib.crc32(f"{tables_dir.rstrip('/')}|{start_date}".encode())
+    feed = "indicator_payloads" if "macro" in purpose else "primary_bars"
+    version = Landing(spark, tables_dir).file_version(feed)
+    place = zlib.crc32(f"{tables_dir.rstrip('/')}|{start_date}|{version}|{streaming.LAYOUT}".encode())
     root = f"{stream_root(spark)}/{purpose}-{place:08x}"
     return Warehouse(spark, root), f"{root}/_checkpoint"
 

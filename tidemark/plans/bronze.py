@@ -13,6 +13,7 @@ can publish both and refuse to replace a table with an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import keep_latest_rows
 from tidemark.operators.filters import history_window
+from tidemark.plans.storage import is_empty
 from tidemark.schemas import MACRO_COLUMNS, PRICE_COLUMNS
 from tidemark.sources.fetches import latest_fetch_per_key
 from tidemark.sources.indicator_feed import judge_indicator_fetches, parse_indicator_fetches
@@ -32,11 +34,20 @@ REJECTED_COLUMNS = ["feed", "source_key", "landed_at", "reason"]
 
 @dataclass
 class BronzeLoad:
-    """Rows to publish and the fetches that were consulted: rejected and (macro only) accepted."""
+    """Rows to publish and the fetches that were consulted: rejected and (macro only) accepted.
+
+    ``inputs`` give ``rows`` at least one row each if they have any themselves,
+    and are cheaper to look into.
+    """
 
     rows: DataFrame
     rejected: DataFrame
     accepted: DataFrame | None = None
+    inputs: Sequence[DataFrame] = ()
+
+    def is_empty(self) -> bool:
+        """Whether there are no rows to publish, reading at most one of each input."""
+        return all(is_empty(df) for df in self.inputs or (self.rows,))
 
 
 # ------------------------------------------------------------------ macro
@@ -111,7 +122,9 @@ def load_bronze_prices(
         .where(F.col("reason").isNotNull())
         .select(F.lit("fallback").alias("feed"), F.col("ticker").alias("source_key"), "landed_at", "reason")
     )
-    return BronzeLoad(rows, rejected)
+    # The newest landing of a bar exists if any does, so no bars need comparing.
+    landed = history_window(normalize_primary_bars(bars, keep_landed_at=True), start_date).where("landed_at IS NOT NULL")
+    return BronzeLoad(rows, rejected, inputs=(landed, fallback))
 
 
 def source_decisions(

@@ -27,7 +27,7 @@ from tidemark.plans.bronze import REJECTED_COLUMNS
 from tidemark.plans.models import Pipeline
 from tidemark.plans.rules import RULES, rules_for
 from tidemark.plans.silver_views import STG_MACRO_INDICATORS, STG_MARKET_PRICES
-from tidemark.plans.storage import Warehouse, is_empty
+from tidemark.plans.storage import Warehouse
 from tidemark.schemas import (
     CORRELATION_COLUMNS,
     GOLD_MACRO_COLUMNS,
@@ -59,20 +59,19 @@ def write_bronze_macro(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def bronze_refresh(pipeline: Pipeline, warehouse: Warehouse) -> DataFrame:
     """Rebuild both bronze tables, validating both inputs before replacing either.
 
-    Emptiness needs only one row, so each result is probed with a one-row
-    limit (Spark stops as soon as a row appears) before anything is written;
-    an empty input raises and leaves both tables as they were.  Each table
-    is then written once.  Returns ``table_name, row_count`` of what was
-    written, read back.
+    Rejected fetches are recorded first, whatever happens next.  An empty
+    input then raises and leaves both tables as they were.  Each table is
+    written once.  Returns ``table_name, row_count`` of what was written, read
+    back.
     """
-    macro, prices = pipeline.bronze_macro, pipeline.bronze_prices
-    empty = [name for name, df in (("macro_indicators", macro), ("market_prices", prices)) if is_empty(df)]
-    if empty:
-        raise EmptyBronzeError(f"refusing to replace bronze: no rows for {', '.join(empty)}")
+    loads = {"macro_indicators": pipeline.bronze_macro_load, "market_prices": pipeline.bronze_prices_load}
     rejected = pipeline.bronze_macro_load.rejected.unionByName(pipeline.bronze_prices_load.rejected)
     warehouse.write_table(rejected.select(*REJECTED_COLUMNS), "ops", "quarantine")
-    written_macro = write_bronze_macro(warehouse, macro)
-    written_prices = write_bronze_prices(warehouse, prices)
+    empty = [name for name, load in loads.items() if load.is_empty()]
+    if empty:
+        raise EmptyBronzeError(f"refusing to replace bronze: no rows for {', '.join(empty)}")
+    written_macro = write_bronze_macro(warehouse, pipeline.bronze_macro)
+    written_prices = write_bronze_prices(warehouse, pipeline.bronze_prices)
     return reporting.row_counts({"macro_indicators": written_macro, "market_prices": written_prices})
 
 
@@ -261,9 +260,15 @@ def _refresh(pipeline: Pipeline, warehouse: Warehouse, on_failure: str) -> Refre
         # A view's count, its rules and gold all read it, so it is kept while they share it.
         return warehouse.publish_view("silver", name, statement).persist(StorageLevel.MEMORY_AND_DISK)
 
-    bronze_refresh(pipeline, warehouse)
-    record("macro_indicators", lambda: warehouse.read("bronze", "macro_indicators").select(*MACRO_COLUMNS))
-    record("market_prices", lambda: warehouse.read("bronze", "market_prices", drop=["year"]).select(*PRICE_COLUMNS))
+    try:
+        bronze_refresh(pipeline, warehouse)
+    except Exception as error:  # recorded like a build that fails
+        errors.append(error)
+        for relation in BRONZE:
+            leave_out("model", relation, "error")
+    else:
+        record("macro_indicators", lambda: warehouse.read("bronze", "macro_indicators").select(*MACRO_COLUMNS))
+        record("market_prices", lambda: warehouse.read("bronze", "market_prices", drop=["year"]).select(*PRICE_COLUMNS))
     record("ticker_metadata", lambda: ticker_seed_load(pipeline, warehouse))
     try:
         record("stg_macro_indicators", lambda: silver("stg_macro_indicators", STG_MACRO_INDICATORS))

@@ -1,19 +1,24 @@
 """Warehouse storage: layered Parquet tables registered in the session catalog.
 
 Each layer (``bronze``, ``silver``, ``gold``, ``ops``, ``report``) is a
-catalog database; each table is an external Parquet table at
+catalog database; each table is an external Parquet table under
 ``<root>/<layer>/<name>``.  ``root`` defaults to the session's
 ``spark.sql.warehouse.dir``, which on a cluster names shared storage.
 
-Replacing a table is an overwrite of its folder.  A stopped run can leave a
-partial folder behind; rerunning the job overwrites it, so the final state
-never depends on the stopped run.  Jobs that write back over a table they
-read from first cut lineage with :meth:`Warehouse.materialize`, which
-writes the result once as Parquet under the session's checkpoint folder.
+Replacing a table writes a new version folder and then points the table at
+it.  A version counts once Spark has marked its write as finished, so a write
+that fails half-way leaves the rows of the version before.  Superseded
+versions stay for readers that began with them; :meth:`Warehouse.superseded`
+lists the folders that can be removed.
+
+Merges rewrite partitions within the current version.  They first cut lineage
+with :meth:`Warehouse.materialize`, which writes the result once as Parquet
+under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -58,8 +63,27 @@ class Warehouse:
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
     # -------------------------------------------------------------- naming
-    def location(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+    def _versions(self, layer: str, name: str) -> list[str]:
+        """Folders of the table's finished writes, oldest first."""
+        base = f"{self.root}/{layer}/{name}"
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        found = []
+        for pattern in (f"{base}/_SUCCESS", f"{base}/version-*/_SUCCESS"):
+            path = hadoop.Path(pattern)
+            marks = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+            found += sorted(mark.getPath().getParent().toString() for mark in marks or [])
+        return found
+
+    def location(self, layer: str, name: str) -> str | None:
+        """The folder that holds the table's current rows, or None if it was never written."""
+        return next(reversed(self._versions(layer, name)), None)
+
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """Folders of earlier versions, which no new reader opens."""
+        return self._versions(layer, name)[:-1]
+
+    def _new_version(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def ensure_layer(self, layer: str) -> None:
         """Create the layer's database if it is missing."""
@@ -96,20 +120,19 @@ class Warehouse:
         sort_within: Sequence[str] | None = None,
     ) -> DataFrame:
         """Replace a table's contents with ``df`` and return the table as read back."""
-        path = self.location(layer, name)
+        path = self._new_version(layer, name)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self.spark.catalog.refreshByPath(path)
         self._register(layer, name, partition_by, df.schema)
         return self.read(layer, name, drop=partition_by)
 
     def append_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Add rows to an unpartitioned table, made if missing, and return the table as read back."""
-        path = self.location(layer, name)
+        path = self.location(layer, name) or self._new_version(layer, name)
         df.write.mode("append").parquet(path)
         self.spark.catalog.refreshByPath(path)
         self._register(layer, name, None, df.schema)
@@ -142,17 +165,17 @@ class Warehouse:
     # ------------------------------------------------------------- reading
     def exists(self, layer: str, name: str) -> bool:
         """Whether this warehouse holds data for the table (its folder is readable)."""
+        location = self.location(layer, name)
         try:
-            self.spark.read.parquet(self.location(layer, name)).schema
-        except AnalysisException:
+            return location is not None and self.spark.read.parquet(location).schema is not None
+        except AnalysisException:  # written without any row
             return False
-        return True
 
     def _catalogued(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
     def read(self, layer: str, name: str, drop: Sequence[str] | None = None) -> DataFrame:
-        if self.exists(layer, name) or not self._catalogued(layer, name):
+        if self.exists(layer, name):
             df = self.spark.read.parquet(self.location(layer, name))
         else:  # written without any row
             df = self.spark.table(f"`{layer}`.`{name}`")

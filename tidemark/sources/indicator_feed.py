@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.dates import day_first_date
 from tidemark.functions.numbers import lenient_number
+from tidemark.functions.strings import is_one_json_value
 
-# A JSON array starts with '[' and ends with ']', white space aside.  The parser
-# alone would ignore text after the end.
 _ARRAY_START = r"^\s*\["
-_ARRAY_END = r"\]\s*\z"
 
 
 def _observations(payload: Column) -> Column:
@@ -39,7 +37,7 @@ def indicator_rejection(payload: Column, observations: Column) -> Column:
         F.when(payload.isNull(), F.lit("null"))
         # from_json wraps a bare object into a one-element array, so the
         # array test is made on the text as well.
-        .when(~payload.rlike(_ARRAY_START) | ~payload.rlike(_ARRAY_END) | observations.isNull(), F.lit("malformed"))
+        .when(~payload.rlike(_ARRAY_START) | ~is_one_json_value(payload) | observations.isNull(), F.lit("malformed"))
         .when(F.size(observations) == 0, F.lit("empty"))
         .when(bad_element, F.lit("bad_date"))
     )

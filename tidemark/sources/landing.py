@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import schemas
 
@@ -37,6 +38,12 @@ class Landing:
         # A stream takes a plain path for a folder; as a pattern it may be a file too.
         return reader.parquet(f"{self.root}/{{{name}.parquet}}")
 
+    def file_version(self, name: str) -> str:
+        """Size and time of a feed that is one file; empty for a folder of part files."""
+        parts = self.spark.read.format("binaryFile").load(self.path(name)).select("path", "length", "modificationTime")
+        one = parts.where(F.col("path").endswith(f"/{name}.parquet")).head()
+        return f"{one['length']}-{one['modificationTime'].timestamp()}" if one else ""
+
     @property
     def indicator_catalog(self) -> DataFrame:
         return self.table("indicator_catalog")

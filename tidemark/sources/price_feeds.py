@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.dates import epoch_seconds_to_utc_clock, wall_clock_from_offset_text
 from tidemark.functions.numbers import nan_to_null
+from tidemark.functions.strings import is_one_json_value
 
 
 def normalize_primary_bars(bars: DataFrame, keep_landed_at: bool = False) -> DataFrame:
@@ -40,9 +41,10 @@ def normalize_primary_bars(bars: DataFrame, keep_landed_at: bool = False) -> Dat
 
 def _price_history(payload: Column) -> Column:
     document = F.from_json(payload, schemas.FALLBACK_DOCUMENT)
-    # get(..., 0) is null-safe on an empty or missing results array.  The parser
-    # would ignore text after the closing brace, so the end is tested here.
-    return F.when(payload.rlike(r"\}\s*\z"), F.get(document["results"], 0)["historicalDataPrice"])
+    # A NaN price is not strict JSON, yet such a payload loads.
+    strict = F.regexp_replace(payload, r":\s*NaN\b", ":null")
+    # get(..., 0) is null-safe on an empty or missing results array.
+    return F.when(is_one_json_value(strict), F.get(document["results"], 0)["historicalDataPrice"])
 
 
 def fallback_rejection(payload: Column, history: Column) -> Column:
@@ -51,8 +53,7 @@ def fallback_rejection(payload: Column, history: Column) -> Column:
     ``null`` (payload missing), ``malformed`` (not valid JSON) or
     ``no_results`` (``results[0].historicalDataPrice`` missing or empty).
     """
-    # A NaN price is not strict JSON, yet such a payload loads: bars are looked for first.
-    well_formed = payload.rlike(r"\}\s*\z") & F.try_parse_json(payload).isNotNull()
+    well_formed = is_one_json_value(F.regexp_replace(payload, r":\s*NaN\b", ":null"))
     return F.when(payload.isNull(), F.lit("null")).when(
         F.coalesce(F.size(history), F.lit(0)) <= 0,
         F.when(well_formed, F.lit("no_results")).otherwise(F.lit("malformed")),

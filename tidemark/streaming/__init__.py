@@ -15,7 +15,11 @@ from tidemark.streaming.bars import (
 )
 from tidemark.streaming.indicators import run_indicator_payloads_bronze
 
+# Names how streams store their tables; a stream starts over when this changes.
+LAYOUT = "year, bucket"
+
 __all__ = [
+    "LAYOUT",
     "run_primary_bars_bronze",
     "run_gold_market_daily",
     "run_latest_close",
