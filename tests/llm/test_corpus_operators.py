@@ -169,6 +169,28 @@ def test_packing_places_every_token_once(docs, ranks):
             assert all(zlib.crc32(ids[s : s + n].tobytes()) == crc for s, n, crc in pieces[doc_id])
 
 
+def test_best_configuration_matches_all_configurations():
+    rng = np.random.default_rng(4)
+    for capacity in (1, 7, 24):
+        prices = np.where(rng.random(capacity + 1) < 0.6, rng.random(capacity + 1), 0.0)
+        prices[0] = 0
+        best = [0.0] * (capacity + 1)
+        for room in range(1, capacity + 1):
+            best[room] = max([best[room - 1], *(prices[n] + best[room - n] for n in range(1, room + 1))])
+        counts = packing.best_configuration(prices, capacity)
+        assert counts @ np.arange(capacity + 1) <= capacity and np.isclose(counts @ prices, best[capacity])
+
+
+@pytest.mark.parametrize("low, high, pieces, most", [(1, 1025, 30_000, 1.002), (300, 700, 5_000, 1.05), (600, 1025, 500, None), (1, 3, 9, None)])
+def test_plans_cover_every_piece_in_few_sequences(low, high, pieces, most):
+    demand = np.bincount(np.random.default_rng(6).integers(low, high, pieces), minlength=1025)
+    plan = packing.plan_sequences(demand, 1024)
+    assert (sum(times * counts for counts, times in plan) == demand).all()
+    assert all(counts @ np.arange(1025) <= 1024 for counts, _ in plan)
+    least = max(-(-int(demand @ np.arange(1025)) // 1024), int(demand[513:].sum()))
+    assert sum(times for _, times in plan) <= (most or 1) * least
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = html_extraction.fit_elements(pages=400)
     # An invented page with the usual parts around an article.
@@ -211,6 +233,26 @@ def test_a_rare_insult_is_learnt(spark):
     assert found[1] > 0.8 and found[0] < 0.05, found
 
 
+def test_an_insult_of_ordinary_words_is_learnt(spark):
+    # Invented texts: two ordinary words are an insult only next to each other.
+    rng = random.Random(2)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    def text(toxic: bool) -> str:
+        words = rng.choices(common, k=40)
+        at = rng.randrange(2, 36)
+        return " ".join([*words[:at], *((common[0], common[1]) if toxic else (common[1], words[0], common[0])), *words[at:]])
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    found = {f: score_toxicity(docs, fit_toxicity(docs, labels, frequent=f)) for f in (500_000, 100)}
+    shares = found[100].where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share"))
+    shares = {r.toxic: r.share for r in shares.collect()}
+    assert shares[1] > 0.9 and shares[0] < 0.1, shares
+    # The size of the table of frequent expressions changes no score.
+    both = found[100].join(found[500_000].select("doc_id", F.col("score").alias("other")), "doc_id")
+    assert both.where("abs(score - other) > 1e-5").count() == 0 < both.count()
+
+
 @pytest.mark.parametrize("rows", [0, 40])
 def test_scores_without_labels_or_documents(spark, docs, rows):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")

@@ -3,10 +3,11 @@
 Pieces of equal length are alike, so the plan is made from the histogram of
 lengths alone.  A configuration says how many pieces of each length share a
 sequence.  The linear program over all configurations (cover every length's
-count with the fewest sequences) is solved by multiplicative weights: lengths
-still uncovered get a higher price, and a knapsack program finds the best
-configuration for the prices.  Whole multiples are taken from the solution;
-further knapsacks fill sequences from what remains.
+count with the fewest sequences) is solved by multiplicative weights: each
+length has a price, whose weight falls as the length gets covered, and a
+knapsack program finds the best configuration for the prices.  It is used a
+whole number of times, as often as the uncovered pieces allow, until all are
+covered.
 
 Spark numbers the pieces of each length, and a piece's number says which
 sequence and which place in it the plan has for it.
@@ -25,11 +26,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches, materialize, texts
 from tidemark.llm.byte_pairs import SPLIT
-from tidemark.llm.chunks import ChunkCache
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-ROUNDS = 300
 GROUP_ROWS = 2_000
 
 
@@ -45,12 +44,11 @@ def split_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPAC
     def cut():
         # Special tokens have no ranks: their strings in a text are ordinary text.
         merges = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
-        cache = ChunkCache(lambda chunk: array("I", merges.encode_ordinary(chunk)).tobytes())
 
         def of_batch(batch):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text"))):
-                ids = cache.text_ids(text) + end
+                ids = array("I", merges.encode_ordinary(text)).tobytes() + end
                 n = len(ids) // 4
                 first = n if n <= capacity else n % capacity or capacity
                 ends = range(first, n + 1, capacity)
@@ -92,55 +90,26 @@ def best_configuration(prices: np.ndarray, capacity: int) -> np.ndarray:
     return counts
 
 
-def solve_configurations(demand: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to use each, by multiplicative weights on the uncovered lengths."""
-    needed = demand > 0
-    covered = np.zeros(len(demand))
-    found: list[tuple[np.ndarray, float]] = []
-    lengths = np.arange(len(demand))
-    for _ in range(rounds if needed.any() else 0):
-        # A length's own size keeps sequences full; its weight falls as it gets covered.
-        prices = np.where(needed, lengths * (1 + 0.2 * np.exp(-8 * covered)), 0.0)
-        counts = best_configuration(prices, capacity)
-        used = counts > 0
-        step = (demand[used] / counts[used]).min() / 4
-        covered[used] += step * counts[used] / demand[used]
-        needed = needed & (covered < 1)
-        found.append((counts, step))
-        if not needed.any():
-            break
-    return found
-
-
 def plan_sequences(demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
-    """Configurations with whole multiples that use every piece exactly once."""
-    left, plan = demand.copy(), []
+    """Configurations with whole multiples that use every piece exactly once.
 
-    def take(counts: np.ndarray, most: int | None = None) -> None:
-        used = counts > 0
-        times = int((left[used] // counts[used]).min()) if used.any() else 0
-        times = times if most is None else min(times, most)
-        if times:
-            left[used] -= times * counts[used]
-            plan.append((counts, times))
-
-    for counts, times in solve_configurations(demand, capacity):
-        take(counts, int(times))
-    lengths = np.arange(len(demand))
+    Prices grow a little faster than lengths, so that long pieces, which few
+    others fit beside, are used while those others last.
+    """
+    left, plan, lengths = demand.copy(), [], np.arange(len(demand))
+    start = (lengths / capacity) ** 1.05
     while left.any():
-        # The longest remaining piece, with the fullest use of the room beside it.
-        longest = int(np.flatnonzero(left)[-1])
-        counts, room = np.zeros(len(demand), int), capacity
-        counts[longest], room = 1, capacity - longest
-        if room:
-            rest = best_configuration(np.where((left - counts > 0) & (lengths <= room), lengths.astype(float), 0)[: room + 1], room)
-            # The knapsack does not know how many pieces there are; what is too much gives way to the next best fit.
-            counts[: room + 1] += np.minimum(rest, (left - counts)[: room + 1])
-            room = capacity - int(counts @ lengths)
-            while (fits := np.flatnonzero((left - counts)[: room + 1])).size:
-                counts[fits[-1]] += 1
-                room -= int(fits[-1])
-        take(counts)
+        weights = 1 + 0.02 * np.exp(left / np.maximum(demand, 1) - 1)
+        # The knapsack does not know how many pieces there are; what is too much gives way to the next best fit.
+        counts = np.minimum(best_configuration(np.where(left > 0, start * weights, 0.0), capacity), left)
+        room = capacity - int(counts @ lengths)
+        while (fits := np.flatnonzero((left - counts)[: room + 1])).size:
+            counts[fits[-1]] += 1
+            room -= int(fits[-1])
+        used = counts > 0
+        times = int((left[used] // counts[used]).min())
+        left -= times * counts
+        plan.append((counts, times))
     return plan
 
 

@@ -1,35 +1,33 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-Two models give the probability of a word in toxic and in ordinary documents.
-A word is predicted letter by letter, from its first letters to the whole, so
-that inflected forms of one stem support each other.  As in Kneser-Ney
-smoothing, an expression (a beginning or a word) counts by the number of
-different contexts it occurs in (here: documents), a discount is taken off
-each count, and what that frees is dealt out by back-off counts.  Those come
-from the whole corpus and are shared by both models: a rare expression says
-next to nothing, and one that only toxic documents use says much.
+Two models give the probability of an expression in toxic and in ordinary
+documents.  A word is predicted from its beginnings, so that inflected forms
+of one stem support each other, and the word before it from the word, so that
+an insult made of ordinary words is learnt too.  As in Kneser-Ney smoothing,
+an expression counts by the number of different contexts it occurs in (here:
+documents), a discount is taken off each count, and what that frees is dealt
+out by back-off counts.  Those come from the whole corpus and are shared by
+both models, so an expression seen once says little, and one that only toxic
+documents use says much.
 
 The evidence is the difference of the two log-likelihoods, divided by the
-length: of the whole text, and of its most toxic window of words, since one
-insult in a long text is enough.  A logistic function of both, fitted on
-labelled documents that each leave their own counts out, gives the score.
-
-The counts of all words are a table that grows with the corpus.  It is dealt
-into blocks by the first letters, so that a block holds all beginnings of its
-words.  Documents are dealt into bundles; each bundle asks every block for the
-ratios of its words, and is scored when the answers have come.
+length, and its strong parts alone, since one insult in a long text is enough.
+A logistic function of them, fitted on labelled documents that each leave their
+own counts out, gives the score.
+
+The counts grow with the corpus, so they stay a table.  The most frequent
+expressions, up to a fixed number, are sent to all tasks.  A filter of fixed
+size tells which others have evidence; only these are looked up by a join.
+Texts are never shuffled.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches, materialize, texts
@@ -37,209 +35,337 @@ from tidemark.llm.labels import sample_ids, score_columns, training_labels
 
 LABELLED_ROWS = 40_000
 DISCOUNT = 0.9
-BLOCK_BYTES = 16_000_000  # text bytes for each block of words and each bundle of documents
-LEAST_BLOCKS = 64
-WINDOWS = (8, 32, 128)
-STEMS = range(3, 11)  # lengths of a word's beginnings, in bytes
+FREQUENT = 500_000
+STEMS = (4, 6, 8)  # lengths of a word's beginnings, in bytes
+KINDS = ("stems", "endings", "pairs")
+# Evidence that is summed over a document: of which kind, and what is taken off each expression's.
+TERMS = (("stems", None), ("stems", 0.5), ("stems", 2.0), ("endings", 2.0), ("pairs", 2.0))
+FILTER_BITS = 27
+_SLICE = 2_000_000  # characters handled at once
+_ROOT = 0
 
 # Letters A-Z and non-ASCII characters make words; all else separates them.
 _NORMAL = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.lower().encode("utf-8", "surrogatepass").translate(_NORMAL).split()
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit integers evenly."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def expressions(word: bytes) -> list[bytes]:
-    """The beginnings of a word and, with an end mark, the word; each stands for all words under it."""
-    return [word[:n] for n in STEMS if n < len(word)] + [word + b"."]
-
-
-def _evidence(words: list[bytes], ratios: dict[bytes, float]) -> list[float]:
-    """Length-normalised log-likelihood ratios: of the strongest windows, the whole text and its strong words.
-
-    A word counts where it first occurs, so that repetition proves nothing.
-    """
-    each = np.array([ratios[word] for word in dict.fromkeys(words)] or [0.0])
-    sums = np.concatenate([[0.0], np.cumsum(each)])
-    found = []
-    for window in WINDOWS:
-        size = min(window, len(each))
-        found.append(float((sums[size:] - sums[:-size]).max() / window))
-    strong = float(np.maximum(each - 1.0, 0.0).sum())
-    return [*found, float(sums[-1] / len(each)), strong / np.sqrt(len(each) + 20), np.log(len(each))]
+def _beginning(first: np.ndarray, size) -> np.ndarray:
+    """The first ``size`` (up to 8) of the 8 bytes of each word."""
+    return first & (np.uint64(2**64 - 1) >> (np.uint64(64) - np.uint64(8) * np.asarray(size, np.uint64)))
 
 
 @dataclass
-class Root:
-    """Of all words: ordinary, toxic and total counts, and what the discounts free in the first two."""
-
-    counts: tuple[int, int, int]
-    freed: tuple[float, float]
-
-
-class WordBlock:
-    """Counts of the expressions of all words that begin alike: ordinary, toxic, and in the whole corpus."""
-
-    def __init__(self, words: list[tuple[bytes, int, int, int]], root: Root):
-        self.counts: dict[bytes, list[int]] = {}
-        for word, *seen in words:
-            for expression in expressions(word):
-                n = self.counts.setdefault(expression, [0, 0, 0])
-                for i in range(3):
-                    n[i] += seen[i]
-        # What the discounts leave to the back-off counts.
-        self.freed: dict[bytes, list[float]] = defaultdict(lambda: [0.0, 0.0])
-        for expression, seen in self.counts.items():
-            freed = self.freed[self._context(expression)]
-            for label in (0, 1):
-                freed[label] += min(seen[label], DISCOUNT)
-        self.counts[b""], self.freed[b""] = list(root.counts), list(root.freed)
-
-    @staticmethod
-    def _context(expression: bytes) -> bytes:
-        chain = [b"", *expressions(expression[:-1])] if expression.endswith(b".") else [b"", *(expression[:n] for n in STEMS if n <= len(expression))]
-        return chain[-2]
-
-    def log_ratio(self, word: bytes, left_out: int | None = None) -> float:
-        """``left_out`` takes one document off the counts of that class."""
-        total, context = 0.0, b""
-        for expression in expressions(word):
-            seen, around = self.counts.get(expression), self.counts[context]
-            if seen is None or seen[0] + seen[1] <= (left_out is not None):  # both models back off to the same counts
-                break
-            share, chance = (seen[2] + 1) / (around[2] + 1), [0.0, 0.0]
-            for label in (0, 1):
-                less = left_out == label
-                there = around[label] - less
-                own = max(seen[label] - less - DISCOUNT, 0.0)
-                chance[label] = (own + max(self.freed[context][label], DISCOUNT) * share) / there if there > 0 else share
-            total += float(np.log(max(chance[1], 1e-12) / max(chance[0], 1e-12)))
-            context = expression
-        return total
+class Words:
+    """The words of some documents: their document, first 8 bytes, length, key, and the key of the word before."""
+
+    doc: np.ndarray
+    first: np.ndarray
+    length: np.ndarray
+    key: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def read(cls, documents: Sequence[str]) -> Words:
+        parts = [text.lower().encode("utf-8", "surrogatepass").translate(_NORMAL) for text in documents]
+        begins = np.cumsum([0, *(len(part) + 1 for part in parts)])
+        buffer = b" ".join([b"", *parts, b" " * 16])
+        letters = np.frombuffer(buffer, np.uint8) != 32
+        edges = np.flatnonzero(letters[1:] != letters[:-1]) + 1
+        start, length = edges[::2], edges[1::2] - edges[::2]
+        eight = np.ndarray(len(buffer) - 7, "<u8", buffer, strides=(1,))
+        first = _beginning(eight[start], np.minimum(length, 8))
+        key, longer, at = _mix(first + length.astype(np.uint64)), np.flatnonzero(length > 8), 8
+        while len(longer):
+            rest = _beginning(eight[start[longer] + at], np.minimum(length[longer] - at, 8))
+            key[longer] = _mix(key[longer] ^ rest)
+            at += 8
+            longer = longer[length[longer] > at]
+        doc = np.searchsorted(begins, start - 1, side="right") - 1
+        before = np.where(np.r_[-1, doc[:-1]] == doc, np.r_[np.uint64(0), key[:-1]], np.uint64(0)) if len(doc) else key
+        return cls(doc, first, length, key, before)
+
+    def distinct(self, keys: np.ndarray) -> np.ndarray:
+        """Positions at which each document has one of ``keys`` for the first time."""
+        order = np.lexsort((self.doc, keys))
+        new = np.r_[True, (keys[order][1:] != keys[order][:-1]) | (self.doc[order][1:] != self.doc[order][:-1])]
+        return order[new[: len(order)]]
+
+    def pairs(self) -> np.ndarray:
+        """A key for each word with the one before it; 0 for a document's first word."""
+        return np.where(self.before > 0, _mix(self.before * np.uint64(3) + self.key), np.uint64(0))
+
+
+def beginnings(first: np.ndarray, length: np.ndarray, key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level of expressions: which words have one, its key, and the key of the one that it continues."""
+    parent = np.full(len(key), _ROOT, np.uint64)
+    for size in STEMS:
+        some = np.flatnonzero(length > size)
+        stem = _mix(_beginning(first[some], size) ^ np.uint64(size << 59))
+        yield some, stem, parent[some]
+        parent[some] = stem
+    yield np.arange(len(key)), key, parent
+
+
+def _slices(documents: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive documents of a limited total length, each with the position of the first."""
+    start, size = 0, 0
+    for i, text in enumerate(documents):
+        if size and size + len(text) > _SLICE:
+            yield start, documents[start:i]
+            start, size = i, 0
+        size += len(text)
+    if start < len(documents):
+        yield start, documents[start:]
+
+
+def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The position of each distinct key and the sums of its counts."""
+    _, at, group = np.unique(keys, return_index=True, return_inverse=True)
+    return at, [np.bincount(group, weights=c, minlength=len(at)).astype(np.int32) for c in counts]
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """For every word the number of documents that hold it: all, and by label."""
+    """For every word the number of documents that hold it: ordinary, toxic and all."""
 
     def count():
         def of_batch(batch):
-            seen = [Counter(), Counter(), Counter()]
-            for text, label in zip(texts(batch.column("text")), batch.column("label").to_pylist()):
-                seen[2 if label is None else label].update(set(words_of(text)))
-            words = list(seen[0].keys() | seen[1].keys() | seen[2].keys())
-            n = [[c[w] for w in words] for c in seen]
-            return {"word": words, "ordinary": n[0], "toxic": n[1], "other": n[2]}
+            labels = np.array([-1 if label is None else label for label in batch.column("label").to_pylist()])
+            for start, part in _slices(texts(batch.column("text"))):
+                words = Words.read(part)
+                once = words.distinct(words.key)
+                label = labels[start + words.doc[once]]
+                at, (ordinary, toxic, total) = _summed(words.key[once], label == 0, label == 1, np.ones(len(once)))
+                at = once[at]
+                yield {
+                    "key": words.key[at].view(np.int64), "first": words.first[at].view(np.int64), "length": words.length[at].astype(np.int32),
+                    "ordinary": ordinary, "toxic": toxic, "total": total,
+                }
 
         return of_batch
 
-    sums = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.sum(F.expr("ordinary + toxic + other")).alias("total")]
-    rows = map_batches(docs.select("text", "label"), "word binary, ordinary long, toxic long, other long", count)
-    return rows.groupBy("word").agg(*sums)
+    rows = map_batches(docs.select("text", "label"), "key long, first long, length int, ordinary int, toxic int, total int", count)
+    return rows.groupBy("key", "first", "length").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "total")))
+
 
+def _continued(words: DataFrame) -> DataFrame:
+    """Counts of all words and their beginnings: ``key``, ``parent`` and the three counts."""
 
-def _root(words: DataFrame) -> Root:
-    """Sums over the first expressions of all words."""
-    n = STEMS[0]
-    first = F.expr(f"CASE WHEN length(word) > {n} THEN substring(word, 1, {n}) ELSE concat(word, CAST('.' AS BINARY)) END")
-    columns = ("ordinary", "toxic", "total")
-    seen = words.groupBy(first.alias("first")).agg(*(F.sum(c).alias(c) for c in columns))
-    row = seen.agg(*(F.sum(c) for c in columns), *(F.sum(F.least(F.col(c), F.lit(DISCOUNT))) for c in columns[:2])).first()
-    sums = [n or 0 for n in row]
-    return Root(tuple(sums[:3]), tuple(sums[3:]))
+    def spread():
+        def of_batch(batch):
+            first, key = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "key"))
+            counts = [batch.column(c).to_numpy() for c in ("ordinary", "toxic", "total")]
+            for some, expression, parent in beginnings(first, batch.column("length").to_numpy(), key):
+                at, sums = _summed(expression, *(c[some] for c in counts))
+                yield {"key": expression[at].view(np.int64), "parent": parent[at].view(np.int64)} | dict(zip(("ordinary", "toxic", "total"), sums))
 
+        return of_batch
 
-@dataclass
-class ToxicityModel:
-    """The table of word counts, its sums, and the weights of the evidence (constant last)."""
+    rows = map_batches(words, "key long, parent long, ordinary long, toxic long, total long", spread)
+    return rows.groupBy("key", "parent").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "total")))
 
-    words: DataFrame
-    root: Root
-    weights: np.ndarray
 
+class KeyFilter:
+    """A set of keys in a fixed number of bits: it may take a key for a member, but never misses one."""
 
-def _block_count(docs: DataFrame) -> int:
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(LEAST_BLOCKS, -(-size // BLOCK_BYTES))
+    def __init__(self, keys: DataFrame):
+        bit = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+        cells = keys.groupBy(F.shiftright(bit, 6).cast("int").alias("cell")).agg(
+            F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")
+        )
+        self.cells = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        found = cells.toArrow()
+        self.cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        cell = (keys & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)
+        return (self.cells[cell] >> (keys & np.uint64(63))) & np.uint64(1) > 0
 
-def _with_ratios(
-    docs: DataFrame, model: ToxicityModel, schema: str, finish: Callable[[pa.Table, list[dict[bytes, float]]], dict], leave_out: bool = False
-) -> DataFrame:
-    """Apply ``finish`` to bundles of documents and the log-likelihood ratios of their words.
 
-    With ``leave_out`` there are two sets of ratios: for an ordinary and for
-    a toxic document that leaves its own counts out.
+def _pair_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """Labelled documents that hold each pair of neighbours, for pairs that several toxic ones hold.
+
+    ``backoff`` is the number of all documents that hold the first word, whatever follows.
+    """
+    spark = docs.sparkSession
+
+    def counted(rows: DataFrame, chosen=None) -> DataFrame:
+        def count():
+            def of_batch(batch):
+                labels = batch.column("label").to_numpy()
+                for start, part in _slices(texts(batch.column("text"))):
+                    words = Words.read(part)
+                    pairs = words.pairs()
+                    once = words.distinct(pairs)
+                    once = once[pairs[once] > 0]
+                    if chosen is not None:
+                        once = once[chosen.value.has(pairs[once])]
+                    label = labels[start + words.doc[once]]
+                    at, (ordinary, toxic) = _summed(pairs[once], label == 0, label == 1)
+                    keys = {"key": pairs, "before": words.before, "parent": words.key}
+                    yield {c: k[once][at].view(np.int64) for c, k in keys.items()} | {"ordinary": ordinary, "toxic": toxic}
+
+            return of_batch
+
+        found = map_batches(rows.select("text", "label"), "key long, before long, parent long, ordinary long, toxic long", count)
+        return found.groupBy("key", "before", "parent").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+    repeated = materialize(counted(docs.where("label = 1")).where("toxic > 1"))
+    ordinary = counted(docs.where("label = 0"), spark.sparkContext.broadcast(KeyFilter(repeated)))
+    both = repeated.join(ordinary.select("key", "parent", F.col("ordinary").alias("others")), ["key", "parent"], "left")
+    both = both.join(words.select(F.col("key").alias("before"), F.col("total").alias("backoff")), "before")
+    seen = F.coalesce("others", F.lit(0))
+    return both.select("key", "parent", seen.alias("ordinary"), "toxic", (seen + F.col("toxic")).alias("total"), "backoff")
+
+
+def _log_ratios(expressions: DataFrame) -> DataFrame:
+    """The evidence of every stem, and of every other expression that toxic documents hold.
+
+    Others could only count against toxicity, which no sum of evidence asks of them.
+    ``ratio`` is the difference of its log-probabilities in the two models;
+    ``without_ordinary`` and ``without_toxic`` leave one such document out.
     """
-    blocks, root, variants = _block_count(docs), model.root, (0, 1) if leave_out else (None,)
-    fields = docs.sparkSession.createDataFrame([], schema).schema
-    bundled = docs.withColumn("_bundle", F.expr(f"CAST(pmod(xxhash64(doc_id, text), {blocks}) AS INT)"))
+    left = lambda count: F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+    totals = expressions.where(F.col("parent") == _ROOT).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("ordinary", "toxic", "total")))
+    words = totals.first()["total"]
+    around = expressions.select("key", "ordinary", "toxic", "total").union(totals.select(F.lit(_ROOT).cast("long"), "ordinary", "toxic", "total"))
+    kept = expressions.groupBy("parent").agg(F.sum(left("ordinary")).alias("kept_ordinary"), F.sum(left("toxic")).alias("kept_toxic"))
+    around = around.toDF("parent", "all_ordinary", "all_toxic", "all_total").join(kept, "parent")
+    some = (F.col("toxic") > 0) | ((F.col("parent") == _ROOT) & (F.col("ordinary") > 0))
+    rows = expressions.where(some).join(around, "parent")
+    share = F.coalesce((F.col("backoff") + 1) / (words + 2), (F.col("total") + 1) / (F.col("all_total") + 2))
 
-    def ask():
-        def of_batch(batch):
-            wanted: dict[int, set[bytes]] = defaultdict(set)
-            for bundle, text in zip(batch.column("_bundle").to_pylist(), texts(batch.column("text"))):
-                wanted[bundle].update(words_of(text))
-            asked: dict[tuple[int, int], list[bytes]] = defaultdict(list)
-            for bundle, words in wanted.items():
-                for word in words:
-                    asked[zlib.crc32(word[: STEMS[0]]) % blocks, bundle].append(word)
-            keys = list(zip(*asked)) or [[], []]
-            return {"block": keys[0], "bundle": keys[1], "words": list(map(b" ".join, asked.values()))}
+    def chance(label: str, less: int) -> Column:
+        there = F.greatest(F.col(f"all_{label}") - less, F.lit(1))
+        own = F.greatest(F.col(label) - less - DISCOUNT, F.lit(0.0))
+        freed = F.greatest(F.col(f"all_{label}") - F.col(f"kept_{label}"), F.lit(DISCOUNT))
+        return (own + freed * share) / there
 
-        return of_batch
+    def ratio(ordinary: int, toxic: int) -> Column:
+        silent = (F.col("ordinary") - ordinary <= DISCOUNT) & (F.col("toxic") - toxic <= DISCOUNT)
+        return F.when(silent, 0.0).otherwise(F.log(chance("toxic", toxic) / chance("ordinary", ordinary))).cast("float")
+
+    return rows.select(
+        "key", "total", ratio(0, 0).alias("ratio"), ratio(1, 0).alias("without_ordinary"), ratio(0, 1).alias("without_toxic")
+    )
 
-    def answer(counts: pa.Table, asked: pa.Table) -> pa.Table:
-        block = WordBlock(list(zip(*(counts.column(c).to_pylist() for c in ("word", "ordinary", "toxic", "total")))), root)
-        wanted: dict[int, set[bytes]] = defaultdict(set)
-        for bundle, words in zip(asked.column("bundle").to_pylist(), asked.column("words").to_pylist()):
-            wanted[bundle].update(words.split(b" "))
-        ratios = {w: [block.log_ratio(w, v) for v in variants] for w in set().union(*wanted.values())}
-        found = [np.array([ratios[w] for w in words], np.float32).T.tobytes() for words in wanted.values()]
-        words = [b" ".join(words) for words in wanted.values()]
-        return pa.table([pa.array(list(wanted), pa.int32()), pa.array(words, pa.binary()), pa.array(found, pa.binary())], ["bundle", "words", "ratios"])
 
-    def complete(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        from pyspark.sql.pandas.types import to_arrow_schema
+RATIOS = ("ratio", "without_ordinary", "without_toxic")
 
-        ratios: list[dict[bytes, float]] = [{} for _ in variants]
-        for words, found in zip(answers.column("words").to_pylist(), answers.column("ratios").to_pylist()):
-            each = words.split(b" ")
-            for known, values in zip(ratios, np.frombuffer(found, np.float32).reshape(len(variants), -1).tolist()):
-                known.update(zip(each, values))
-        columns, target = finish(bundle, ratios), to_arrow_schema(fields)
-        return pa.table([c if isinstance(c := columns[f.name], pa.ChunkedArray) else pa.array(c, f.type) for f in target], schema=target)
 
-    asked = map_batches(bundled.select("_bundle", "text"), "block int, bundle int, words binary", ask)
-    counts = model.words.withColumn("block", F.expr(f"CAST(crc32(substring(word, 1, {STEMS[0]})) % {blocks} AS INT)"))
-    answers = counts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(answer, "bundle int, words binary, ratios binary")
-    return bundled.groupBy("_bundle").cogroup(answers.groupBy("bundle")).applyInArrow(complete, fields)
+class Lookup:
+    """The evidence of the most frequent expressions, and a filter for the others that have any."""
 
+    def __init__(self, ratios: DataFrame, frequent: int):
+        first = ratios.orderBy(F.desc("total"), "key").limit(frequent).select("key", *RATIOS).toArrow()
+        keys = first["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys = np.r_[keys[order], np.uint64(2**64 - 1)]
+        self.ratios = np.stack([np.r_[first[c].to_numpy()[order], np.float32(0)] for c in RATIOS])
+        self.others = KeyFilter(ratios) if len(first) == frequent else None
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> ToxicityModel:
-    """Count the words of all documents, by label, and weigh the evidence on up to ``labelled_rows`` labelled ones.
+    def find(self, keys: np.ndarray, variant: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The known evidence of each key, and which keys must be looked up."""
+        at = np.searchsorted(self.keys[:-1], keys)
+        known = self.keys[at] == keys
+        unknown = ~known & self.others.has(keys) if self.others else np.zeros(len(keys), bool)
+        return np.where(known, self.ratios[variant, at], 0), unknown
+
+
+@dataclass
+class ToxicityModel:
+    """The evidence of all expressions and the weights of a document's evidence (constant last)."""
+
+    ratios: DataFrame
+    lookup: object
+    weights: np.ndarray
+
+
+def _evidence(docs: DataFrame, model: ToxicityModel, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``evidence`` of every document: sums over its distinct words and pairs, and the number of words.
+
+    With a column ``label``, each document leaves its own counts out.
+    """
+    kinds, lookup, sums = dict(docs.dtypes), model.lookup, [f"sum{i}" for i in range(len(TERMS))]
+
+    def measure():
+        def of_batch(batch):
+            documents = texts(batch.column("text"))
+            labels = batch.column("label").to_numpy() if "label" in kinds else None
+            found, counts = np.zeros((len(sums), len(documents))), np.zeros(len(documents))
+            wanted = {kind: [np.zeros(0, np.int64)] * len(documents) for kind in KINDS}
+            for start, part in _slices(documents):
+                words = Words.read(part)
+                once, pairs = words.distinct(words.key), words.pairs()
+                levels = [(once[some], key) for some, key, _ in beginnings(words.first[once], words.length[once], words.key[once])]
+                both = words.distinct(pairs)
+                levels.append((both[pairs[both] > 0], pairs[both][pairs[both] > 0]))
+                counts += np.bincount(start + words.doc[once], minlength=len(documents))
+                for kind, parts in zip(KINDS, (levels[:1], levels[1:-1], levels[-1:])):
+                    doc = np.concatenate([start + words.doc[at] for at, _ in parts])
+                    keys = np.concatenate([key for _, key in parts])
+                    value, unknown = lookup.value.find(keys, 0 if labels is None else 1 + labels[doc])
+                    for i, (of, least) in enumerate(TERMS):
+                        if of == kind:
+                            size = value if least is None else np.maximum(value - least, 0)
+                            found[i] += np.bincount(doc, weights=size, minlength=len(documents))
+                    order = np.argsort(doc[unknown], kind="stable")
+                    ends = np.cumsum(np.bincount(doc[unknown], minlength=len(documents)))
+                    for i, asked in enumerate(np.split(keys[unknown][order].view(np.int64), ends[:-1])):
+                        if len(asked):
+                            wanted[kind][i] = asked
+            return {c: batch.column(c) for c in keep} | dict(zip(sums, found)) | {"words": counts} | wanted
+
+        return of_batch
+
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), *(f"{c} double" for c in sums), "words double", *(f"{k} array<long>" for k in KINDS)])
+    columns = dict.fromkeys([*keep, "text", *(["label"] if "label" in kinds else [])])
+    rows = map_batches(docs.select(*(f"`{c}`" for c in columns)), schema, measure)
+    if model.lookup.value.others:
+        rows = materialize(rows).withColumn("row", F.monotonically_increasing_id())
+        which = F.col("ratio") if "label" not in kinds else F.when(F.col("label") == 0, F.col("without_ordinary")).otherwise(F.col("without_toxic"))
+        wanted = F.array(*(F.arrays_zip(F.array_repeat(F.lit(k), F.size(k)).alias("kind"), F.col(k).alias("key")) for k in KINDS))
+        asked = rows.select("row", *(["label"] if "label" in kinds else []), F.inline(F.flatten(wanted)).alias("kind", "key"))
+        value = asked.join(model.ratios, "key").select("row", "kind", which.alias("value"))
+        sizes = [F.col("value") if least is None else F.greatest(F.col("value") - least, F.lit(0.0)) for _, least in TERMS]
+        more = value.groupBy("row").agg(
+            *(F.sum(F.when(F.col("kind") == of, size).otherwise(0.0)).alias(f"more{i}") for i, ((of, _), size) in enumerate(zip(TERMS, sizes)))
+        )
+        rows = rows.join(more, "row", "left").select(
+            *(f"`{c}`" for c in keep), "words", *((F.col(c) + F.coalesce(F.col(f"more{i}"), F.lit(0.0))).alias(c) for i, c in enumerate(sums))
+        )
+    size = F.col("words") + 1
+    scaled = [F.col(sums[0]) / size, *(F.log1p(c) for c in sums[1:]), F.log(size)]
+    return rows.select(*(f"`{c}`" for c in keep), F.array(*scaled).alias("evidence"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, frequent: int = FREQUENT) -> ToxicityModel:
+    """Count the expressions of all documents, by label, and weigh the evidence on up to ``labelled_rows`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``; held-out labels, nulls and
-    values other than 0 and 1 are not read.
+    values other than 0 and 1 are not read.  ``frequent`` bounds the table that
+    is sent to all tasks; it changes the time only.
     """
     # Written first, so that their size is known and texts are only shuffled to them if they are many.
     marks = materialize(training_labels(labels, "toxic"))
-    words = materialize(_word_counts(docs.select("doc_id", "text").join(marks, "doc_id", "left")))
-    model = ToxicityModel(words, _root(words), np.zeros(7))
-
-    def measure(bundle: pa.Table, ratios: list[dict[bytes, float]]) -> dict:
-        marks = bundle.column("label").to_pylist()
-        found = [_evidence(words_of(t), ratios[y]) for t, y in zip(texts(bundle.column("text")), marks)]
-        return {"evidence": found, "label": marks}
-
+    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
+    words = materialize(_continued(_word_counts(marked)))
+    pairs = _pair_counts(marked.where("label IS NOT NULL"), words)
+    ratios = materialize(_log_ratios(words.unionByName(pairs, allowMissingColumns=True)))
+    model = ToxicityModel(ratios, docs.sparkSession.sparkContext.broadcast(Lookup(ratios, frequent)), np.zeros(len(TERMS) + 2))
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample_ids(marks, labelled_rows)), "doc_id")
-    rows = _with_ratios(chosen, model, "evidence array<double>, label int", measure, leave_out=True).collect()
-    if rows:
-        model.weights = _fit_logistic(np.array([r.evidence for r in rows]), np.array([r.label for r in rows]))
+    rows = _evidence(chosen, model, ["label"]).toArrow()
+    if len(rows):
+        model.weights = _fit_logistic(np.array(rows["evidence"].to_pylist()), rows["label"].to_numpy())
     return model
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression (constant last), by Newton steps, halved while they overshoot."""
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
@@ -257,21 +383,31 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarr
     return w
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (1 from a score of 0.5) of every row.
+def _scored(docs: DataFrame, model: ToxicityModel, keep: Sequence[str]) -> DataFrame:
+    weights = model.weights
+    margin = F.lit(float(weights[-1]))
+    for i, weight in enumerate(weights[:-1]):
+        margin = margin + F.col("evidence")[i] * float(weight)
+    return _evidence(docs, model, keep).withColumn("score", 1 / (1 + F.exp(-margin)))
 
-    ``keep`` names the columns of ``docs`` that the result has too.
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (1 from a score of 0.5) of every row.
 
     A null or empty text has no evidence and gets the score of such texts,
-    near 0.  Rows with the same ``doc_id`` are scored one by one.
+    near 0.  Texts of any length are read whole.  Rows with the same ``doc_id``
+    are scored one by one.
     """
-    kept, kinds, weights = [c for c in keep if c not in ("held_out", "score", "predicted")], dict(docs.dtypes), model.weights
+    return score_columns(_scored(docs.select("doc_id", "text"), model, ["doc_id"]), 0.5, ["doc_id"])
 
-    def score(bundle: pa.Table, ratios: list[dict[bytes, float]]) -> dict:
-        found = np.array([_evidence(words_of(t), ratios[0]) for t in texts(bundle.column("text"))])
-        margin = np.clip(found.reshape(-1, len(weights) - 1) @ weights[:-1] + weights[-1], -30, 30)
-        return {c: bundle.column(c) for c in kept} | {"score": 1 / (1 + np.exp(-margin))}
 
-    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in kept), "score double"])
-    rows = docs.select(*(f"`{c}`" for c in dict.fromkeys([*kept, "doc_id", "text"])))
-    return score_columns(_with_ratios(rows, model, schema, score), 0.5, kept)
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents with a score under 0.5, with all their columns.
+
+    Only the ids and text hashes of toxic documents are joined, so a text moves
+    only if these are many.
+    """
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    toxic = _scored(marked, model, ["doc_id", "text_hash"]).where("score >= 0.5").select("doc_id", "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(toxic["doc_id"]) & (F.xxhash64(docs["text"]) == toxic["text_hash"])
+    return docs.join(toxic, same, "left_anti")
