@@ -17,13 +17,13 @@ from tidemark.llm.jobs import read_table, tokenizer_file
 from tidemark.llm.quality_model import fit_quality, score_quality
 from tidemark.llm.simhash import one_of_each_group
 from tidemark.llm.substring_dedup import remove_repeats
-from tidemark.llm.toxicity import fit_toxicity, score_toxicity
+from tidemark.llm.toxicity import fit_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.5."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model, keep=docs.columns).where("predicted = 0").select(docs.columns)
+    return without_toxic(docs, model)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
