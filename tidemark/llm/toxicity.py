@@ -31,9 +31,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches, materialize, texts
-from tidemark.llm.labels import sample_ids, score_columns, training_labels
+from tidemark.llm.labels import score_columns, training_labels
 
-LABELLED_ROWS = 40_000
+LABELLED_ROWS = 100_000
 DISCOUNT = 0.9
 FREQUENT = 500_000
 STEMS = (4, 6, 8)  # lengths of a word's beginnings, in bytes
@@ -160,7 +160,11 @@ def _continued(words: DataFrame) -> DataFrame:
         def of_batch(batch):
             first, key = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "key"))
             counts = [batch.column(c).to_numpy() for c in ("ordinary", "toxic", "total")]
-            for some, expression, parent in beginnings(first, batch.column("length").to_numpy(), key):
+            length = batch.column("length").to_numpy()
+            for level, (some, expression, parent) in enumerate(beginnings(first, length, key)):
+                if level == len(STEMS):  # whole words without a label say nothing themselves
+                    told = (counts[0] + counts[1] > 0) | (length <= STEMS[0])
+                    some, expression, parent = some[told], expression[told], parent[told]
                 at, sums = _summed(expression, *(c[some] for c in counts))
                 yield {"key": expression[at].view(np.int64), "parent": parent[at].view(np.int64)} | dict(zip(("ordinary", "toxic", "total"), sums))
 
@@ -233,8 +237,8 @@ def _log_ratios(expressions: DataFrame) -> DataFrame:
     left = lambda count: F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
     totals = expressions.where(F.col("parent") == _ROOT).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("ordinary", "toxic", "total")))
     words = totals.first()["total"]
-    around = expressions.select("key", "ordinary", "toxic", "total").union(totals.select(F.lit(_ROOT).cast("long"), "ordinary", "toxic", "total"))
-    kept = expressions.groupBy("parent").agg(F.sum(left("ordinary")).alias("kept_ordinary"), F.sum(left("toxic")).alias("kept_toxic"))
+    around = expressions.where("toxic > 0").select("key", "ordinary", "toxic", "total").union(totals.select(F.lit(_ROOT).cast("long"), "ordinary", "toxic", "total"))
+    kept = expressions.where("ordinary + toxic > 0").groupBy("parent").agg(F.sum(left("ordinary")).alias("kept_ordinary"), F.sum(left("toxic")).alias("kept_toxic"))
     around = around.toDF("parent", "all_ordinary", "all_toxic", "all_total").join(kept, "parent")
     some = (F.col("toxic") > 0) | ((F.col("parent") == _ROOT) & (F.col("ordinary") > 0))
     rows = expressions.where(some).join(around, "parent")
@@ -345,21 +349,20 @@ def _evidence(docs: DataFrame, model: ToxicityModel, keep: Sequence[str]) -> Dat
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, frequent: int = FREQUENT) -> ToxicityModel:
-    """Count the expressions of all documents, by label, and weigh the evidence on up to ``labelled_rows`` labelled ones.
+    """Count the expressions of all documents, and how often up to ``labelled_rows`` labelled ones of each kind hold them.
 
     ``labels`` has ``doc_id`` and ``toxic``; held-out labels, nulls and
-    values other than 0 and 1 are not read.  ``frequent`` bounds the table that
-    is sent to all tasks; it changes the time only.
+    values other than 0 and 1 are not read.  Being bounded, the labels are sent
+    to the documents, so no text moves.  ``frequent`` bounds the table of
+    expressions that is sent to all tasks; it changes the time only.
     """
-    # Written first, so that their size is known and texts are only shuffled to them if they are many.
-    marks = materialize(training_labels(labels, "toxic"))
+    marks = F.broadcast(materialize(training_labels(labels, "toxic", labelled_rows)))
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     words = materialize(_continued(_word_counts(marked)))
     pairs = _pair_counts(marked.where("label IS NOT NULL"), words)
     ratios = materialize(_log_ratios(words.unionByName(pairs, allowMissingColumns=True)))
     model = ToxicityModel(ratios, docs.sparkSession.sparkContext.broadcast(Lookup(ratios, frequent)), np.zeros(len(TERMS) + 2))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample_ids(marks, labelled_rows)), "doc_id")
-    rows = _evidence(chosen, model, ["label"]).toArrow()
+    rows = _evidence(marked.where("label IS NOT NULL"), model, ["label"]).toArrow()
     if len(rows):
         model.weights = _fit_logistic(np.array(rows["evidence"].to_pylist()), rows["label"].to_numpy())
     return model
