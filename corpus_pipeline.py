@@ -7,6 +7,9 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +23,36 @@ from tidemark.llm.substring_dedup import remove_repeats
 from tidemark.llm.toxicity import fit_toxicity, without_toxic
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+READ = ("doc_id", "text", "n_chars")
+
+
+def carries_columns(stage: Stage) -> Stage:
+    """Take columns that the stage does not read through it under private names, so that none can clash."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        private = [c if c in READ else f"carried_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*private), tables_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@carries_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.5."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return without_toxic(docs, model)
 
 
+@carries_columns
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a quality score of at least 0.3."""
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
     return score_quality(docs, model, keep=docs.columns).where("predicted = 1").select(docs.columns)
 
 
+@carries_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
@@ -42,6 +63,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     return chosen.union(docs.where("doc_id IS NULL"))
 
 
+@carries_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 13 words or more that a smaller id holds; those left empty go."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
