@@ -31,6 +31,11 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
 
 
+def _same(a, b):
+    """Equal, or numbers so large that their last digits lie beyond what a double holds."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-12)
+
+
 @pytest.fixture(scope="module")
 def utc_spark(spark):
     # Zone-aware landing times compare as UTC on both sides.
@@ -50,4 +55,5 @@ def test_job_matches_duckdb(utc_spark, folder, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables}/{t}.parquet'")
     expected = _rows(con.execute(BY_JOB[name]).fetchall())
     got = _rows(getattr(jobs, name)(utc_spark, tables).collect())
-    assert got == expected
+    assert len(got) == len(expected)
+    assert [(g, e) for g, e in zip(got, expected) if not all(map(_same, g, e))] == []

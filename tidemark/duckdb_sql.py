@@ -563,3 +563,78 @@ SELECT ticker, day,
   (ticker, day) IN (SELECT (ticker, CAST(date AS DATE)) FROM bronze_prices),
   (lower(trim(ticker)), day) IN (SELECT (lower(trim(ticker)), day) FROM have),
   (ticker, day) IN (SELECT (ticker, day) FROM fb) FROM gone"""
+
+BY_JOB["momentum_deciles"] = f"""WITH {GOLD_MARKET},
+c AS (SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, arg_max(close, date) AS last_close
+      FROM gold_market GROUP BY ALL),
+m AS (SELECT c.ticker, c.month, c.last_close / p.last_close - 1 AS past_return, n.last_close / c.last_close - 1 AS next_return
+      FROM c JOIN c p ON p.ticker = c.ticker AND p.month = c.month - INTERVAL 12 MONTH
+      JOIN c n ON n.ticker = c.ticker AND n.month = c.month + INTERVAL 1 MONTH),
+d AS (SELECT *, 1 + 10 * (row_number() OVER (PARTITION BY month ORDER BY past_return, ticker) - 1)
+                // count(*) OVER (PARTITION BY month) AS decile FROM m)
+SELECT month, decile, count(*), avg(past_return), avg(next_return) FROM d GROUP BY ALL"""
+
+# The value of each macro observation in the last accepted fetch of its series.
+_KNOWN_NOW = f"""
+{PARSED_INDICATOR_FETCHES},
+known AS (
+  SELECT series, CAST(date AS DATE) AS day, max(value) AS value
+  FROM (SELECT *, max(landed_at) OVER (PARTITION BY series) AS newest FROM parsed_fetches JOIN indicator_catalog USING (code))
+  WHERE landed_at = newest AND value IS NOT NULL AND date >= TIMESTAMP '2019-01-01' GROUP BY ALL)"""
+
+BY_JOB["growth_comparison"] = f"""WITH {GOLD_MARKET}, {_KNOWN_NOW.lstrip()},
+b AS (SELECT CAST(date AS DATE) AS day, coalesce(avg(daily_return), 0) AS r FROM gold_market GROUP BY ALL),
+s AS (SELECT min(day) AS base FROM b),
+usd AS (SELECT day, value FROM known, s WHERE series = 'usd_brl' AND value > 0 AND day >= base)
+SELECT day, (SELECT product(1 + r) FROM b x WHERE x.day <= b.day),
+  coalesce((SELECT product(1 + value / 100) FROM known k, s WHERE series = 'selic_daily' AND k.day >= base AND k.day < b.day), 1),
+  coalesce((SELECT product(1 + value / 100) FROM known k, s WHERE series = 'ipca_monthly'
+            AND k.day >= date_trunc('month', base) AND k.day < date_trunc('month', b.day)), 1),
+  (SELECT arg_max(value, u.day) / arg_min(value, u.day) FROM usd u WHERE u.day <= b.day)
+FROM b"""
+
+BY_JOB["rate_change_reaction"] = f"""WITH {GOLD_MARKET}, {_KNOWN_NOW.lstrip()},
+changes AS (SELECT * FROM (SELECT day AS change_date, lag(value) OVER (ORDER BY day) AS old_rate, value AS new_rate
+                           FROM known WHERE series = 'selic_daily') WHERE old_rate <> new_rate),
+g AS (SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n FROM gold_market),
+base AS (SELECT change_date, old_rate, new_rate, ticker, max(n) AS n FROM changes JOIN g ON date < change_date GROUP BY ALL),
+moves AS (SELECT base.*, b.close / e.close - 1 AS before, l.close / b.close - 1 AS after FROM base
+  JOIN g b USING (ticker, n) JOIN g e ON e.ticker = base.ticker AND e.n = base.n - 5
+  JOIN g l ON l.ticker = base.ticker AND l.n = base.n + 5)
+SELECT m.change_date, sector, old_rate, new_rate, count(*), avg(before), avg(after),
+  avg(after) - any_value(overall)
+FROM (SELECT *, avg(after) OVER (PARTITION BY change_date) AS overall FROM moves) m LEFT JOIN (SELECT DISTINCT ticker, sector FROM ticker_catalog) USING (ticker) GROUP BY ALL"""
+
+BY_JOB["suspect_prices"] = f"""WITH {GOLD_MARKET},
+g AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n FROM gold_market),
+t AS (SELECT g.ticker, g.n, median(abs(u.daily_return)) AS typical FROM g JOIN g u ON u.ticker = g.ticker
+      AND u.n BETWEEN g.n - 60 AND g.n - 1 GROUP BY ALL HAVING count(u.daily_return) = 60),
+j AS (SELECT g.*, typical, p.close AS previous, x.close AS following,
+        CASE WHEN x.close IS NULL THEN 'latest'
+             WHEN abs(x.close / p.close - 1) > 2 * typical * (1 + 1e-9) THEN 'step' ELSE 'spike' END AS kind
+      FROM g JOIN t USING (ticker, n) JOIN g p ON p.ticker = g.ticker AND p.n = g.n - 1
+      LEFT JOIN g x ON x.ticker = g.ticker AND x.n = g.n + 1
+      WHERE typical > 0 AND abs(g.daily_return) > 5 * typical * (1 + 1e-9))
+SELECT date, ticker, close, previous, following, daily_return, typical, kind FROM j
+WHERE kind = 'spike' OR (ticker, n - 1) NOT IN (SELECT (ticker, n) FROM j WHERE kind = 'spike')"""
+
+BY_JOB["closest_peers"] = f"""WITH {GOLD_MARKET},
+r AS (SELECT ticker, CAST(date AS DATE) AS day, arg_max_null(daily_return, date) AS x FROM gold_market GROUP BY ALL),
+p AS (SELECT a.ticker, b.ticker AS peer, count(*) AS common_days, {_pearson('a.x', 'b.x')} AS correlation
+      FROM r a JOIN r b ON a.day = b.day AND a.ticker <> b.ticker WHERE a.x IS NOT NULL AND b.x IS NOT NULL GROUP BY ALL
+      HAVING count(*) >= 60)
+SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS position, peer, common_days, correlation
+FROM p WHERE correlation IS NOT NULL QUALIFY position <= 10"""
+
+BY_JOB["price_history_repair"] = f"""WITH {SILVER_PRICES},
+valid AS (SELECT * REPLACE (upper(trim(ticker)) AS ticker) FROM primary_dated WHERE close > 0),
+kept AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY landed_at DESC, close DESC,
+  volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) = 1)
+SELECT date, ticker, open, high, low, close, volume, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1,
+  (ticker, date) NOT IN (SELECT (ticker, date) FROM stg_prices) FROM kept"""
+
+BY_JOB["stream_intraday_candles"] = """WITH s AS (
+  SELECT ticker, date_trunc('hour', landed_at AT TIME ZONE 'UTC') AS hour, landed_at, "Close" AS c, "Volume" AS v
+  FROM primary_bars WHERE "Close" > 0 AND NOT isnan("Close") AND landed_at >= CAST("Date" AS TIMESTAMPTZ)
+    AND landed_at < CAST("Date" AS TIMESTAMPTZ) + INTERVAL 24 HOUR)
+SELECT ticker, hour, arg_min(c, (landed_at, c)), max(c), min(c), arg_max(c, (landed_at, c)), max(v) FROM s GROUP BY ALL"""

@@ -24,7 +24,7 @@ from tidemark.functions.dates import (
 )
 from tidemark.functions.numbers import lenient_number, two_decimals
 from tidemark.functions.strings import has_listed_suffix, listed_symbol
-from tidemark.operators import aggregates, audit, history, quality, reporting, returns
+from tidemark.operators import aggregates, audit, events, history, peers, quality, reporting, returns
 from tidemark.operators.filters import drop_null_observations as _drop_nulls
 from tidemark.operators.filters import history_window
 from tidemark.operators.filters import valid_prices
@@ -610,23 +610,40 @@ def gold_restatements(spark: SparkSession, tables_dir: str, cutoff: str = "2024-
     return history.restatements(before, p.gold_market_daily)
 
 
-def macro_vintage_history(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
-    """Every value of each macro observation and when it was known, written to ``gold``.
+def _macro_vintages(spark: SparkSession, tables_dir: str, start_date: str) -> DataFrame:
+    """Every value of each macro observation and when it was known.
 
     The parsed fetches are written to the checkpoint folder first, so the long
     payloads are parsed once.
     """
-    landing, wh = Landing(spark, tables_dir), Warehouse(spark)
+    landing = Landing(spark, tables_dir)
     fetches = catalogued_fetches(landing.indicator_payloads, landing.indicator_catalog)
     fetches = fetches.withColumn("fetch", F.xxhash64("payload"))
-    observations = wh.materialize(parse_indicator_fetches(fetches, keep=["series", "landed_at", "fetch"]))
+    parsed = parse_indicator_fetches(fetches, keep=["series", "landed_at", "fetch"])
     # The start date bounds the dates shown, not which fetches count.
-    vintages = history_window(history.value_vintages(observations), start_date)
-    return wh.write_table(
+    return history_window(history.value_vintages(Warehouse(spark).materialize(parsed)), start_date)
+
+
+def _macro_known_now(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
+    """The present value of each macro observation, from the last accepted fetch of its series."""
+    return _macro_vintages(spark, tables_dir, start_date).where("known_to IS NULL")
+
+
+def macro_vintage_history(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
+    """Every value of each macro observation and when it was known, written to ``gold``."""
+    vintages = _macro_vintages(spark, tables_dir, start_date)
+    return Warehouse(spark).write_table(
         vintages.select("series", "date", "value", "known_from", "known_to"), "gold", "macro_vintage_history"
     )
 
 
+def price_history_repair(spark: SparkSession, tables_dir: str, start_date: str = DEFAULT_START_DATE) -> DataFrame:
+    """Primary prices from every landing and ticker spelling, written to ``gold``; bronze and silver stay as they are."""
+    p = _pipeline(spark, tables_dir, start_date)
+    landed = history_window(normalize_primary_bars(p.landing.primary_bars, keep_landed_at=True), start_date)
+    return Warehouse(spark).write_table(history.repaired_prices(landed, p.stg_market_prices), "gold", "price_history_repair")
+
+
 def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading days missing inside each listed ticker's history, and whether landed data has them."""
     p = _pipeline(spark, tables_dir)
@@ -652,6 +669,32 @@ def sma_crossover_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.crossover_trades(_pipeline(spark, tables_dir).gold_market_daily)
 
 
+def momentum_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether past winners keep winning: next month's returns by decile of the past year's."""
+    return returns.momentum_deciles(_pipeline(spark, tables_dir).gold_market_daily)
+
+
+def growth_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one unit of money became in shares, at the policy rate and in dollars, next to inflation."""
+    return returns.growth_comparison(_pipeline(spark, tables_dir).gold_market_daily, _macro_known_now(spark, tables_dir))
+
+
+def rate_change_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each sector's shares moved in the weeks before and after every change of the policy rate."""
+    p = _pipeline(spark, tables_dir)
+    return events.rate_change_reaction(p.gold_market_daily, _macro_known_now(spark, tables_dir), p.ticker_metadata)
+
+
+def suspect_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published closes that jump far beyond their ticker's usual moves."""
+    return events.suspect_prices(_pipeline(spark, tables_dir).gold_market_daily)
+
+
+def closest_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every ticker, the ten others whose daily returns correlate most with its own."""
+    return peers.closest_peers(_pipeline(spark, tables_dir).gold_market_daily, Warehouse(spark).materialize)
+
+
 def report_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write every report dataset from freshly published gold tables."""
     return refresh.report_build(_pipeline(spark, tables_dir), Warehouse(spark))
@@ -737,3 +780,9 @@ def stream_invalid_close_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """Drain the primary-bar stream into per-ticker invalid-close counts and return them."""
     wh, ckpt = _stream_space(spark, "stream-invalid-close", tables_dir)
     return streaming.run_invalid_close_counts(Landing(spark, tables_dir), wh, ckpt)
+
+
+def stream_intraday_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the primary-bar stream into hourly candles of the day's price snapshots and return them."""
+    wh, ckpt = _stream_space(spark, "stream-candles", tables_dir)
+    return streaming.run_intraday_candles(Landing(spark, tables_dir), wh, ckpt)

@@ -1,10 +1,14 @@
-"""What changed over time: restated prices, macro vintages, missing bars and build incidents."""
+"""What changed over time: restated and repaired prices, macro vintages, missing bars and build incidents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.filters import valid_prices
+from tidemark.operators.timeseries import previous_ratio
+from tidemark.schemas import PRICE_COLUMNS
+
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of two builds of the gold market table that differ in close or daily return.
@@ -144,3 +148,26 @@ def build_incidents(run_results: DataFrame) -> DataFrame:
             "recovered_at",
         )
     )
+
+
+def repaired_prices(landed_bars: DataFrame, stg_prices: DataFrame) -> DataFrame:
+    """The last valid bar of every ticker and date from all landings and spellings, with its daily return.
+
+    ``landed_bars`` are normalised bars with ``landed_at``.  ``recovered``
+    tells that ``stg_prices`` lacks the bar.  The rank is limited to 1, so
+    that bars landed many times are thinned out before they are shuffled.
+    """
+    ticker = F.upper(F.regexp_replace("ticker", r"^\s+|\s+$", ""))
+    order = [F.desc_nulls_last(c) for c in ("landed_at", "close", "volume", "open", "high", "low")]
+    last_valid = Window.partitionBy("ticker", "date").orderBy(*order)
+    bars = (
+        valid_prices(landed_bars)
+        .withColumn("ticker", ticker)
+        .withColumn("place", F.row_number().over(last_valid))
+        .where("place = 1")
+        .select(*PRICE_COLUMNS, previous_ratio("close", partition_by=["ticker"]).alias("daily_return"))
+    )
+    published = stg_prices.select("ticker", "date", F.lit(False).alias("recovered"))
+    return bars.join(published, ["ticker", "date"], "left").select(
+        *bars.columns, F.coalesce("recovered", F.lit(True)).alias("recovered")
+    )

@@ -13,6 +13,7 @@ from tidemark.streaming.bars import (
     run_latest_close,
     run_invalid_close_counts,
 )
+from tidemark.streaming.candles import run_intraday_candles
 from tidemark.streaming.indicators import run_indicator_payloads_bronze
 
 # Names how streams store their tables; a stream starts over when this changes.
@@ -25,4 +26,5 @@ __all__ = [
     "run_latest_close",
     "run_invalid_close_counts",
     "run_indicator_payloads_bronze",
+    "run_intraday_candles",
 ]
