@@ -7,12 +7,16 @@ from html import unescape
 
 import numpy as np
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A quote opens a value only after "=".  A tag that nothing ends reaches to the end of the page, so none is scanned twice.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|$)", re.S
+)
+_OPENING = re.compile(r"</?([a-zA-Z][^\s/>]*+)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is never shown as text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "textarea", "select", "button", "object"}
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "textarea", "select", "button", "object"}
 VOID = {"br", "img", "input", "hr", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -33,9 +37,13 @@ PURPOSES = {
     "share": {"share", "sharing", "social", "follow", "print", "login", "search", "form"},
     "article": {"article", "content", "post", "entry", "main", "story", "text", "body", "prose", "markdown", "page"},
 }
+# A name with one of these words first or last tells a state, such as "comments-open", and not what an element is for.
+STATES = ({"has", "no", "with", "is"}, {"enabled", "disabled", "open", "closed", "on", "off", "free"})
 _PURPOSE = {word: i for i, words in enumerate(PURPOSES.values()) for word in words}
 TAGS = {tag: i for i, tag in enumerate(("nav", "header", "footer", "aside", "form", "article", "main", "p", "h", "li", "ul", "table", "div", "section"))}
 _TAG_GROUP = {"ol": "ul", "dl": "ul", "dt": "li", "dd": "li", "td": "table", "th": "table", "tr": "table", **{f"h{i}": "h" for i in range(1, 7)}, "fieldset": "form", "menu": "nav", "blockquote": "p", "pre": "p", "figcaption": "p"}
+# Elements that end a hidden one whose own end is missing.
+BLOCKS = {*TAGS, *_TAG_GROUP, "body", "figure"} - {"h"}
 FEATURES = 12 + 2 * len(TAGS) + 2 * len(PURPOSES)
 
 
@@ -52,6 +60,18 @@ class Page:
         stack: list[tuple[str, int]] = [("body", 0)]
         buffer: list[str] = []
         links, at, skip = 0, 0, 0
+        endless: set[str] = set()  # hidden elements without an end tag in the rest of the page
+
+        def end_of_hidden(name: str) -> int:
+            """Where a hidden element ends: at its end tag or, failing that, at the next block; code reaches to the end."""
+            if name not in endless:
+                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+                if end:
+                    return end.end()
+                endless.add(name)
+            if name in ("script", "style"):
+                return len(html)
+            return next((m.start() for m in _OPENING.finditer(html, at) if m[1].lower() in BLOCKS), len(html))
 
         def flush() -> None:
             nonlocal links
@@ -85,9 +105,7 @@ class Page:
                     close(depth)
             elif name in HIDDEN:
                 if not m[3].endswith("/"):
-                    end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-                    body = None if end or name != "head" else re.compile("<body", re.I).search(html, at)
-                    skip = at = end.end() if end else body.start() if body else len(html)
+                    skip = at = end_of_hidden(name)
                 buffer.append(" ")
             elif name in VOID:
                 buffer.append(" ")
@@ -95,7 +113,7 @@ class Page:
                     flush()
             elif name in INLINE:
                 stack.append((name, stack[-1][1]))
-            elif name not in ("html", "body"):
+            elif name not in ("html", "head", "body"):
                 ends = CLOSES.get(name)
                 for i in range(len(stack) - 1, 0, -1):
                     tag = stack[i][0]
@@ -119,9 +137,12 @@ class Page:
         """Bits of the purposes that the class, id and role name."""
         bits = 0
         for names in _NAMES.findall(attributes):
-            for word in _PARTS.findall("".join(names)):
-                kind = _PURPOSE.get(word.lower())
-                bits |= 0 if kind is None else 1 << kind
+            for name in "".join(names).split():
+                words = [word.lower() for word in _PARTS.findall(name)]
+                if len(words) > 1 and (words[0] in STATES[0] or words[-1] in STATES[1]):
+                    continue
+                for kind in filter(None.__ne__, map(_PURPOSE.get, words)):
+                    bits |= 1 << kind
         return bits
 
     def features(self) -> np.ndarray:
