@@ -23,7 +23,11 @@ FAMILIES = [
     ("gpl", "general", ("gnu general public license", "general public license"), ("1", "2", "3", "2 0", "3 0")),
     ("lgpl", "lesser", ("gnu lesser general public license", "lesser general public license"), ("2", "2 1", "3", "3 0")),
     ("agpl", "affero", ("gnu affero general public license", "affero general public license"), ("1", "3", "3 0")),
+    ("gpl", "gpl", ("gpl",), ("1", "2", "3", "2 0", "3 0")),
+    ("lgpl", "lgpl", ("lgpl",), ("2", "2 1", "3", "2 0", "3 0")),
+    ("agpl", "agpl", ("agpl",), ("1", "3", "3 0")),
     ("mpl", "mozilla", ("mozilla public license",), ("1 0", "1 1", "2 0")),
+    ("mpl", "mpl", ("mpl",), ("1 0", "1 1", "2 0")),
     ("epl", "eclipse", ("eclipse public license",), ("1 0", "2 0")),
     ("cddl", "distribution", ("common development and distribution license",), ("1 0", "1 1")),
     ("eupl", "european", ("european union public licence", "european union public license"), ("1 0", "1 1", "1 2")),
@@ -36,15 +40,25 @@ FAMILIES = [
     ("cc-by-nc", "nc", ("cc by nc",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc", "noncommercial", ("creative commons attribution noncommercial",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nd", "nd", ("cc by nd",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nd", "attribution", ("creative commons attribution noderivatives", "creative commons attribution noderivs"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc-sa", "nc", ("cc by nc sa",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nc-sa", "noncommercial", ("creative commons attribution noncommercial sharealike",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc-nd", "nc", ("cc by nc nd",), ("1 0", "2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nc-nd", "noncommercial", ("creative commons attribution noncommercial noderivatives", "creative commons attribution noncommercial noderivs"), ("1 0", "2 0", "2 5", "3 0", "4 0")),
 ]
 # Ways to write a name with its version.
-FORMS = ("{name} version {version}", "{name} v {version}", "{name} v{version}", "{name} {version}")
+FORMS = ("{name} version {version}", "{name} v {version}", "{name} v{version}", "{name}v{version}", "{name} {version}")
+# Labels of licenses without a family above, by their names in SPDX tags.
+SPDX_NAMES = {
+    "mit": "mit", "isc": "isc", "bsd 2 clause": "bsd-2-clause", "bsd 3 clause": "bsd-3-clause", "zlib": "zlib",
+    "unlicense": "unlicense", "cc0 1 0": "cc0", "bsl 1 0": "boost", "wtfpl": "wtfpl", "odbl 1 0": "odbl",
+}
 # Label, keyword, pattern and confidence of single signatures.
 SINGLE = [
     ("mit", "mit", r"(?:the )?mit licen[sc]e", 0.9),
     ("mit", "sublicense", r"to use copy modify merge publish distribute sublicense and or sell copies", 1.0),
+    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software", 1.0),
+    ("isc", "permission", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee", 1.0),
     ("isc", "isc", r"(?:the )?isc licen[sc]e", 0.9),
     ("bsd", "bsd", r"(?:new |modified |simplified |revised )?bsd licen[sc]e", 0.8),
     ("bsd-2-clause", "bsd", r"bsd (?:2|two) clause(?: licen[sc]e)?|(?:2|two) clause bsd(?: licen[sc]e)?", 0.95),
@@ -106,15 +120,22 @@ def build_signatures() -> dict[bytes, list[Signature]]:
         for version in versions:
             tag = f"spdx license identifier {label.replace('-', ' ')} {version}"
             add(f"{label}-{version.replace(' ', '.')}", "spdx", tag, 3, 1.0)
+    for name, label in SPDX_NAMES.items():
+        add(label, "spdx", f"spdx license identifier {name}", 3, 1.0)
     return dict(by_keyword)
 
 
 def suppress(found: list[Detection]) -> list[Detection]:
-    """Detections without those contained in a better one: higher priority first, then longer, then earlier."""
+    """Detections without those contained in a better one: of higher priority, or longer with the same one.
+
+    Sorted by start, a detection is contained if one before it reaches as far.
+    """
     kept: list[Detection] = []
-    for d in sorted(found, key=lambda d: (-d.priority, d.start - d.end, d.start, d.label)):
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
+    reach: dict[int, int] = defaultdict(int)
+    for d in sorted(found, key=lambda d: (d.start, -d.end, -d.priority, d.label)):
+        if all(end < d.end for priority, end in reach.items() if priority >= d.priority):
             kept.append(d)
+        reach[d.priority] = max(reach[d.priority], d.end)
     return kept
 
 
