@@ -7,7 +7,8 @@ in it, and never counts as less than nothing.  The share (class prior) is
 estimated from the labelled rows.
 
 The model is additive: each measure of a text is cut at its quantiles, and
-each interval has a weight.
+each interval has a weight.  Texts with equal intervals count as one row with
+a number of copies, and Spark sums the risk over all rows in every step.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_batches, texts
-from tidemark.llm.labels import sample_ids, training_labels, with_scores
+from tidemark.llm.batches import map_batches, materialize, texts
+from tidemark.llm.labels import training_labels, with_scores
 from tidemark.llm.quality_rules import Document, duplicate_lines, repeated_words, symbol_count
 
 SAMPLE_ROWS = 20_000
 INTERVALS = 12
+STEPS, AVERAGED = 60, 20
 _UPPER = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _DIGITS = re.compile(r"[0-9]")
 
@@ -63,42 +65,81 @@ def _measures(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 class QualityModel:
-    """Cut points of each measure and a weight for each interval."""
+    """Cut points of each measure (ascending) and a weight for passing each of them, with a constant last."""
 
     def __init__(self, cuts: np.ndarray, weights: np.ndarray):
         self.cuts, self.weights = cuts, weights
 
-    def features(self, measures: np.ndarray) -> np.ndarray:
-        """One column for each cut point (1 where the measure is above it) and a constant."""
-        above = measures[:, :, None] > self.cuts[None]
-        return np.column_stack([above.reshape(len(measures), -1), np.ones(len(measures))]).astype(float)
+    def intervals(self, measures: np.ndarray) -> np.ndarray:
+        """How many cut points each measure of each text is above."""
+        found = [np.searchsorted(cuts, column, side="left") for cuts, column in zip(self.cuts, measures.T)]
+        return np.stack(found, axis=1).astype(np.uint8)
+
+    def of_intervals(self, intervals: np.ndarray) -> np.ndarray:
+        passed = np.cumsum(self.weights[:-1].reshape(self.cuts.shape), axis=1)
+        worth = np.column_stack([np.zeros(len(passed)), passed])
+        margin = worth[np.arange(len(worth)), intervals].sum(axis=1) + self.weights[-1]
+        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
     def score(self, measures: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(measures) @ self.weights, -30, 30)))
+        return self.of_intervals(self.intervals(measures))
 
+    def sums(self, intervals: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of all texts above each cut point, and of all texts."""
+        size = self.cuts.shape[1] + 1
+        of_each = np.stack([np.bincount(column, values, size) for column in intervals.T])
+        above = of_each[:, ::-1].cumsum(axis=1)[:, -2::-1]
+        return np.append(above.ravel(), values.sum())
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> QualityModel:
-    """Minimise the non-negative unbiased risk with the logistic loss."""
-    quantiles = np.linspace(0, 1, INTERVALS + 2)[1:-1]
-    spread = np.concatenate([quantiles, 1 - np.geomspace(0.002, 0.08, 6), np.geomspace(0.002, 0.08, 6)])
-    model = QualityModel(np.quantile(unlabelled, spread, axis=0).T, np.zeros(0))
-    p, u = model.features(positive), model.features(unlabelled)
-    w, first, second = np.zeros(p.shape[1]), 0.0, 0.0
-    for step in range(1, steps + 1):
-        sp, su = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (p, u))
-        on_good = -prior * ((1 - sp) @ p) / len(p)
-        on_bad = su @ u / len(u) - prior * (sp @ p) / len(p)
-        risk = -np.log(1 - su + 1e-12).mean() + prior * np.log(1 - sp + 1e-12).mean()
+
+def _rows(intervals: list[bytes], measures: int) -> np.ndarray:
+    return np.frombuffer(b"".join(intervals), np.uint8).reshape(len(intervals), measures)
+
+
+def _risk_on_web(web: DataFrame, model: QualityModel) -> np.ndarray:
+    """Summed over all texts: the scores above each cut point, all scores, and the loss if all were bad.
+
+    Each task sends one row of a few hundred numbers.
+    """
+
+    def add_up():
+        def of_batch(batch):
+            found, copies = _rows(batch.column("intervals").to_pylist(), len(model.cuts)), batch.column("copies").to_numpy()
+            scores = model.of_intervals(found)
+            return {"sums": [np.append(model.sums(found, scores * copies), -(np.log1p(-scores) * copies).sum())]}
+
+        return of_batch
+
+    return np.sum([r.sums for r in map_batches(web, "sums array<double>", add_up).collect()], axis=0)
+
+
+def minimise_risk(trusted: np.ndarray, web: DataFrame, cuts: np.ndarray, prior: float) -> QualityModel:
+    """Minimise the non-negative unbiased risk with the logistic loss.
+
+    ``trusted`` has the intervals of each good text, ``web`` those of all
+    texts (``intervals``, ``copies``).  Every step sums the risk over all of
+    them.
+    """
+    model = QualityModel(cuts, np.zeros(cuts.size + 1))
+    texts = web.agg(F.sum("copies")).first()[0]
+    first, second, settled = 0.0, 0.0, []
+    for step in range(1, STEPS + 1):
+        good, on_web = model.of_intervals(trusted), _risk_on_web(web, model) / texts
+        on_good = -prior * model.sums(trusted, 1 - good) / len(trusted)
+        on_bad = on_web[:-1] - prior * model.sums(trusted, good) / len(trusted)
+        risk = on_web[-1] + prior * np.log1p(-good).mean()
         # Below zero the estimate has overfitted: step back from it.
-        gradient = (on_good + on_bad if risk >= 0 else -on_bad) + 1e-4 * w
+        gradient = (on_good + on_bad if risk >= 0 else -on_bad) + 1e-4 * model.weights
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        w = w - 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    model.weights = w
-    return model
+        step_size = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        model = QualityModel(cuts, model.weights - step_size)
+        settled.append(model.weights)
+    # The steps swing around the point where the risk on bad text is zero, so their mean is nearer to it than the last.
+    return QualityModel(cuts, np.mean(settled[-AVERAGED:], axis=0))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on up to ``sample_rows`` trusted documents and as many unlabelled ones.
+    """Fit on up to ``sample_rows`` trusted documents and on all documents as unlabelled ones.
 
     ``labels`` has ``doc_id`` and ``quality``; held-out labels, nulls and
     values other than 0 and 1 are not read.  Without any trusted document
@@ -106,15 +147,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     """
     chosen = training_labels(labels, "quality", 2 * sample_rows)
     share = chosen.agg(F.avg("label")).first()[0]
-    trusted = chosen.where("label = 1").select("doc_id", F.lit(True).alias("trusted")).limit(sample_rows)
-    web = sample_ids(docs.select("doc_id"), sample_rows).distinct().select("doc_id", F.lit(False).alias("trusted"))
-    rows = _measures(docs.select("doc_id", "text").join(F.broadcast(trusted.union(web)), "doc_id"), "trusted").collect()
-    measures = np.array([r.measures for r in rows]).reshape(len(rows), len(measure_text("")))
-    is_trusted = np.array([r.trusted for r in rows], dtype=bool)
-    if not share or not is_trusted.any() or is_trusted.all():
-        cuts = np.zeros((measures.shape[1], 1))
-        return QualityModel(cuts, np.zeros(cuts.size + 1))
-    return minimise_risk(measures[is_trusted], measures[~is_trusted], share)
+    measured = materialize(_measures(docs.select("doc_id", "text"), "doc_id"))
+    good = chosen.where("label = 1").select("doc_id").limit(sample_rows)
+    trusted = np.array([r.measures for r in measured.join(F.broadcast(good), "doc_id", "left_semi").collect()])
+    if not share or not len(trusted):
+        return QualityModel(np.zeros((len(measure_text("")), 1)), np.zeros(len(measure_text("")) + 1))
+    quantiles = np.linspace(0, 1, INTERVALS + 2)[1:-1]
+    spread = np.sort([*quantiles, *(1 - np.geomspace(0.002, 0.08, 6)), *np.geomspace(0.002, 0.08, 6)]).tolist()
+    found = measured.agg(*(F.percentile_approx(F.col("measures")[i], spread).alias(f"m{i}") for i in range(trusted.shape[1])))
+    values = np.array(found.first())
+    # A value that many texts share is told apart from those below it and from those above it.
+    model = QualityModel(np.sort(np.column_stack([values, np.nextafter(values, -np.inf)]), axis=1), np.zeros(0))
+
+    def place():
+        def of_batch(batch):
+            measures = np.array(batch.column("measures").to_pylist()).reshape(-1, len(model.cuts))
+            return {"intervals": [row.tobytes() for row in model.intervals(measures)]}
+
+        return of_batch
+
+    placed = map_batches(measured.select("measures"), "intervals binary", place)
+    web = materialize(placed.groupBy("intervals").agg(F.count("*").alias("copies")))
+    return minimise_risk(model.intervals(trusted), web, model.cuts, share)
 
 
 def score_quality(
