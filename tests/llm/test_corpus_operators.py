@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidemark.llm import byte_pairs, components, html_extraction, license_scan, packing, quality_rules
+from tidemark.llm import byte_pairs, components, html_extraction, license_scan, packing, quality_rules, vector_search
 from tidemark.llm.quality_model import fit_quality, score_quality
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.substring_dedup import remove_repeats
@@ -80,6 +80,24 @@ def test_nearest_vectors_match_brute_force(spark):
     assert top_k(table.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 2_000, 2**26])
+def test_nearest_vectors_across_blocks_with_many_copies(spark, monkeypatch, size):
+    monkeypatch.setattr(vector_search, "CANDIDATES", 100)
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    rng = np.random.default_rng(4)
+    vectors = {i: [float(x) * size for x in rng.integers(-9, 9, 1 + i % 12)] for i in range(900)}
+    vectors |= {i: vectors[11] for i in range(0, 900, 3)}
+    found = top_k(spark.createDataFrame([*vectors.items()], "vec_id long, vector array<double>"), "vec_id % 50 = 0", 3)
+    # Vectors are read where they are stored; the one exchange is of the best candidates, by query.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and plan.count("Exchange ") == 1
+    expected = []
+    for q in range(0, 900, 50):
+        scores = ((-sum(int(a) * int(b) for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:3], 1)]
+    same(map(tuple, found.collect()), expected)
+
+
 def test_rule_counts(spark):
     text = "\n".join(["a b c d", "a b c d", " ", " ", "# x|"])
     row = quality_rules.apply_rules(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()

@@ -2,13 +2,15 @@
 
 Vectors of integers are cut into segments.  From the means and deviations of
 two vectors' segments follows a lower bound of their distance, and with their
-lengths an upper bound of their inner product.  Coarse segments rule out most
-candidates, fine segments most of the rest, and the survivors get exact
+lengths an upper bound of their inner product.  Coarse segments rule out
+candidates first, fine segments more of the rest, and the survivors get exact
 scores.  Bounds are loosened by more than rounding can amount to, so that the
 result is exact.
 
-Queries and candidates travel in blocks of rows.  Every candidate block meets
-every query block; each meeting returns at most k rows for a query.
+Queries and candidates are stored once, in blocks of rows, and every candidate
+block is read against every query block.  So no vector is shuffled for a
+meeting.  A task keeps the best k of each of its queries from block to block,
+which are also what the next block's bounds have to reach.
 """
 
 from __future__ import annotations
@@ -16,14 +18,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import materialize
+from tidemark.llm.vectors import as_matrix, is_finite
 
-BLOCK = 4096
+QUERIES, CANDIDATES = 8192, 16384
 COARSE, FINE = 4, 16
+# Queries and candidates compared at a time, so that their scores fit in a processor's cache.
+TILE = 256, 2048
+NONE = np.iinfo(np.int64).min
 
 
 def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -33,43 +39,75 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     for part in parts:
         scale = np.sqrt(part.shape[1])
         columns += [part.mean(axis=1) * scale, part.std(axis=1) * scale]
-    return np.stack(columns, axis=1)
-
-
-def _best(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    """For each query its k best candidates of one block."""
-    width = max(queries["vector"].map(len).max(), candidates["vector"].map(len).max())
-
-    def matrix(rows: pd.DataFrame) -> np.ndarray:
-        out = np.zeros((len(rows), width))
-        for i, vector in enumerate(rows["vector"]):
-            out[i, : len(vector)] = vector
-        return out
-
-    q, x = matrix(queries), matrix(candidates)
-    q_ids, x_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    # Integer sums under 2**53 are exact in doubles; larger ones are summed as Python integers.
-    exact = float(np.abs(q).max(initial=0)) * float(np.abs(x).max(initial=0)) * max(width, 1) < 2**53
-    slack = 1e-9 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max(initial=0) + 1e-6
-    coarse = [_statistics(v, COARSE) for v in (q, x)]
-    fine = [_statistics(v, FINE) for v in (q, x)]
-    found = []
-    for i in range(len(q)):
-        bound = coarse[1] @ coarse[0][i] + slack[i]
-        bound[x_ids == q_ids[i]] = -np.inf
-        # The candidates of the highest bounds give a first k-th best score.
-        first = np.argpartition(-bound, min(4 * k, len(bound) - 1))[: 4 * k]
-        scores = np.sort((x[first] @ q[i])[np.isfinite(bound[first])])
-        least = scores[-k] if len(scores) >= k else -np.inf
-        left = np.flatnonzero((bound >= least) & np.isfinite(bound))
-        left = left[fine[1][left] @ fine[0][i] + slack[i] >= least]
-        if exact:
-            scores = (x[left] @ q[i]).astype(np.int64)
+    return np.stack(columns, axis=1).astype(np.float32)
+
+
+class Best:
+    """The k best candidates so far of each query of a block; ``NONE`` is the score of a free place."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self.query_ids = query_ids
+        self.scores = np.full((len(query_ids), k), NONE)
+        self.ids = np.full((len(query_ids), k), np.iinfo(np.int64).max)
+
+    def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge candidates, given with the row of their query, into the best."""
+        k = self.ids.shape[1]
+        changed = np.unique(rows)
+        rows = np.concatenate([np.repeat(changed, k), rows])
+        ids = np.concatenate([self.ids[changed].ravel(), ids])
+        scores = np.concatenate([self.scores[changed].ravel(), scores])
+        order = np.lexsort((ids, ~scores, rows))  # ~ turns the order of integers round without overflow
+        firsts = np.searchsorted(rows[order], changed)
+        kept = order[firsts[:, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[kept], scores[kept]
+
+    def search(self, q: np.ndarray, x: np.ndarray, x_ids: np.ndarray) -> None:
+        """Compare all queries ``q`` with the candidates ``x``."""
+        largest = float(np.abs(q).max(initial=0)) * float(np.abs(x).max(initial=0)) * max(q.shape[1], 1)
+        # Integer sums under 2**24 are exact in floats and under 2**53 in doubles; larger ones are summed as Python integers.
+        number = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
+        slack = 1e-5 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max(initial=0) + 1e-3
+        levels = [(_statistics(q, n), _statistics(x, n)) for n in (COARSE, FINE)]
+        if number is object:
+            q, x = (np.array([[int(c) for c in row] for row in m.tolist()], dtype=object).reshape(m.shape) for m in (q, x))
         else:
-            scores = np.array([sum(int(a) * int(b) for a, b in zip(x[j], q[i])) for j in left], dtype=object)
-        best = sorted(zip((-scores).tolist(), x_ids[left].tolist()))[:k]
-        found += [(q_ids[i], j, -score) for score, j in best]
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+            q, x = q.astype(number), x.astype(number)
+        start, width = 0, 64  # few candidates at first, which give later ones a score to reach
+        while start < len(x):
+            for top in range(0, len(q), TILE[0]):
+                rows = slice(top, top + TILE[0])
+                least = self.scores[rows, -1]
+                reach = np.float32(least - slack[rows])[:, None]
+                left = np.arange(start, min(start + width, len(x)))
+                for of_q, of_x in levels:
+                    left = left[(of_q[rows] @ of_x[left].T >= reach).any(axis=0)]
+                if not left.size:
+                    continue
+                scores = q[rows] @ x[left].T
+                row, column = np.divmod(np.flatnonzero(scores >= least.astype(number)[:, None]), len(left))
+                found, ids = scores[row, column].astype(np.int64), x_ids[left[column]]
+                better = (found > least[row]) | (ids < self.ids[rows, -1][row])
+                better &= ids != self.query_ids[rows][row]
+                if better.any():
+                    self.add(top + row[better], ids[better], found[better])
+            start, width = start + width, min(4 * width, TILE[1])
+
+    def columns(self) -> dict[str, np.ndarray]:
+        row, place = np.nonzero(self.scores != NONE)
+        return {"query_id": self.query_ids[row], "vec_id": self.ids[row, place], "score": self.scores[row, place]}
+
+
+def _blocks(vectors: DataFrame, count: int, number: str, name: str) -> DataFrame:
+    """The vectors in ``count`` rows of some thousand each, stored; of rows with one id the greatest vector."""
+    dealt = vectors.select(
+        F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(name),
+        "vec_id",
+        F.col("vector").cast(f"array<{number}>").alias("vector"),
+    )
+    single = dealt.repartition(count, name).groupBy(name, "vec_id").agg(F.max("vector").alias("vector"))
+    rows = single.groupBy(name).agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
+    return materialize(rows.select(name, F.col("rows.vec_id").alias(f"{name}_ids"), F.col("rows.vector").alias(f"{name}_vectors")))
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
@@ -82,36 +120,37 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     part.  A shorter vector counts as ending in zeros.  Rows that share a
     ``vec_id`` are one vector, the greatest of them.  Ties go to smaller ids.
     """
-    usable = vectors.where(
-        "vec_id IS NOT NULL AND vector IS NOT NULL"
-        " AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-    )
-    rows = materialize(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    n = rows.count()
-    blocks = -(-n // BLOCK) or 1
-    query_blocks = -(-rows.where(is_query).count() // BLOCK) or 1
-
-    def in_block(count: int):
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    # One row for each block: at most some thousand vectors.
-    def packed(source: DataFrame, count: int, name: str) -> DataFrame:
-        pair = F.struct("vec_id", "vector")
-        return source.groupBy(in_block(count).alias(name)).agg(F.collect_list(pair).alias(f"{name}_rows"))
-
-    queries = packed(rows.where(is_query), query_blocks, "queries").withColumn(
-        "candidates", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    meetings = queries.join(packed(rows, blocks, "candidates"), "candidates").select("queries_rows", "candidates_rows")
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite("vector"))
+    n, queries, width, largest = usable.agg(
+        F.count("*"),
+        F.count_if(F.expr(is_query)),
+        F.coalesce(F.max(F.size("vector")), F.lit(0)),
+        F.coalesce(F.max(F.array_max(F.transform("vector", F.abs))), F.lit(0.0)),
+    ).first()
+    number = "smallint" if largest < 2**15 else "double"
+    # Small tables are dealt to all cores.
+    count = max(-(-n // CANDIDATES), min(-(-n // 1024), vectors.sparkSession.sparkContext.defaultParallelism), 1)
+    candidates = _blocks(usable, count, number, "candidates")
+    asked = _blocks(usable.where(is_query), -(-queries // QUERIES) or 1, number, "queries")
+    # Each task reads some blocks of either side from storage.
+    meetings = candidates.join(asked.hint("shuffle_replicate_nl"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, Best] = {}
         for batch in batches:
-            for q, x in zip(batch["queries_rows"], batch["candidates_rows"]):
-                yield _best(*(pd.DataFrame([(r["vec_id"], r["vector"]) for r in rows], columns=["vec_id", "vector"]) for rows in (q, x)), k)
-
-    best = meetings.repartition(blocks * query_blocks).mapInPandas(search, "query_id long, vec_id long, score long")
+            for i, block in enumerate(batch.column("queries").to_pylist()):
+                q_ids, q, x_ids, x = (
+                    batch.column(name)[i].values for name in ("queries_ids", "queries_vectors", "candidates_ids", "candidates_vectors")
+                )
+                if block not in best:
+                    best[block] = Best(q_ids.to_numpy().copy(), k)
+                best[block].search(as_matrix(q, width), as_matrix(x, width), x_ids.to_numpy())
+        for found in best.values():
+            yield pa.RecordBatch.from_pydict(found.columns())
+
+    found = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
 
