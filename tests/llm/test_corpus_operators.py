@@ -64,6 +64,22 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(docs, ranks):
     short = docs.where("length(text) < 5000 OR text IS NULL")
     kept = [e for e, row in zip(expected, odd_rows()) if len(row[1] or "") < 5000]
     same(map(tuple, byte_pairs.digest_documents(short, ranks, table_size=20).collect()), kept)
+    same(map(tuple, byte_pairs.digest_documents(docs, ranks).collect()), expected)
+
+
+def test_long_words_are_folded_like_short_ones(ranks):
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    words = ["x" * 20_000, "".join(rng.choices("abtheinér", k=50_000)), "=" * 999, "日本語" * 700]
+    for word in words + ["".join(rng.choices("abtheinér", k=rng.randint(1, 12))) for _ in range(500)]:
+        assert byte_pairs.encode_word(word.encode(), ranks) == library.encode_ordinary(word)
+
+
+def test_documents_are_encoded_in_one_pass_without_a_word_count(docs, ranks):
+    started = docs.sparkSession.sparkContext.statusTracker()
+    docs.sparkSession.sparkContext.setJobGroup("token digests", "planning")
+    plan = byte_pairs.digest_documents(docs, ranks)._jdf.queryExecution().executedPlan().toString()
+    assert not started.getJobIdsForGroup("token digests") and plan.count("MapInArrow") == 1
 
 
 def test_nearest_vectors_match_brute_force(spark):

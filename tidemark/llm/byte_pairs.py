@@ -1,37 +1,30 @@
-"""Byte-level BPE: ranked merges folded by Spark higher-order functions.
-
-A word is an array of byte pieces.  Each fold step joins the adjacent pair of
-the lowest rank, the leftmost one first, until no pair has a rank; the ranks
-are a literal in the plan.  Spark looks a key up in a map by going through
-it, so the literal is an array of small maps, one for each hash value.
-Pieces are strings of the characters U+0000 to U+00FF, one for each byte.
-
-Documents meet the merges in two places.  The most frequent words of the
-corpus are encoded once and sent to all tasks, a table of at most
-``table_size`` words.  Chunks with other words are encoded where they occur,
-by the same fold.  So no text is shuffled, and the size of the table changes
-the time only, never the ids.  The fold takes time quadratic in a word's
-length; chunks over ``FOLDED`` characters, such as encoded binary data, get
-the same merges from the tiktoken library.
+"""Byte-level BPE: a fold of ranked merges over the bytes of each word.
+
+Each step of the fold joins the adjacent pair of pieces of the lowest rank,
+the leftmost one first, until no pair has a rank.  A heap holds the pairs that
+have one, so a long word, such as encoded binary data, takes little more time
+a byte than a short one.
+
+Documents are encoded where they are: no text is shuffled and no table of
+words is collected.  A task remembers the ids of the chunks it has met, since
+most words occur again and again.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import json
-from collections import Counter
+from array import array
+from collections.abc import Callable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
-import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tidemark.llm.batches import map_batches, texts
-from tidemark.llm.chunks import ChunkCache, split_chunks
+from tidemark.llm.chunks import ChunkCache
 
 # What the vocabulary encodes separately.  Java's \s knows ASCII white space only, so it is written out.
 SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
@@ -39,9 +32,6 @@ SPLIT = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-SLOTS = 1 << 16
-FOLDED = 256
-PENDING = b"\xff\xff\xff\xff"  # stands for a chunk that is not in the table
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,180 +40,79 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def rank_literal(ranks: dict[bytes, int]) -> Column:
-    """The ranks as an array of small maps, by the low bits of the piece's hash."""
-    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
-    for piece, rank in ranks.items():
-        key = piece.decode("latin-1")
-        slots[xxhash.xxh64_intdigest(key.encode(), seed=42) % SLOTS][key] = rank
-    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<map<string,int>>")
-
-
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of each word of an array, with the rank table standing in the plan once."""
-    return _let(rank_literal(ranks), lambda table: F.transform(words, lambda word: encode_word(word, table)))
-
-
-def encode_word(word: Column, table: Column) -> Column:
-    """The ids of one word (an array of int), by folding the ranked merges over its bytes.
-
-    The fold's state is where the pieces begin and end.  A step takes the
-    lowest rank of two neighbours, the leftmost of equals, and removes the
-    boundary between them.
-    """
-    symbols = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-
-    def ids(text: Column) -> Column:
-        def rank(start: Column, end: Column) -> Column:
-            piece = F.substring(text, start, end - start)
-            return F.try_element_at(F.get(table, F.xxhash64(piece).bitwiseAND(F.lit(SLOTS - 1)).cast("int")), piece)
-
-        def merge(cuts: Column, _step: Column) -> Column:
-            def join_lowest(ranks: Column) -> Column:
-                first = F.array_position(ranks, F.array_min(ranks)).cast("int")
-                return F.coalesce(F.array_remove(cuts, F.get(cuts, first)), cuts)
-
-            return _let(F.zip_with(cuts, F.slice(cuts, 3, length), rank), join_lowest)
-
-        length = F.length(text)
-        cuts = F.aggregate(F.sequence(F.lit(2), length), F.sequence(F.lit(1), length + 1), merge)
-        return F.when(length < 2, F.array(rank(F.lit(1), length + 1))).otherwise(
-            _let(cuts, lambda ends: F.filter(F.zip_with(ends, F.slice(ends, 2, length), rank), F.isnotnull))
-        )
-
-    return _let(symbols, ids)
-
-
-def _frequent_words(docs: DataFrame, ranks: dict[bytes, int], table_size: int) -> dict[str, bytes]:
-    """The most frequent words of all documents, each with its ids."""
-
-    def count():
-        split = regex.compile(SPLIT).findall
-
-        def of_batch(batch):
-            chunks: Counter[str] = Counter()
-            for text in texts(batch.column(0)):
-                chunks.update(split_chunks(text))
-            words: Counter[str] = Counter()
-            for chunk, n in chunks.items():
-                for word in split(chunk):
-                    words[word] += n
-            return {"word": list(words), "n": list(words.values())}
-
-        return of_batch
-
-    found = (
-        map_batches(docs.select("text"), "word string, n long", count)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(table_size)
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        .select("word", encode_words(F.array("word"), ranks)[0].alias("ids"))
-    )
-    return {row.word: np.array(row.ids, "<u4").tobytes() for row in found.toLocalIterator()}
-
-
-def _encode_parts(docs: DataFrame, ranks: dict[bytes, int], table_size: int) -> DataFrame:
-    """Each text's ids with gaps for chunks that the table lacks (``known``), and those chunks' ids (``codes``)."""
-    table = docs.sparkSession.sparkContext.broadcast(_frequent_words(docs, ranks, table_size))
-
-    def look_up():
-        known, split = table.value, regex.compile(SPLIT).findall
-        merges = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-        def encode(chunk: str) -> bytes:
-            if len(chunk) > FOLDED:
-                return np.array(merges.encode_ordinary(chunk), "<u4").tobytes()
-            found = [known.get(word) for word in split(chunk)]
-            return PENDING if None in found else b"".join(found)
-
-        cache = ChunkCache(encode)
-
-        def of_batch(batch):
-            ids, pending = [], []
-            for text in texts(batch.column("text")):
-                chunks = split_chunks(text)
-                codes = list(map(cache.__getitem__, chunks))
-                ids.append(b"".join(codes))
-                pending.append([chunk for chunk, code in zip(chunks, codes) if code is PENDING])
-            return {"doc_id": batch.column("doc_id"), "known": ids, "pending": pending}
-
-        return of_batch
-
-    looked_up = map_batches(
-        docs.select("doc_id", "text"), "doc_id long, known binary, pending array<string>", look_up
-    )
-    return looked_up.select(
-        "doc_id",
-        "known",
-        _let(
-            rank_literal(ranks),
-            lambda table: F.transform(
-                "pending",
-                lambda chunk: F.flatten(
-                    F.transform(
-                        F.regexp_extract_all(chunk, F.lit(SPLIT), F.lit(0)), lambda word: encode_word(word, table)
-                    )
-                ),
-            ),
-        ).alias("codes"),
-    )
-
-
-def _whole_ids(batch: pa.RecordBatch) -> list[bytes]:
-    """The ids of every text of a batch, gaps filled."""
-    out = []
-    for known, codes in zip(batch.column("known").to_pylist(), batch.column("codes").to_pylist()):
-        ids = np.frombuffer(known, "<u4")
-        parts = np.split(ids, np.flatnonzero(ids == 0xFFFFFFFF))
-        for i, code in enumerate(codes):
-            parts[i + 1] = np.concatenate([np.array(code, "<u4"), parts[i + 1][1:]])
-        out.append(np.concatenate(parts).astype("<u4").tobytes())
-    return out
+def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word, by folding the ranked merges over its bytes."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # Where the piece that begins at a place ends, and where the one that ends there begins.
+    # A place inside a piece points to the word's end, from where no piece goes on.
+    ends, starts = [*range(1, size + 1), -1], [*range(-1, size)]
+    pairs = [(ranks[pair], i, i + 2) for i in range(size - 1) if (pair := word[i : i + 2]) in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if ends[middle] != end:
+            continue  # one of the two has been joined with another piece
+        ends[start], starts[end], ends[middle] = end, start, size
+        if start and (rank := ranks.get(word[starts[start] : end])) is not None:
+            heappush(pairs, (rank, starts[start], end))
+        if end < size and (rank := ranks.get(word[start : ends[end]])) is not None:
+            heappush(pairs, (rank, start, ends[end]))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : ends[start]]])
+        start = ends[start]
+    return ids
+
+
+def _encoder(ranks: dict[bytes, int], table_size: int) -> Callable[[str], bytes]:
+    """Encodes texts, remembering the ids of up to ``table_size`` chunks and as many words."""
+    split = regex.compile(SPLIT).findall
+    # A chunk is a word with the marks and line breaks around it, so new chunks mostly hold known words.
+    words = ChunkCache(lambda word: array("I", encode_word(word.encode(), ranks)).tobytes(), table_size)
+    return ChunkCache(lambda chunk: b"".join(map(words.__getitem__, split(chunk))), table_size).text_ids
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int = 500_000) -> DataFrame:
     """The ids of every text: ``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit integers).
 
     A null text counts as empty and has no ids.  Rows with the same
-    ``doc_id`` are encoded one by one; other columns are left out.
+    ``doc_id`` are encoded one by one; other columns are left out.  A task
+    remembers up to ``table_size`` chunks, which changes the time only.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def fill():
-        return lambda batch: {"doc_id": batch.column("doc_id"), "ids": _whole_ids(batch)}
+    def encode():
+        text_ids = _encoder(shared.value, table_size)
+        return lambda batch: {"doc_id": batch.column("doc_id"), "ids": list(map(text_ids, texts(batch.column("text"))))}
 
-    return map_batches(_encode_parts(docs, ranks, table_size), "doc_id long, ids binary", fill)
+    return map_batches(docs.select("doc_id", "text"), "doc_id long, ids binary", encode)
 
 
 def digest_documents(docs: DataFrame, ranks: dict[bytes, int], table_size: int = 500_000) -> DataFrame:
     """Encode every text, decode its ids by putting their binary pieces together, and digest both.
 
-    The ids are as :func:`encode_documents` gives them.  They are filled in,
-    decoded and digested in one Python step, so a task holds two Python
-    processes and not three.
+    The ids are as :func:`encode_documents` gives them.
     """
-    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def digest():
-        def of_batch(batch):
-            ids = _whole_ids(batch)
-            texts = (b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids)
+        text_ids = _encoder(shared.value, table_size)
+        piece = {rank: piece for piece, rank in shared.value.items()}.__getitem__
+
+        def of_batch(batch: pa.RecordBatch) -> dict:
+            ids = list(map(text_ids, texts(batch.column("text"))))
+            decoded = (b"".join(map(piece, np.frombuffer(x, "<u4").tolist())) for x in ids)
             return {
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": [len(x) // 4 for x in ids],
                 "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in texts],
+                "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in decoded],
             }
 
         return of_batch
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_batches(_encode_parts(docs, ranks, table_size), schema, digest)
+    return map_batches(docs.select("doc_id", "text"), schema, digest)
