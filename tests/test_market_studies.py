@@ -79,6 +79,16 @@ def test_peers_are_the_same_for_any_number_of_blocks(spark, warehouse, monkeypat
     assert len(whole) == 14 * 4 and rows() == whole
 
 
+def test_returns_are_not_shuffled_to_meet_each_other(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(peers, "BLOCK", 2)
+    prices = np.random.default_rng(4).uniform(1, 2, (9, 70)).tolist()
+    found = peers.closest_peers(_gold(spark, **{f"T{n}": p for n, p in enumerate(prices)}), warehouse.materialize)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The one exchange is of the best pairs, by ticker.
+    assert "CartesianProduct" in plan and plan.count("Exchange ") == 1
+    assert found.count() == 9 * 8
+
+
 def test_growth_starts_on_the_first_day_and_rates_count_from_the_next(spark):
     macro = [("selic_daily", DAY + dt.timedelta(n - 1), 10.0) for n in range(3)]
     macro += [("usd_brl", DAY + dt.timedelta(1), 4.0), ("usd_brl", DAY + dt.timedelta(2), 5.0), ("usd_brl", DAY - dt.timedelta(1), 9.0)]

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +42,11 @@ def correlations(a: np.ndarray, b: np.ndarray, least_days: int) -> tuple[np.ndar
     return days.astype(int), found
 
 
-def _returns_by_day(histories: pd.DataFrame, days: np.ndarray) -> np.ndarray:
-    table = np.full((len(histories), len(days)), np.nan)
-    for row, history in zip(table, zip(histories["days"], histories["returns"])):
-        row[np.searchsorted(days, history[0])] = history[1]
+def _returns_by_day(days: pa.ListArray, returns: pa.ListArray, calendar: np.ndarray) -> np.ndarray:
+    """One row for each ticker and one column for each day of the calendar; NaN where there is no return."""
+    table = np.full((len(days), len(calendar)), np.nan)
+    rows = np.repeat(np.arange(len(days)), np.diff(days.offsets.to_numpy()))
+    table[rows, np.searchsorted(calendar, days.flatten().to_numpy())] = returns.flatten().to_numpy()
     return table
 
 
@@ -62,9 +63,10 @@ def closest_peers(
     """The ``peers`` tickers with the greatest correlation of daily returns, for every ticker.
 
     All tickers are compared.  They are dealt to blocks, and each pair of
-    blocks is one matrix product, so a return travels once for each block and
-    not once for each ticker.  A block pair passes on only the best of each of
-    its tickers.  ``materialize`` writes the histories, which are read twice.
+    blocks is one matrix product.  ``materialize`` stores the histories, and
+    each task reads some blocks of either side from there, so that no return
+    is shuffled to meet another.  A block pair passes on only the best of each
+    of its tickers.
     """
     last = F.max_by("daily_return", "date")
     returns = gold_market.groupBy("ticker", F.unix_date(F.col("date").cast("date")).alias("day")).agg(last.alias("value"))
@@ -76,33 +78,39 @@ def closest_peers(
         .select("ticker", F.col("history.day").alias("days"), F.col("history.value").alias("returns"))
     )
     blocks = max(1, math.ceil(histories.count() / BLOCK))
-    own = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
-    dealt = histories.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("ticker")
-        days = np.unique(np.concatenate(group["days"].to_list()))
-        first = group["own"] == group["own"].min()
-        one, two = group[first], group[~first]
-        same = group["own"].iloc[0] == group["other"].iloc[0]
-        if not same and two.empty:
-            return pd.DataFrame([], columns=["ticker", "peer", "common_days", "correlation"])
-        a = _returns_by_day(one, days)
-        b = a if same else _returns_by_day(two, days)
-        left, right = one["ticker"].to_list(), (one if same else two)["ticker"].to_list()
-        common, found = correlations(a, b, least_days)
-        if same:
-            # One value for both sides of a pair, and none for a ticker with itself.
-            found = np.where(np.tri(len(a), dtype=bool), found.T, found)
-            np.fill_diagonal(found, -np.inf)
-        rows = list(_best(left, right, common, found, peers))
-        if not same:
-            rows += _best(right, left, common.T, found.T, peers)
-        return pd.DataFrame(rows, columns=["ticker", "peer", "common_days", "correlation"])
-
-    pairs = dealt.groupBy(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInPandas(
-        compare, PAIRS
+    stored = materialize(
+        histories.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
+        .repartition(blocks, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("ticker", "days", "returns"))).alias("rows"))
+        .select("block", F.col("rows.ticker").alias("tickers"), F.col("rows.days").alias("days"), F.col("rows.returns").alias("returns"))
     )
+    low, high = (stored.select([F.col(c).alias(f"{side}_{c}") for c in stored.columns]) for side in ("low", "high"))
+    meetings = low.join(high.hint("shuffle_replicate_nl"), F.col("low_block") <= F.col("high_block"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                same = row["low_block"] == row["high_block"]
+                calendar = np.unique(np.concatenate([row[f"{side}_days"].values.flatten().to_numpy() for side in ("low", "high")]))
+                left, right = row["low_tickers"].as_py(), row["high_tickers"].as_py()
+                a = _returns_by_day(row["low_days"].values, row["low_returns"].values, calendar)
+                b = a if same else _returns_by_day(row["high_days"].values, row["high_returns"].values, calendar)
+                common, found = correlations(a, b, least_days)
+                if same:
+                    # One value for both sides of a pair, and none for a ticker with itself.
+                    found = np.where(np.tri(len(a), dtype=bool), found.T, found)
+                    np.fill_diagonal(found, -np.inf)
+                rows = list(_best(left, right, common, found, peers))
+                if not same:
+                    rows += _best(right, left, common.T, found.T, peers)
+                names = ("ticker", "peer", "common_days", "correlation")
+                types = (pa.string(), pa.string(), pa.int64(), pa.float64())
+                columns = zip(*rows) if rows else [()] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    pairs = meetings.mapInArrow(compare, PAIRS)
     closest = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
     ranked = pairs.withColumn("position", F.row_number().over(closest)).where(F.col("position") <= peers)
     return ranked.select("ticker", "position", "peer", "common_days", "correlation")
